@@ -1,0 +1,71 @@
+"""Shared fragments of the reference SQL (DuckDB dialect) that the query modules
+use to state their results declaratively; tables are views under their names."""
+
+from reelstats.functions.catalogue import CANONICAL_GENRES
+
+# Usable rating rows: both ids and a rating that is a number from 1 to 5.
+USABLE = (
+    "userId IS NOT NULL AND movieId IS NOT NULL AND rating IS NOT NULL "
+    "AND NOT isnan(rating) AND rating BETWEEN 1 AND 5"
+)
+# Usable rows whose timestamp lies in the history span.
+TIMED = USABLE + " AND timestamp >= 1420070400 AND timestamp < 1640995200"
+# UTC calendar date of an epoch-second column.
+DAY = "(DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER))"
+MONTH = f"CAST(date_trunc('month', {DAY}) AS DATE)"
+
+_GENRE_VALUES = ", ".join(
+    "('" + "".join(c for c in g.lower() if c.isalpha()) + "', '" + g.replace("'", "''") + "')"
+    for g in CANONICAL_GENRES
+)
+# Distinct (movieId, canonical genre) over all catalogue rows.
+MOVIE_GENRES_CTE = f"""
+genre_names(k, genre) AS (VALUES {_GENRE_VALUES}),
+movie_genres AS (
+  SELECT DISTINCT p.movieId, n.genre
+  FROM (SELECT movieId, unnest(string_split(coalesce(genres, ''), '|')) AS piece FROM movies) p
+  JOIN genre_names n ON n.k = lower(regexp_replace(trim(p.piece), '[^\\p{{L}}]', '', 'g'))
+)"""
+
+_YEAR_RE = r"^(.*) \(([0-9]{4})(?:-[0-9]{4})?\)$"
+_ARTICLE_RE = r"^(.*), (The|A|An)$"
+# movieId, title, name, sort_name, release_year of every catalogue row.
+PARSED_TITLES_CTE = f"""
+clean_titles AS (
+  SELECT movieId, title, regexp_replace(trim(title), ' {{2,}}', ' ', 'g') AS ct FROM movies
+),
+title_parts AS (
+  SELECT movieId, title,
+         CASE WHEN regexp_matches(ct, '{_YEAR_RE}') THEN regexp_extract(ct, '{_YEAR_RE}', 1) ELSE ct END AS base,
+         CASE WHEN regexp_matches(ct, '{_YEAR_RE}') THEN CAST(regexp_extract(ct, '{_YEAR_RE}', 2) AS INTEGER) END
+           AS release_year
+  FROM clean_titles
+),
+parsed_titles AS (
+  SELECT movieId, title,
+         CASE WHEN regexp_matches(base, '{_ARTICLE_RE}') THEN regexp_replace(base, '{_ARTICLE_RE}', '\\2 \\1')
+              ELSE base END AS name,
+         release_year
+  FROM title_parts
+)"""
+
+# Normalised user profiles.
+PROFILES_CTE = """
+profiles AS (
+  SELECT userId,
+         CASE WHEN upper(trim(gender)) IN ('M', 'F') THEN upper(trim(gender)) END AS gender,
+         CASE WHEN age IN (1, 18, 25, 35, 45, 50, 56) THEN age END AS age_band,
+         CASE WHEN occupation BETWEEN 0 AND 20 THEN occupation END AS occupation,
+         CASE WHEN regexp_full_match(trim(zip), '[0-9]{5}(-[0-9]{4})?') THEN substr(trim(zip), 1, 5) END AS zip5
+  FROM users
+)"""
+
+# Each (userId, movieId)'s current rating among usable rows with a timestamp.
+LATEST_CTE = f"""
+latest AS (
+  SELECT userId, movieId, rating, timestamp, n_records FROM (
+    SELECT *, row_number() OVER (PARTITION BY userId, movieId ORDER BY timestamp DESC, rating DESC) AS rn,
+           count(*) OVER (PARTITION BY userId, movieId) AS n_records
+    FROM ratings WHERE {USABLE} AND timestamp IS NOT NULL
+  ) WHERE rn = 1
+)"""
