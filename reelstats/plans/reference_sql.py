@@ -69,3 +69,37 @@ latest AS (
     FROM ratings WHERE {USABLE} AND timestamp IS NOT NULL
   ) WHERE rn = 1
 )"""
+
+# Every delivered rating line with the first failing check as reason (NULL when accepted).
+CLASSIFIED_LINES_CTE = r"""
+line_text AS (
+  SELECT line_id, file, line_no, received_at,
+         CASE WHEN ends_with(line, chr(13)) THEN substr(line, 1, length(line) - 1) ELSE line END AS text
+  FROM rating_lines
+),
+line_fields AS (SELECT *, string_split(text, '::') AS fs FROM line_text),
+classified AS (
+  SELECT line_id, file, line_no, received_at, fs, CASE
+    WHEN regexp_full_match(text, '\s*') THEN 'blank'
+    WHEN lower(fs[1]) = 'userid' THEN 'header'
+    WHEN len(fs) <> 4 THEN 'field_count'
+    WHEN NOT regexp_full_match(fs[1], '[0-9]{1,18}') THEN 'bad_user'
+    WHEN NOT regexp_full_match(fs[2], '[0-9]{1,18}') THEN 'bad_movie'
+    WHEN NOT regexp_full_match(fs[3], '[1-5](\.0)?') THEN 'bad_rating'
+    WHEN NOT regexp_full_match(fs[4], '[0-9]+') OR TRY_CAST(fs[4] AS BIGINT) IS NULL
+         OR TRY_CAST(fs[4] AS BIGINT) < 1420070400 OR TRY_CAST(fs[4] AS BIGINT) > epoch(received_at) THEN 'bad_timestamp'
+  END AS reason
+  FROM line_fields
+),
+accepted AS (
+  SELECT line_id, file, line_no, received_at,
+         CAST(fs[1] AS BIGINT) AS userId, CAST(fs[2] AS BIGINT) AS movieId,
+         CAST(fs[3] AS FLOAT) AS rating, CAST(fs[4] AS BIGINT) AS timestamp
+  FROM classified WHERE reason IS NULL
+),
+first_arrivals AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY userId, movieId, timestamp ORDER BY received_at, line_id) AS arrival
+    FROM accepted
+  ) WHERE arrival = 1
+)"""
