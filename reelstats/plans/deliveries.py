@@ -288,8 +288,3 @@ SELECT movieId, count(*) AS n_ratings, sum(CAST(rating AS DOUBLE)) AS sum_rating
        min(rating) AS min_rating, sum(CAST(rating AS DOUBLE)) / count(*) AS avg_rating
 FROM rows GROUP BY movieId
 """
-
-INGEST_RATING_DELIVERIES_SQL = f"""
-WITH {CLASSIFIED_LINES_CTE}
-SELECT userId, movieId, timestamp, rating, line_id FROM first_arrivals
-"""
