@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.operators.ranking import hash_sample
 from reelstats.plans.publish import publish, published_sizes
+from reelstats.plans.reference_sql import PARSED_RATING_LINES_CTE
 from reelstats.runtime import join_uri, work_dir
 from reelstats.sources.delimited import (
     parse_movie_lines,
@@ -59,3 +60,26 @@ def export_delimited(spark: SparkSession, base: str) -> DataFrame:
 def sample_rows(spark: SparkSession, base: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A repeatable sample of about ``fraction`` of the rating rows, independent of partitioning."""
     return hash_sample(read_table(spark, base, "ratings"), fraction, seed)
+
+
+# Reference SQL (DuckDB dialect) for the jobs above.
+
+LOAD_RATING_LINES_SQL = f"WITH {PARSED_RATING_LINES_CTE} SELECT * FROM parsed_lines"
+
+EXPORT_DELIMITED_SQL = "SELECT * FROM ratings"
+
+PUBLISH_FROM_DELIVERIES_SQL = f"""
+WITH {PARSED_RATING_LINES_CTE},
+movie_rows AS (SELECT count(*) AS n FROM movie_lines WHERE octet_length(raw) > 0 AND raw <> '\\x0D'::BLOB),
+top AS (
+  SELECT count(*) AS n FROM (
+    SELECT row_number() OVER (PARTITION BY userId
+      ORDER BY rating DESC NULLS LAST, movieId ASC NULLS LAST, timestamp ASC NULLS LAST) AS rank
+    FROM parsed_lines
+  ) WHERE rank <= 3
+)
+SELECT 'ratings' AS table_name, (SELECT count(*) FROM parsed_lines) AS n_rows
+UNION ALL SELECT 'movies', (SELECT n FROM movie_rows)
+UNION ALL SELECT 'movies_with_stats', (SELECT n FROM movie_rows)
+UNION ALL SELECT 'top_movies_per_user', (SELECT n FROM top)
+"""

@@ -103,3 +103,20 @@ first_arrivals AS (
     FROM accepted
   ) WHERE arrival = 1
 )"""
+
+# Delivered rating lines parsed strictly with the fixed ratings schema (empty lines skipped).
+PARSED_RATING_LINES_CTE = r"""
+raw_text AS (
+  SELECT line_id, CASE WHEN ends_with(line, chr(13)) THEN substr(line, 1, length(line) - 1) ELSE line END AS text
+  FROM rating_lines
+),
+raw_fields AS (SELECT line_id, string_split(text, '::') AS fs FROM raw_text WHERE text <> ''),
+parsed_lines AS (
+  SELECT line_id,
+    CASE WHEN regexp_full_match(fs[1], '[+-]?[0-9]+') THEN TRY_CAST(fs[1] AS BIGINT) END AS userId,
+    CASE WHEN regexp_full_match(fs[2], '[+-]?[0-9]+') THEN TRY_CAST(fs[2] AS BIGINT) END AS movieId,
+    CASE WHEN regexp_full_match(fs[3], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN')
+         THEN TRY_CAST(fs[3] AS FLOAT) END AS rating,
+    CASE WHEN regexp_full_match(fs[4], '[+-]?[0-9]+') THEN TRY_CAST(fs[4] AS BIGINT) END AS timestamp
+  FROM raw_fields
+)"""
