@@ -1,8 +1,9 @@
 """Iterative graph algorithms on the user-movie rating graph.
 
-Each iteration is a set of joins and grouped sums. The iterate is written to
-the shared checkpoint folder every step, which cuts the lineage so that a lost
-executor recomputes one step, not the whole history of steps.
+Each iteration is a set of joins and grouped sums. The iterate is written as
+Parquet to the shared checkpoint folder every step: it is computed once, and
+the lineage is cut so that a lost executor recomputes one step, not the whole
+history of steps.
 """
 
 from __future__ import annotations
@@ -12,24 +13,33 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.runtime import checkpoint_root, join_uri, work_dir
+from reelstats.runtime import join_uri, work_dir
 
 log = logging.getLogger(__name__)
 
 
+def _written(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Write ``df`` under the run's folder and read it back: one computation, lineage cut."""
+    path = join_uri(root, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def k_core(pairs: DataFrame, k: int = 20, max_rounds: int = 1000) -> DataFrame:
     """The largest subset of (userId, movieId) pairs where every user and every movie has ``k`` pairs.
 
     Repeatedly drops pairs of users and of movies with fewer than ``k``
     remaining pairs until a round drops nothing; the result is unique.
     """
-    checkpoint_root(pairs.sparkSession)
-    current = pairs.select("userId", "movieId").checkpoint()
+    root = work_dir(pairs.sparkSession, "k-core")
+    current = _written(pairs.select("userId", "movieId"), root, "round-0")
     n = current.count()
-    for round_no in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         users = current.groupBy("userId").count().where(F.col("count") >= k).select("userId")
         movies = current.groupBy("movieId").count().where(F.col("count") >= k).select("movieId")
-        nxt = current.join(users, "userId", "left_semi").join(movies, "movieId", "left_semi").checkpoint()
+        nxt = _written(
+            current.join(users, "userId", "left_semi").join(movies, "movieId", "left_semi"), root, f"round-{round_no}"
+        )
         m = nxt.count()
         log.info("k-core round %d: %d -> %d pairs", round_no, n, m)
         current = nxt
@@ -39,13 +49,6 @@ def k_core(pairs: DataFrame, k: int = 20, max_rounds: int = 1000) -> DataFrame:
     return current
 
 
-def _written(df: DataFrame, root: str, name: str) -> DataFrame:
-    """Write ``df`` under the run's folder and read it back: one computation, lineage cut."""
-    path = join_uri(root, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def bipartite_pagerank(
     edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-9, max_iter: int = 300, extrapolate_every: int = 3
 ) -> tuple[DataFrame, DataFrame]:

@@ -166,6 +166,13 @@ def occupation_genre_affinity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _ranked(df: DataFrame, order, n: int, keys=()) -> DataFrame:
+    """First ``n`` rows per key group (or overall) in ``order``, numbered from 1.
+
+    Overall lists take a top-k first (a per-partition limit, then a merge of at
+    most n rows per partition), so only ``n`` rows meet in the final numbering.
+    """
+    if not keys:
+        df = df.orderBy(*order).limit(n)
     w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
     return df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
 

@@ -155,17 +155,17 @@ def publish_tables(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, base: str, sample_size: int = 10) -> DataFrame:
-    """Row count and sample size of each of the four tables the job derives, as its run log reports."""
-    ratings = read_table(spark, base, "ratings").persist()
-    movies = read_table(spark, base, "movies").persist()
-    try:
-        rows = []
-        for name, df in derived_tables(ratings, movies).items():
-            n_rows, n_sampled = log_table(name, df, sample_size)
-            rows.append((name, n_rows, n_sampled))
-    finally:
-        ratings.unpersist()
-        movies.unpersist()
+    """Row count and sample size of each of the four tables the job derives, as its run log reports.
+
+    Nothing is cached: counts over Parquet read no columns, and each sample is
+    a per-partition top-k by a random key.
+    """
+    ratings = read_table(spark, base, "ratings")
+    movies = read_table(spark, base, "movies")
+    rows = []
+    for name, df in derived_tables(ratings, movies).items():
+        n_rows, n_sampled = log_table(name, df, sample_size)
+        rows.append((name, n_rows, n_sampled))
     return spark.createDataFrame(rows, "table_name string, n_rows bigint, n_sampled bigint")
 
 
