@@ -47,11 +47,10 @@ def scan_parquet(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sink_parquet(spark: SparkSession, base: str, max_files: int = 2) -> DataFrame:
-    """Write other rows to a folder, overwrite them with the top-three table in at most ``max_files`` files."""
+    """Write the catalogue to a folder, then replace it with the top-three table in at most ``max_files`` files."""
     path = join_uri(work_dir(spark, "sink-parquet"), "top_movies_per_user")
-    ratings = read_table(spark, base, "ratings")
-    write_table(ratings.limit(5), path)
-    write_table(top_movies_per_user_of(ratings), path, max_files=max_files)
+    write_table(read_table(spark, base, "movies"), path)
+    write_table(top_movies_per_user_of(read_table(spark, base, "ratings")), path, max_files=max_files)
     return read_parquet(spark, path)
 
 
