@@ -1,12 +1,16 @@
 """Sessionization of event histories without sending a whole user to one task.
 
 A session starts at a user's first event and at every event whose gap to the
-previous one is at least the timeout. The previous event is found in two steps
-so that no window partition holds a whole user history: rows are numbered
-within (user, day) buckets, and the first row of a bucket takes its previous
-event from the last event of the user's previous non-empty bucket, found with a
-window over per-bucket summaries (a few thousand rows per user at most).
-Session numbers are built the same way from per-bucket start counts.
+previous one is at least the timeout. No window partition holds a whole user
+history:
+
+* rows are ordered within (user, day) buckets, which gives every row but the
+  first of its bucket its previous event, hence whether it starts a session
+  and how many sessions started before it inside the bucket;
+* each bucket is summarised by its first and last event and its inner starts,
+  and a window over a user's bucket summaries (at most one row per day) tells
+  whether the bucket's first event starts a session (gap to the previous
+  bucket's last event) and how many sessions started in earlier buckets.
 """
 
 from __future__ import annotations
@@ -23,31 +27,35 @@ def sessionize(events: DataFrame, user: str = "userId", ts: str = "timestamp", g
     Events of the same user at the same second are ordered arbitrarily among
     themselves; that never changes which session they belong to.
     """
-    bucketed = events.withColumn("_bucket", F.floor(F.col(ts) / BUCKET_SECONDS))
     in_bucket = Window.partitionBy(user, "_bucket").orderBy(ts)
-    per_bucket = bucketed.groupBy(user, "_bucket").agg(F.max(ts).alias("_last_ts"))
-    user_buckets = Window.partitionBy(user).orderBy("_bucket")
-    prev_bucket_last = per_bucket.select(
-        user, "_bucket", F.lag("_last_ts").over(user_buckets).alias("_prev_bucket_ts")
+    rows = (
+        events.withColumn("_bucket", F.floor(F.col(ts) / BUCKET_SECONDS))
+        .withColumn("_prev", F.lag(ts).over(in_bucket))
+        .withColumn("_start", (F.col("_prev").isNotNull() & (F.col(ts) - F.col("_prev") >= gap)).cast("int"))
+        .withColumn("_inner", F.sum("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
     )
-    with_prev = (
-        bucketed.withColumn("_prev_in_bucket", F.lag(ts).over(in_bucket))
-        .join(prev_bucket_last, [user, "_bucket"], "left")
-        .withColumn("_prev", F.coalesce("_prev_in_bucket", "_prev_bucket_ts"))
-        .withColumn("_start", (F.col("_prev").isNull() | (F.col(ts) - F.col("_prev") >= gap)).cast("int"))
-    )
-    starts_before_row = F.sum("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
-    numbered_in_bucket = with_prev.withColumn("_starts_so_far", starts_before_row)
-    bucket_starts = with_prev.groupBy(user, "_bucket").agg(F.sum("_start").alias("_n_starts"))
-    offsets = bucket_starts.select(
-        user,
-        "_bucket",
-        F.coalesce(
-            F.sum("_n_starts").over(user_buckets.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
+    user_buckets = Window.partitionBy(user).orderBy("_bucket")
+    summary = (
+        rows.groupBy(user, "_bucket")
+        .agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.sum("_start").alias("_inner_total"))
+        .withColumn("_prev_last", F.lag("_last").over(user_buckets))
+        .withColumn(
+            "_head",
+            (F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") >= gap)).cast("int"),
+        )
+        .withColumn(
+            "_offset",
+            F.coalesce(
+                F.sum(F.col("_head") + F.col("_inner_total")).over(
+                    user_buckets.rowsBetween(Window.unboundedPreceding, -1)
+                ),
+                F.lit(0),
+            ),
+        )
+        .select(user, "_bucket", "_head", "_offset")
     )
     return (
-        numbered_in_bucket.join(offsets, [user, "_bucket"], "left")
-        .withColumn("session_no", (F.col("_offset") + F.col("_starts_so_far")).cast("int"))
-        .drop("_bucket", "_prev_in_bucket", "_prev_bucket_ts", "_prev", "_start", "_starts_so_far", "_offset")
+        rows.join(summary, [user, "_bucket"])
+        .withColumn("session_no", (F.col("_offset") + F.col("_head") + F.col("_inner")).cast("int"))
+        .drop("_bucket", "_prev", "_start", "_inner", "_head", "_offset")
     )
