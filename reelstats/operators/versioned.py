@@ -1,12 +1,15 @@
-"""A table replaced in one step: immutable version folders plus a current pointer.
+"""Tables replaced in one step: immutable version folders and an append-only commit log.
 
-Each write goes to a new version folder. Only after the folder is complete is
-the one-row pointer table rewritten to name it, so readers see either the old
-or the new version, never a half-written one.
+A write puts the complete new version in a fresh folder, then appends one row
+naming it to the table's commit log. Readers take the newest logged version,
+so they see either the old or the new version, never a half-written one, and
+nothing is ever deleted or overwritten in place. A version folder whose commit
+never happened (a failed run) is simply ignored.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,29 +18,47 @@ from pyspark.sql.utils import AnalysisException
 from reelstats.runtime import join_uri
 from reelstats.sources.tables import write_table
 
+LOG_SCHEMA = "seq bigint, path string"
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Folder of the current version, or None before the first write."""
+
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Folders of all committed versions, oldest first (a small log, one row per commit)."""
     try:
-        row = spark.read.parquet(join_uri(root, "_current")).first()
+        rows = spark.read.schema(LOG_SCHEMA).parquet(join_uri(root, "_log")).orderBy("seq").collect()
     except AnalysisException:
-        return None
-    return row.path if row else None
+        return []
+    return [r.path for r in rows]
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest committed version, or None before the first commit."""
+    versions = committed_versions(spark, root)
+    return versions[-1] if versions else None
 
 
-def read_current(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
+def read_current(spark: SparkSession, root: str, schema: str | None = None, sub: str = "") -> DataFrame | None:
     path = current_version(spark, root)
     if path is None:
         return None
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(path)
+    return reader.parquet(join_uri(path, sub) if sub else path)
+
+
+def new_version(root: str) -> str:
+    """A fresh folder for the next version of the table at ``root``."""
+    return join_uri(root, f"v-{time.time_ns()}-{uuid.uuid4().hex[:8]}")
+
+
+def commit(spark: SparkSession, root: str, path: str) -> None:
+    """Make the fully written folder ``path`` the current version of ``root``."""
+    row = spark.createDataFrame([(time.time_ns(), path)], LOG_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(join_uri(root, "_log"))
 
 
 def replace(df: DataFrame, root: str, max_files: int | None = None) -> str:
     """Write ``df`` as the new current version of the table at ``root``; return its folder."""
-    spark = df.sparkSession
-    path = join_uri(root, f"v-{uuid.uuid4().hex[:16]}")
+    path = new_version(root)
     write_table(df, path, max_files=max_files, mode="errorifexists")
-    pointer = spark.createDataFrame([(path,)], "path string")
-    pointer.coalesce(1).write.mode("overwrite").parquet(join_uri(root, "_current"))
+    commit(df.sparkSession, root, path)
     return path
+

@@ -4,11 +4,8 @@ incremental per-movie statistics."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from reelstats.functions.ratings import current_candidates, valid_rating
 from reelstats.operators import versioned
@@ -215,43 +212,44 @@ TRIPLES_SCHEMA = "userId bigint, movieId bigint, timestamp bigint, day date"
 def incremental_movie_stats_into(spark: SparkSession, base: str, store: str) -> DataFrame:
     """Fold delivered ratings into stored per-movie totals, each delivery file exactly once.
 
-    The totals table starts from the rating history. Each fold reads only the
-    delivery files missing from the ledger of folded files, keeps the first
-    arrival of each (userId, movieId, timestamp) among them, and skips ratings
-    already folded from earlier files, found in a store of folded rating
-    triples partitioned by rating day (only the days of the new ratings are
-    read). Totals and ledger are replaced in one step each; the triples are
-    appended before the ledger names their files, so a rerun after a failure
-    skips them instead of counting them twice.
+    The totals start from the rating history. Each fold reads only the delivery
+    files missing from the ledger of folded files, keeps the first arrival of
+    each (userId, movieId, timestamp) among them, and skips ratings folded from
+    earlier files, looked up in the folded-triple folders of earlier versions
+    (partitioned by rating day; only the days of the new ratings are read).
+    The new totals, the new ledger and this fold's triples are written into one
+    version folder and committed with a single append to the commit log, so a
+    failed fold leaves the previous state intact and a rerun is exact.
     """
-    totals_root, ledger_root = join_uri(store, "totals"), join_uri(store, "ledger")
-    triples_path = join_uri(store, "folded")
-    totals = versioned.read_current(spark, totals_root, TOTALS_SCHEMA)
-    ledger = versioned.read_current(spark, ledger_root, "file string")
-    if totals is None:
+    versions = versioned.committed_versions(spark, store)
+    if versions:
+        totals = spark.read.schema(TOTALS_SCHEMA).parquet(join_uri(versions[-1], "totals"))
+        ledger = spark.read.schema("file string").parquet(join_uri(versions[-1], "ledger"))
+    else:
         history = read_table(spark, base, "ratings").where(F.col("movieId").isNotNull() & valid_rating())
         totals = movie_totals(history)
         ledger = spark.createDataFrame([], "file string")
+    version = versioned.new_version(store)
     lines = read_table(spark, base, "rating_lines").join(ledger, "file", "left_anti")
     firsts = first_arrivals(accepted_lines(lines)).withColumn(
         "day", F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int"))
     )
-    staged = join_uri(store, f"batch-{uuid.uuid4().hex[:12]}")
+    staged = join_uri(version, "arrivals")
     write_table(firsts, staged)
     firsts = read_parquet(spark, staged)
-    days = [r.day for r in firsts.select("day").distinct().collect()]
-    try:
-        folded = spark.read.schema(TRIPLES_SCHEMA).parquet(triples_path).where(F.col("day").isin(days))
+    new = firsts
+    folded_paths = [join_uri(v, "folded") for v in versions]
+    if folded_paths:
+        days = [r.day for r in firsts.select("day").distinct().collect()]
+        folded = spark.read.schema(TRIPLES_SCHEMA).parquet(*folded_paths).where(F.col("day").isin(days))
         new = firsts.join(folded.select("userId", "movieId", "timestamp"), ["userId", "movieId", "timestamp"], "left_anti")
-    except AnalysisException:
-        new = firsts
-    new_path = join_uri(staged, "new")
-    write_table(new, new_path)
-    new = read_parquet(spark, new_path)
-    versioned.replace(fold_totals(totals, movie_totals(new)), totals_root)
-    new.select("userId", "movieId", "timestamp", "day").write.mode("append").partitionBy("day").parquet(triples_path)
-    versioned.replace(ledger.unionByName(lines.select("file").distinct()), ledger_root)
-    return with_average(versioned.read_current(spark, totals_root, TOTALS_SCHEMA))
+    new.select("userId", "movieId", "timestamp", "day").write.partitionBy("day").parquet(join_uri(version, "folded"))
+    new = spark.read.schema(TRIPLES_SCHEMA).parquet(join_uri(version, "folded"))
+    delta = new.join(firsts, ["userId", "movieId", "timestamp", "day"]).select("movieId", "rating")
+    write_table(fold_totals(totals, movie_totals(delta)), join_uri(version, "totals"))
+    write_table(ledger.unionByName(lines.select("file").distinct()), join_uri(version, "ledger"))
+    versioned.commit(spark, store, version)
+    return with_average(spark.read.schema(TOTALS_SCHEMA).parquet(join_uri(version, "totals")))
 
 
 def incremental_movie_stats(spark: SparkSession, base: str) -> DataFrame:

@@ -222,3 +222,20 @@ def test_popular_unseen_never_recommends_seen(spark, sf001):
     assert recs.join(seen, ["userId", "movieId"]).count() == 0
     users = spark.read.parquet(os.path.join(sf001, "users.parquet")).count()
     assert recs.select("userId").distinct().count() == users
+
+
+def test_incremental_totals_over_two_deliveries_equal_one_pass(spark, sf001, scratch):
+    lines = spark.read.parquet(os.path.join(sf001, "rating_lines.parquet"))
+    files = sorted(r.file for r in lines.select("file").distinct().collect())
+    early = os.path.join(scratch, "early")
+    full = os.path.join(scratch, "full")
+    for folder, subset in ((early, files[: len(files) // 2]), (full, files)):
+        spark.read.parquet(os.path.join(sf001, "ratings.parquet")).write.parquet(os.path.join(folder, "ratings.parquet"))
+        lines.where(F.col("file").isin(subset)).write.parquet(os.path.join(folder, "rating_lines.parquet"))
+    store = os.path.join(scratch, "totals")
+    deliveries.incremental_movie_stats_into(spark, early, store).collect()
+    stepwise = sorted(map(tuple, deliveries.incremental_movie_stats_into(spark, full, store).collect()))
+    one_pass = sorted(map(tuple, deliveries.incremental_movie_stats_into(spark, full, os.path.join(scratch, "other")).collect()))
+    assert len(stepwise) == len(one_pass)
+    for a, b in zip(stepwise, one_pass):
+        assert a[:2] == b[:2] and abs(a[2] - b[2]) < 1e-9 and a[3:5] == b[3:5] and abs(a[5] - b[5]) < 1e-12
