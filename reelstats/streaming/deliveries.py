@@ -60,10 +60,25 @@ def delivered_lines(spark: SparkSession, landing: str, files_per_batch: int = 1)
     )
 
 
-def _run(writer, checkpoint: str, once: bool = True) -> StreamingQuery:
+def _run(spark: SparkSession, writer, checkpoint: str, once: bool = True, partitions: int | None = None) -> StreamingQuery:
+    """Start a stream with ``partitions`` shuffle and state partitions, then wait for it if ``once``.
+
+    A stream clones the session when it starts and records the shuffle
+    partition count in its checkpoint on the first batch (a stateful stream can
+    never change it afterwards), so the setting is applied around ``start``
+    only. The default is one partition per core of the cluster; Spark's
+    session default (often 200) would make every micro-batch of a small
+    delivery run hundreds of near-empty state tasks.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer
-    query = writer.start()
+    wanted = partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     if once:
         query.awaitTermination()
     return query
@@ -109,7 +124,15 @@ def ingest_batch(store: str, quarantine: str) -> Callable[[DataFrame, int], None
     return run
 
 
-def ingest(spark: SparkSession, landing: str, store: str, quarantine: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def ingest(
+    spark: SparkSession,
+    landing: str,
+    store: str,
+    quarantine: str,
+    checkpoint: str,
+    once: bool = True,
+    partitions: int | None = None,
+) -> StreamingQuery:
     """Continuously ingest delivered files: each accepted rating is appended once.
 
     Re-sent files and repeated lines add nothing: within a batch the earliest
@@ -118,7 +141,7 @@ def ingest(spark: SparkSession, landing: str, store: str, quarantine: str, check
     rating days. With ``once`` the stream processes what has arrived and stops.
     """
     stream = delivered_lines(spark, landing)
-    return _run(stream.writeStream.foreachBatch(ingest_batch(store, quarantine)), checkpoint, once)
+    return _run(spark, stream.writeStream.foreachBatch(ingest_batch(store, quarantine)), checkpoint, once, partitions)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
@@ -177,9 +200,10 @@ def _partials_sink(log: str, fold: Callable[[DataFrame], DataFrame]) -> Callable
     return run
 
 
-def _run_partials(spark, landing, log, checkpoint, fold, once) -> StreamingQuery:
+def _run_partials(spark, landing, log, checkpoint, fold, once, partitions) -> StreamingQuery:
     stream = tagged_first_arrivals(delivered_lines(spark, landing))
-    return _run(stream.writeStream.outputMode("append").foreachBatch(_partials_sink(log, fold)), checkpoint, once)
+    writer = stream.writeStream.outputMode("append").foreachBatch(_partials_sink(log, fold))
+    return _run(spark, writer, checkpoint, once, partitions)
 
 
 # --- hourly counts per movie ----------------------------------------------------
@@ -199,12 +223,14 @@ def _hourly_fold(batch: DataFrame) -> DataFrame:
     )
 
 
-def movie_hourly_counts_stream(spark, landing: str, log: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def movie_hourly_counts_stream(
+    spark, landing: str, log: str, checkpoint: str, once: bool = True, partitions: int | None = None
+) -> StreamingQuery:
     """Stream per-batch partial counts per (hour window, movie) into ``log``.
 
     A line is dropped when its window ends at or before its batch's watermark.
     """
-    return _run_partials(spark, landing, log, checkpoint, _hourly_fold, once)
+    return _run_partials(spark, landing, log, checkpoint, _hourly_fold, once, partitions)
 
 
 def movie_hourly_counts(spark: SparkSession, log: str, final_only: bool = False) -> DataFrame:
@@ -236,13 +262,15 @@ def _trending_fold(batch: DataFrame) -> DataFrame:
     )
 
 
-def trending_movies_stream(spark, landing: str, log: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def trending_movies_stream(
+    spark, landing: str, log: str, checkpoint: str, once: bool = True, partitions: int | None = None
+) -> StreamingQuery:
     """Stream per-batch partial counts per (24-hour window sliding by an hour, movie) into ``log``.
 
     A line is dropped from a window when that window ends at or before its
     batch's watermark; it still counts in the later windows that contain it.
     """
-    return _run_partials(spark, landing, log, checkpoint, _trending_fold, once)
+    return _run_partials(spark, landing, log, checkpoint, _trending_fold, once, partitions)
 
 
 def trending_movies(spark: SparkSession, log: str, n: int = 10) -> DataFrame:
@@ -271,9 +299,11 @@ def _session_fold(batch: DataFrame) -> DataFrame:
     )
 
 
-def user_sessions_stream(spark, landing: str, log: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def user_sessions_stream(
+    spark, landing: str, log: str, checkpoint: str, once: bool = True, partitions: int | None = None
+) -> StreamingQuery:
     """Stream the counted lines (event time not below the batch watermark) into ``log``."""
-    return _run_partials(spark, landing, log, checkpoint, _session_fold, once)
+    return _run_partials(spark, landing, log, checkpoint, _session_fold, once, partitions)
 
 
 def user_sessions(spark: SparkSession, log: str, gap: int = 1800) -> DataFrame:

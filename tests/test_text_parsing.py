@@ -158,3 +158,31 @@ def test_uniform_hash_ignores_partitioning(spark, sf001):
         return sorted(map(str, df.collect()))
 
     assert rows(a) == rows(b) == rows(hash_sample(c, 0.2, 7))
+
+
+def test_load_movie_lines_matches_python_parse(spark, data_root):
+    import re
+
+    import pandas as pd
+
+    from reelstats.plans.loading import load_movie_lines
+
+    for folder in ("sf0.01", "odd"):
+        base = f"{data_root}/{folder}"
+        raw = pd.read_parquet(f"{base}/movie_lines.parquet")
+        expected = {}
+        for line_id, data in zip(raw.line_id, raw.raw):
+            text = bytes(data).decode("latin-1")
+            if text.endswith("\r"):
+                text = text[:-1]
+            if text == "":
+                continue
+            fields = text.split("::")
+            movie = int(fields[0]) if re.fullmatch(r"[+-]?[0-9]+", fields[0]) and abs(int(fields[0])) < 2**63 else None
+            expected[int(line_id)] = (
+                movie,
+                fields[1] if len(fields) > 1 else None,
+                fields[2] if len(fields) > 2 else None,
+            )
+        got = {r.line_id: (r.movieId, r.title, r.genres) for r in load_movie_lines(spark, base).collect()}
+        assert got == expected
