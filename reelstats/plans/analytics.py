@@ -32,7 +32,7 @@ from reelstats.functions.ratings import (
 )
 from reelstats.operators.catalogue import first_title, movie_genres_of, parsed_titles
 from reelstats.operators.sessions import sessionize
-from reelstats.plans.reference_sql import DAY, MONTH, MOVIE_GENRES_CTE, PARSED_TITLES_CTE, PROFILES_CTE, TIMED, USABLE
+from reelstats.plans.sql_fragments import DAY, MONTH, MOVIE_GENRES_CTE, PARSED_TITLES_CTE, PROFILES_CTE, TIMED, USABLE
 from reelstats.sources.tables import read_table
 
 
@@ -371,7 +371,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# SQL (DuckDB dialect) stating the result of each job above; the tests compare the jobs with it.
 
 GENRE_STATS_SQL = f"""
 WITH {MOVIE_GENRES_CTE}

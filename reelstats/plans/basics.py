@@ -139,7 +139,8 @@ def random_sample(spark: SparkSession, base: str, n: int = 10, seed: int = 42) -
     return hash_order_sample(read_table(spark, base, "movies"), n, seed, ["movieId"], ["title", "genres"])
 
 
-# Reference SQL (DuckDB dialect) for the jobs above that have a fixed result.
+# SQL (DuckDB dialect) stating the result of each job above that has a fixed result;
+# the tests compare the jobs with it.
 
 SCAN_DELIMITED_SQL = "SELECT * FROM ratings"
 SCAN_PARQUET_SQL = "SELECT * FROM movies"

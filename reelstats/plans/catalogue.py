@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType
 
 from reelstats.functions.ratings import valid_rating
 from reelstats.operators.catalogue import first_title, movie_genres_of, parsed_titles
-from reelstats.plans.reference_sql import MOVIE_GENRES_CTE, PARSED_TITLES_CTE
+from reelstats.plans.sql_fragments import MOVIE_GENRES_CTE, PARSED_TITLES_CTE
 from reelstats.sources.tables import read_table
 
 
@@ -108,7 +108,7 @@ def orphan_ratings(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# SQL (DuckDB dialect) stating the result of each job above; the tests compare the jobs with it.
 
 PARSE_MOVIE_TITLES_SQL = f"""
 WITH {PARSED_TITLES_CTE}

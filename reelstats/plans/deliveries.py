@@ -16,7 +16,7 @@ from reelstats.operators.deliveries import (
     first_arrivals,
     repeat_flags,
 )
-from reelstats.plans.reference_sql import CLASSIFIED_LINES_CTE, USABLE
+from reelstats.plans.sql_fragments import CLASSIFIED_LINES_CTE, USABLE
 from reelstats.runtime import join_uri, work_dir
 from reelstats.sources.delimited import movie_line_fields, parse_movie_lines
 from reelstats.sources.tables import read_parquet, read_table, write_table
@@ -257,7 +257,7 @@ def incremental_movie_stats(spark: SparkSession, base: str) -> DataFrame:
     return incremental_movie_stats_into(spark, base, work_dir(spark, "movie-totals"))
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# SQL (DuckDB dialect) stating the result of each job above; the tests compare the jobs with it.
 
 VALIDATE_RATING_LINES_SQL = f"""
 WITH {CLASSIFIED_LINES_CTE}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.operators.ranking import hash_sample
 from reelstats.plans.publish import publish, published_sizes
-from reelstats.plans.reference_sql import PARSED_RATING_LINES_CTE
+from reelstats.plans.sql_fragments import PARSED_RATING_LINES_CTE
 from reelstats.runtime import join_uri, work_dir
 from reelstats.sources.delimited import (
     parse_movie_lines,
@@ -62,7 +62,7 @@ def sample_rows(spark: SparkSession, base: str, fraction: float = 0.01, seed: in
     return hash_sample(read_table(spark, base, "ratings"), fraction, seed)
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# SQL (DuckDB dialect) stating the result of each job above; the tests compare the jobs with it.
 
 LOAD_RATING_LINES_SQL = f"WITH {PARSED_RATING_LINES_CTE} SELECT * FROM parsed_lines"
 

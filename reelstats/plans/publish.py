@@ -245,7 +245,8 @@ def enrichment_check(spark: SparkSession, base: str) -> DataFrame:
     return check_enrichment(tables["movies"], tables["movies_with_stats"])
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) for the jobs above.
+# SQL (DuckDB dialect, tables as views under their names) stating the result of each job above;
+# the tests compare the jobs with it.
 
 MOVIES_WITH_STATS_SQL = """
 SELECT m.movieId, m.title, m.genres, s.max_rating, s.min_rating, s.avg_rating

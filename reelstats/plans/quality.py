@@ -18,7 +18,7 @@ from reelstats.functions.ratings import (
     whole_star,
 )
 from reelstats.operators.catalogue import chosen_rows, genre_sets
-from reelstats.plans.reference_sql import DAY, LATEST_CTE, MOVIE_GENRES_CTE, PARSED_TITLES_CTE, PROFILES_CTE
+from reelstats.plans.sql_fragments import DAY, LATEST_CTE, MOVIE_GENRES_CTE, PARSED_TITLES_CTE, PROFILES_CTE
 from reelstats.runtime import join_uri, work_dir
 from reelstats.sources.tables import RATINGS_SCHEMA, read_parquet, read_table, write_table
 
@@ -29,7 +29,7 @@ def _ratings(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "ratings")
 
 
-def with_reference_flags(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+def with_lookup_flags(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Add ``known_user`` and ``known_movie`` (NULL when the id itself is NULL).
 
     Lookups are left joins to the distinct ids. The movie ids are bounded by the
@@ -62,7 +62,7 @@ def quarantine_reason(flagged: DataFrame) -> DataFrame:
 
 def clean_ratings_to(spark: SparkSession, base: str, output: str) -> DataFrame:
     """Split the history into a clean table and a quarantine table with reasons; return both."""
-    flagged = with_reference_flags(_ratings(spark, base), read_table(spark, base, "users"), read_table(spark, base, "movies"))
+    flagged = with_lookup_flags(_ratings(spark, base), read_table(spark, base, "users"), read_table(spark, base, "movies"))
     labelled = quarantine_reason(flagged)
     staged = join_uri(output, "labelled")
     write_table(labelled, staged)
@@ -90,7 +90,7 @@ QUALITY_CHECKS = (
 def rating_quality_report(spark: SparkSession, base: str) -> DataFrame:
     """Rows failing each of the twelve checks of the rating history, and their share."""
     ratings = _ratings(spark, base)
-    flagged = with_reference_flags(ratings, read_table(spark, base, "users"), read_table(spark, base, "movies"))
+    flagged = with_lookup_flags(ratings, read_table(spark, base, "users"), read_table(spark, base, "movies"))
     r, t = F.col("rating"), F.col("timestamp")
     number = r.isNotNull() & ~F.isnan(r)
     conditions = {
@@ -239,7 +239,7 @@ def write_ratings_partitioned(spark: SparkSession, base: str) -> DataFrame:
     return write_ratings_partitioned_to(spark, base, work_dir(spark, "partitioned"))
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# SQL (DuckDB dialect) stating the result of each job above; the tests compare the jobs with it.
 
 CLEAN_RATINGS_SQL = """
 SELECT userId, movieId, rating, timestamp,

@@ -1,5 +1,5 @@
-"""Shared fragments of the reference SQL (DuckDB dialect) that the query modules
-use to state their results declaratively; tables are views under their names."""
+"""Shared fragments of the SQL statements (DuckDB dialect) in which the query modules
+state their results declaratively; tables are views under their names."""
 
 from reelstats.functions.catalogue import CANONICAL_GENRES
 

@@ -24,7 +24,7 @@ MOVIES = [(1, "Toy Story (1995)", "Animation|Children's|Comedy"), (2, "Jumanji (
         ("run_summary", publish.RUN_SUMMARY_SQL),
     ],
 )
-def test_matches_reference_sql(spark, sf01, name, sql):
+def test_matches_its_sql(spark, sf01, name, sql):
     assert_matches_sql(getattr(publish, name)(spark, sf01), sql, sf01)
 
 
