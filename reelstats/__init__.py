@@ -16,3 +16,12 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run inside Spark tasks (pandas UDFs, grouped-map and stateful
+# functions) are shipped with their code, so executors need no installed copy
+# of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
