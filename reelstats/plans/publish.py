@@ -10,6 +10,7 @@ their inputs.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,23 +121,36 @@ def publish(
     for df in (ratings, movies):
         for target in paths.values():
             refuse_overwriting_inputs(df, target, input_paths)
-    write_table(ratings, paths["ratings"], max_files, inputs=input_paths)
-    write_table(movies, paths["movies"], max_files, inputs=input_paths)
+    _concurrently(
+        lambda: write_table(ratings, paths["ratings"], max_files, inputs=input_paths),
+        lambda: write_table(movies, paths["movies"], max_files, inputs=input_paths),
+    )
     spark = ratings.sparkSession
     published_ratings = spark.read.schema(RATINGS_SCHEMA).parquet(paths["ratings"])
     published_movies = spark.read.schema(MOVIES_SCHEMA).parquet(paths["movies"])
     derived = derived_tables(published_ratings, published_movies, n)
-    write_table(derived["movies_with_stats"], paths["movies_with_stats"], max_files)
-    write_table(derived["top_movies_per_user"], paths["top_movies_per_user"], max_files)
+    _concurrently(
+        lambda: write_table(derived["movies_with_stats"], paths["movies_with_stats"], max_files),
+        lambda: write_table(derived["top_movies_per_user"], paths["top_movies_per_user"], max_files),
+    )
     return paths
 
 
+def _concurrently(*actions):
+    """Run independent Spark actions from parallel threads of this application; re-raise the first error.
+
+    With a small file cap each write keeps only a few cores busy, so
+    independent writes share the cluster instead of queueing.
+    """
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        return [f.result() for f in [pool.submit(a) for a in actions]]
+
+
 def published_sizes(spark: SparkSession, output: str, sample_size: int = 10) -> DataFrame:
     """Read the four published tables back, log count and sample of each, return their sizes."""
-    rows = []
-    for name, df in read_tables(spark, output, PUBLISHED_TABLES).items():
-        n_rows, _ = log_table(name, df, sample_size)
-        rows.append((name, n_rows))
+    tables = read_tables(spark, output, PUBLISHED_TABLES)
+    logged = _concurrently(*[(lambda n=name, d=df: log_table(n, d, sample_size)) for name, df in tables.items()])
+    rows = [(name, n_rows) for name, (n_rows, _) in zip(tables, logged)]
     return spark.createDataFrame(rows, "table_name string, n_rows bigint")
 
 
