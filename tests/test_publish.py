@@ -128,9 +128,11 @@ def test_damaged_output_fails_reconciliation(spark, sf001, scratch):
     assert checks["users_preserved"] is False
 
 
-def test_plan_uses_group_limit_and_no_python(spark, sf01):
-    plan = publish.top_movies_per_user(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+def test_plan_uses_group_limit_and_no_python(spark, sf01, capsys):
+    capsys.readouterr()
+    publish.top_movies_per_user(spark, sf01).explain()
+    plan = capsys.readouterr().out
     assert "WindowGroupLimit" in plan
     assert "Python" not in plan
-    sample = basics.random_sample(spark, sf01)._jdf.queryExecution().executedPlan().toString()
-    assert "TakeOrderedAndProject" in sample
+    basics.random_sample(spark, sf01).explain()
+    assert "TakeOrderedAndProject" in capsys.readouterr().out
