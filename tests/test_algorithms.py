@@ -239,3 +239,32 @@ def test_incremental_totals_over_two_deliveries_equal_one_pass(spark, sf001, scr
     assert len(stepwise) == len(one_pass)
     for a, b in zip(stepwise, one_pass):
         assert a[:2] == b[:2] and abs(a[2] - b[2]) < 1e-9 and a[3:5] == b[3:5] and abs(a[5] - b[5]) < 1e-12
+
+
+def test_learned_recommendations_match_full_scoring(spark, sf001, monkeypatch):
+    from reelstats.plans.quality import latest_ratings
+
+    monkeypatch.setattr(models, "ITEMS_PER_BROADCAST", 16)
+    ratings = spark.read.schema(RATINGS_SCHEMA).parquet(os.path.join(sf001, "ratings.parquet"))
+    current = latest_ratings(ratings).select("userId", "movieId", "rating")
+    model = models.RatingModel(rank=4, iterations=5).fit(current)
+    seen = ratings.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull()).select("userId", "movieId").distinct()
+    catalogue = spark.read.parquet(os.path.join(sf001, "movies.parquet")).select("movieId").distinct()
+    got = models.recommend_unseen(model, seen, catalogue, 10).toPandas()
+
+    users = model.users.join(model.b_user, "userId").join(model.als.userFactors.withColumnRenamed("id", "u"), "u").toPandas()
+    items = (
+        model.movies.join(catalogue, "movieId", "left_semi").join(model.b_movie, "movieId")
+        .join(model.als.itemFactors.withColumnRenamed("id", "m"), "m").toPandas()
+    )
+    uf = np.stack(users.features.to_numpy()).astype(float)
+    vf = np.stack(items.features.to_numpy()).astype(float)
+    scores = model.mu + users.b_user.to_numpy()[:, None] + items.b_movie.to_numpy()[None, :] + uf @ vf.T
+    seen_pairs = set(map(tuple, seen.toPandas().values))
+    expected = set()
+    for i, u in enumerate(users.userId):
+        order = sorted(
+            ((-scores[i, j], int(m)) for j, m in enumerate(items.movieId) if (u, m) not in seen_pairs)
+        )[:10]
+        expected |= {(int(u), m) for _, m in order}
+    assert set(zip(got.userId.astype(int), got.movieId.astype(int))) == expected
