@@ -52,8 +52,14 @@ STORE_SCHEMA = (
 )
 
 
-def delivered_lines(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream of delivered lines, ``files_per_batch`` delivered files per micro-batch, oldest first."""
+def delivered_lines(spark: SparkSession, landing: str, files_per_batch: int = 1, text: bool = False) -> DataFrame:
+    """Stream of delivered lines, ``files_per_batch`` delivered files per micro-batch, oldest first.
+
+    The landing folder holds either Parquet files of lines (line_id, file,
+    line_no, received_at, line) or, with ``text``, the raw delivered text files.
+    """
+    if text:
+        return delivered_text_files(spark, landing, files_per_batch)
     return (
         spark.readStream.schema(RATING_LINES_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -61,6 +67,34 @@ def delivered_lines(spark: SparkSession, landing: str, files_per_batch: int = 1)
     )
 
 
+def delivered_text_files(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+    """Stream of lines of raw delivered text files, in the delivered-lines schema.
+
+    Each file is read whole and split into lines (a final newline ends the last
+    line, it does not start an empty one; carriage returns are kept). ``file``
+    is the file's path, ``received_at`` its arrival (modification) time and
+    ``line_no`` the 1-based line number; ``line_id`` combines a hash of the path
+    with the line number, so it grows with the line order inside a file.
+    """
+    raw = (
+        spark.readStream.format("text")
+        .option("wholetext", "true")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .load(landing)
+        .select(
+            F.split("value", "\n", -1).alias("pieces"),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_modification_time").alias("received_at"),
+        )
+    )
+    trailing_newline = F.element_at("pieces", -1) == ""
+    pieces = F.when(trailing_newline, F.slice("pieces", 1, F.size("pieces") - 1)).otherwise(F.col("pieces"))
+    lines = raw.select("file", "received_at", F.posexplode(pieces).alias("pos", "line"))
+    line_no = (F.col("pos") + 1).cast("int")
+    line_id = F.pmod(F.xxhash64("file"), F.lit(1 << 40)) * F.lit(1 << 23) + line_no
+    return lines.select(line_id.alias("line_id"), "file", line_no.alias("line_no"), "received_at", "line")
+
+
 def _run(spark: SparkSession, writer, checkpoint: str, once: bool = True, partitions: int | None = None) -> StreamingQuery:
     """Start a stream with ``partitions`` shuffle and state partitions, then wait for it if ``once``.
 
@@ -133,15 +167,17 @@ def ingest(
     checkpoint: str,
     once: bool = True,
     partitions: int | None = None,
+    text: bool = False,
 ) -> StreamingQuery:
     """Continuously ingest delivered files: each accepted rating is appended once.
 
     Re-sent files and repeated lines add nothing: within a batch the earliest
     arrival of each (userId, movieId, timestamp) is kept, and ratings already in
     the store are skipped, reading only the store partitions of the batch's
-    rating days. With ``once`` the stream processes what has arrived and stops.
+    rating days. With ``once`` the stream processes what has arrived and stops;
+    ``text`` reads raw delivered text files instead of Parquet files of lines.
     """
-    stream = delivered_lines(spark, landing)
+    stream = delivered_lines(spark, landing, text=text)
     return _run(spark, stream.writeStream.foreachBatch(ingest_batch(store, quarantine)), checkpoint, once, partitions)
 
 
@@ -201,8 +237,8 @@ def _partials_sink(log: str, fold: Callable[[DataFrame], DataFrame]) -> Callable
     return run
 
 
-def _run_partials(spark, landing, log, checkpoint, fold, once, partitions) -> StreamingQuery:
-    stream = tagged_first_arrivals(delivered_lines(spark, landing))
+def _run_partials(spark, landing, log, checkpoint, fold, once, partitions, text=False) -> StreamingQuery:
+    stream = tagged_first_arrivals(delivered_lines(spark, landing, text=text))
     writer = stream.writeStream.outputMode("append").foreachBatch(_partials_sink(log, fold))
     return _run(spark, writer, checkpoint, once, partitions)
 
@@ -225,13 +261,13 @@ def _hourly_fold(batch: DataFrame) -> DataFrame:
 
 
 def movie_hourly_counts_stream(
-    spark, landing: str, log: str, checkpoint: str, once: bool = True, partitions: int | None = None
+    spark, landing: str, log: str, checkpoint: str, once: bool = True, partitions: int | None = None, text: bool = False
 ) -> StreamingQuery:
     """Stream per-batch partial counts per (hour window, movie) into ``log``.
 
     A line is dropped when its window ends at or before its batch's watermark.
     """
-    return _run_partials(spark, landing, log, checkpoint, _hourly_fold, once, partitions)
+    return _run_partials(spark, landing, log, checkpoint, _hourly_fold, once, partitions, text)
 
 
 def movie_hourly_counts(spark: SparkSession, log: str, final_only: bool = False) -> DataFrame:
@@ -264,14 +300,14 @@ def _trending_fold(batch: DataFrame) -> DataFrame:
 
 
 def trending_movies_stream(
-    spark, landing: str, log: str, checkpoint: str, once: bool = True, partitions: int | None = None
+    spark, landing: str, log: str, checkpoint: str, once: bool = True, partitions: int | None = None, text: bool = False
 ) -> StreamingQuery:
     """Stream per-batch partial counts per (24-hour window sliding by an hour, movie) into ``log``.
 
     A line is dropped from a window when that window ends at or before its
     batch's watermark; it still counts in the later windows that contain it.
     """
-    return _run_partials(spark, landing, log, checkpoint, _trending_fold, once, partitions)
+    return _run_partials(spark, landing, log, checkpoint, _trending_fold, once, partitions, text)
 
 
 def trending_movies(spark: SparkSession, log: str, n: int = 10) -> DataFrame:
@@ -299,10 +335,10 @@ def _session_fold(batch: DataFrame) -> DataFrame:
 
 
 def user_sessions_stream(
-    spark, landing: str, log: str, checkpoint: str, once: bool = True, partitions: int | None = None
+    spark, landing: str, log: str, checkpoint: str, once: bool = True, partitions: int | None = None, text: bool = False
 ) -> StreamingQuery:
     """Stream the counted lines (event time not below the batch watermark) into ``log``."""
-    return _run_partials(spark, landing, log, checkpoint, _session_fold, once, partitions)
+    return _run_partials(spark, landing, log, checkpoint, _session_fold, once, partitions, text)
 
 
 def user_sessions(spark: SparkSession, log: str, gap: int = 1800) -> DataFrame:
