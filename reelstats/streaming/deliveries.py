@@ -50,6 +50,7 @@ STORE_SCHEMA = (
     "userId bigint, movieId bigint, timestamp bigint, rating float, line_id bigint, "
     "received_at timestamp, file string, day date"
 )
+STORE_COLUMNS = ("userId", "movieId", "timestamp", "rating", "line_id", "received_at", "file", "day")
 
 
 def delivered_lines(spark: SparkSession, landing: str, files_per_batch: int = 1, text: bool = False) -> DataFrame:
@@ -150,9 +151,7 @@ def ingest_batch(store: str, quarantine: str) -> Callable[[DataFrame, int], None
             if existing is not None and days:
                 seen = existing.where(F.col("day").isin(days)).select(*TRIPLE)
                 firsts = firsts.join(seen, list(TRIPLE), "left_anti")
-            firsts.select(*[c.split()[0] for c in STORE_SCHEMA.split(", ")]).write.mode("append").partitionBy(
-                "day"
-            ).parquet(store)
+            firsts.select(*STORE_COLUMNS).write.mode("append").partitionBy("day").parquet(store)
         finally:
             classified.unpersist()
 
