@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -136,3 +137,27 @@ def test_plan_uses_group_limit_and_no_python(spark, sf01, capsys):
     assert "Python" not in plan
     basics.random_sample(spark, sf01).explain()
     assert "TakeOrderedAndProject" in capsys.readouterr().out
+
+
+def test_partitioned_history_rewrites_only_present_months(spark, sf001, scratch, capsys):
+    from reelstats.plans.quality import write_partitioned
+    from reelstats.sources.tables import RATINGS_SCHEMA as SCHEMA
+
+    path = os.path.join(scratch, "by_month")
+    ratings = spark.read.schema(SCHEMA).parquet(os.path.join(sf001, "ratings.parquet"))
+    write_partitioned(ratings, path)
+    table = spark.read.parquet(path)
+    before = table.groupBy("year", "month").count().collect()
+    month = next(r for r in before if r.year is not None)
+    # Rewrite one month with a single made-up row; every other month must stay as it was.
+    second_day = int(datetime(month.year, month.month, 2, tzinfo=timezone.utc).timestamp())
+    one_month = spark.createDataFrame([(7, 7, 4.0, second_day)], SCHEMA)
+    write_partitioned(one_month, path)
+    after = {(r.year, r.month): r["count"] for r in spark.read.parquet(path).groupBy("year", "month").count().collect()}
+    expected = {(r.year, r.month): r["count"] for r in before}
+    expected[(month.year, month.month)] = 1
+    assert after == expected
+    capsys.readouterr()
+    spark.read.parquet(path).where((F.col("year") == month.year) & (F.col("month") == month.month)).explain()
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(year" in plan and f"(year#" in plan
