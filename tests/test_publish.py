@@ -160,4 +160,4 @@ def test_partitioned_history_rewrites_only_present_months(spark, sf001, scratch,
     capsys.readouterr()
     spark.read.parquet(path).where((F.col("year") == month.year) & (F.col("month") == month.month)).explain()
     plan = capsys.readouterr().out
-    assert "PartitionFilters: [isnotnull(year" in plan and f"(year#" in plan
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
