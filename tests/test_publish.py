@@ -161,3 +161,19 @@ def test_partitioned_history_rewrites_only_present_months(spark, sf001, scratch,
     spark.read.parquet(path).where((F.col("year") == month.year) & (F.col("month") == month.month)).explain()
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
+
+
+def test_results_ignore_row_order_and_partitioning(spark, sf01):
+    ratings = spark.read.schema(RATINGS_SCHEMA).parquet(os.path.join(sf01, "ratings.parquet"))
+    movies = spark.read.schema(MOVIES_SCHEMA).parquet(os.path.join(sf01, "movies.parquet"))
+    shuffled = ratings.repartition(13).orderBy(F.rand(3))
+    single = ratings.coalesce(1)
+
+    def rows(df):
+        return sorted(map(str, df.collect()))
+
+    assert rows(publish.top_movies_per_user_of(shuffled)) == rows(publish.top_movies_per_user_of(single))
+    stats = publish.movies_with_stats_of(shuffled, movies.repartition(5))
+    assert rows(stats) == rows(publish.movies_with_stats_of(single, movies))
+    finite = stats.where(~F.isnan("max_rating") & F.col("avg_rating").isNotNull())
+    assert finite.where((F.col("min_rating") > F.col("avg_rating") + 1e-9) | (F.col("avg_rating") > F.col("max_rating") + 1e-9)).count() == 0
