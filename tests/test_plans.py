@@ -42,3 +42,11 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001, capsys):
     formatted = _plan(analytics.genre_stats(spark, sf001), capsys, "formatted")
     assert "PushedFilters: [IsNotNull(userId), IsNotNull(movieId), IsNotNull(rating)" in formatted
     assert "ReadSchema: struct<userId:bigint,movieId:bigint,rating:float>" in formatted
+
+
+def test_ordered_limits_are_top_k(spark, sf001, capsys):
+    from reelstats.plans import basics
+
+    for job in (basics.order_limit, basics.random_sample, publish.catalogue_preview):
+        plan = _plan(job(spark, sf001), capsys)
+        assert "TakeOrderedAndProject" in plan, job.__name__
