@@ -9,6 +9,7 @@ history of steps.
 from __future__ import annotations
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,16 +26,17 @@ def _written(df: DataFrame, root: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def k_core(pairs: DataFrame, k: int = 20, max_rounds: int = 1000) -> DataFrame:
+def k_core(pairs: DataFrame, k: int = 20) -> DataFrame:
     """The largest subset of (userId, movieId) pairs where every user and every movie has ``k`` pairs.
 
     Repeatedly drops pairs of users and of movies with fewer than ``k``
-    remaining pairs until a round drops nothing; the result is unique.
+    remaining pairs until a round drops nothing; the result is unique. Every round
+    before the last one drops pairs, so the loop ends by itself.
     """
     root = work_dir(pairs.sparkSession, "k-core")
     current = _written(pairs.select("userId", "movieId"), root, "round-0")
     n = current.count()
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         users = current.groupBy("userId").count().where(F.col("count") >= k).select("userId")
         movies = current.groupBy("movieId").count().where(F.col("count") >= k).select("movieId")
         nxt = _written(
@@ -50,7 +52,7 @@ def k_core(pairs: DataFrame, k: int = 20, max_rounds: int = 1000) -> DataFrame:
 
 
 def bipartite_pagerank(
-    edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-9, max_iter: int = 300, extrapolate_every: int = 3
+    edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-9, extrapolate_every: int = 3
 ) -> tuple[DataFrame, DataFrame]:
     """PageRank on an undirected user-movie graph given as distinct (userId, movieId) edges.
 
@@ -92,7 +94,7 @@ def bipartite_pagerank(
             .agg((F.lit(base) + damping * F.sum(F.col("p") / F.col("deg_m"))).alias("p"))
         )
 
-    for i in range(1, max_iter + 1):
+    for i in count(1):
         fresh = (
             weighted.join(users_from(movies), "userId")
             .groupBy("movieId")

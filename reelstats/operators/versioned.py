@@ -25,7 +25,9 @@ def committed_versions(spark: SparkSession, root: str) -> list[str]:
     """Folders of all committed versions, oldest first (a small log, one row per commit)."""
     try:
         rows = spark.read.schema(LOG_SCHEMA).parquet(join_uri(root, "_log")).orderBy("seq").collect()
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":  # anything else is no sign of a new table
+            raise
         return []
     return [r.path for r in rows]
 

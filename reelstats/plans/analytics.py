@@ -209,19 +209,27 @@ def most_rated_movies(spark: SparkSession, base: str, n: int = 100) -> DataFrame
 
 
 def polarizing_movies(spark: SparkSession, base: str, n: int = 100, min_ratings: int = 30) -> DataFrame:
-    """Movies with the largest rating standard deviation among those with enough ratings."""
+    """Movies with the largest rating standard deviation among those with enough ratings.
+
+    Usable ratings are whole stars, so the variance is one division of exact integers and
+    equal deviations tie exactly.
+    """
+    stars, n_rows = F.col("rating").cast("bigint"), F.col("n_ratings")
     per_movie = (
         usable(_ratings(spark, base))
         .groupBy("movieId")
         .agg(
             F.count(F.lit(1)).alias("n_ratings"),
             F.avg("rating").alias("avg_rating"),
-            F.stddev_samp("rating").alias("stddev_rating"),
+            F.sum(stars).alias("s"),
+            F.sum(stars * stars).alias("ss"),
             F.avg(F.col("rating").isin(1.0, 5.0).cast("double")).alias("share_extreme"),
         )
         .where(F.col("n_ratings") >= min_ratings)
+        .withColumn("variance", (n_rows * F.col("ss") - F.col("s") * F.col("s")) / (n_rows * (n_rows - 1)))
+        .withColumn("stddev_rating", F.sqrt("variance"))
     )
-    top = _ranked(per_movie, [F.desc("stddev_rating"), F.asc("movieId")], n)
+    top = _ranked(per_movie, [F.desc("variance"), F.asc("movieId")], n)
     return top.select("rank", "movieId", "n_ratings", "avg_rating", "stddev_rating", "share_extreme")
 
 

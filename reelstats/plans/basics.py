@@ -19,7 +19,11 @@ from reelstats.operators.ranking import (
     top_n_per_group,
 )
 from reelstats.operators.stats import enrich, group_stats
-from reelstats.plans.publish import movies_with_stats_of, top_movies_per_user_of
+from reelstats.plans.publish import (
+    movies_with_stats_of,
+    top_movies_per_user_of,
+    with_own_stats,
+)
 from reelstats.runtime import join_uri, work_dir
 from reelstats.sources.delimited import read_delimited, write_delimited_ratings
 from reelstats.sources.tables import (
@@ -130,8 +134,9 @@ def top_n_per_group_job(spark: SparkSession, base: str, n: int = 5) -> DataFrame
 
 def order_limit(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The ``n`` enriched catalogue rows with the smallest movieId."""
-    mws = movies_with_stats_of(read_table(spark, base, "ratings"), read_table(spark, base, "movies"))
-    return first_n(mws, [F.col("movieId").asc_nulls_last(), "title", "genres"], n)
+    order = [F.col("movieId").asc_nulls_last(), "title", "genres"]
+    few = first_n(read_table(spark, base, "movies"), order, n)
+    return first_n(with_own_stats(read_table(spark, base, "ratings"), few), order, n)
 
 
 def random_sample(spark: SparkSession, base: str, n: int = 10, seed: int = 42) -> DataFrame:

@@ -64,7 +64,7 @@ def catalogue_title_duplicates(spark: SparkSession, base: str) -> DataFrame:
 
 def unrated_movies(spark: SparkSession, base: str) -> DataFrame:
     """Catalogue movies without a single valid rating, with their smallest title."""
-    rated = read_table(spark, base, "ratings").where(F.col("movieId").isNotNull() & valid_rating()).select("movieId")
+    rated = read_table(spark, base, "ratings").where(F.col("movieId").isNotNull() & valid_rating()).select("movieId").distinct()
     return first_title(_movies(spark, base)).join(rated, "movieId", "left_anti")
 
 

@@ -10,11 +10,12 @@ from reelstats.plans.sql_fragments import PARSED_RATING_LINES_CTE
 from reelstats.runtime import join_uri, work_dir
 from reelstats.sources.delimited import (
     parse_movie_lines,
+    parse_movie_text,
     parse_rating_lines,
     read_rating_text,
     write_delimited_ratings,
 )
-from reelstats.sources.tables import read_table, table_path
+from reelstats.sources.tables import read_parquet, read_table, table_path
 
 
 def load_rating_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -27,7 +28,7 @@ def load_movie_lines(spark: SparkSession, base: str) -> DataFrame:
     return parse_movie_lines(read_table(spark, base, "movie_lines"))
 
 
-def publish_from_deliveries_to(spark: SparkSession, base: str, output: str, max_files: int | None = 2) -> DataFrame:
+def publish_from_deliveries_to(spark: SparkSession, base: str, output: str, max_files: int | None = None) -> DataFrame:
     """The batch job on delivered text: parse both inputs, derive, publish, report sizes.
 
     Nothing is cleaned or deduplicated: header lines become rows of NULLs and
@@ -42,7 +43,21 @@ def publish_from_deliveries_to(spark: SparkSession, base: str, output: str, max_
 
 def publish_from_deliveries(spark: SparkSession, base: str) -> DataFrame:
     """Publish from delivered text into a fresh folder under the checkpoint root."""
-    return publish_from_deliveries_to(spark, base, work_dir(spark, "publish-deliveries"))
+    return publish_from_deliveries_to(spark, base, work_dir(spark, "publish-deliveries"), max_files=2)
+
+
+def publish_text_folder_to(spark: SparkSession, folder: str, output: str, max_files: int | None = None) -> DataFrame:
+    """The batch job on a folder with ``ratings.dat`` and ``movies.dat``; returns the published catalogue.
+
+    Both files are headerless ``::`` text in UTF-8, read with fixed schemas and split into lines
+    at line feeds only. An empty title or genres field is NULL. Nothing is cleaned.
+    """
+    sources = join_uri(folder, "ratings.dat"), join_uri(folder, "movies.dat")
+    lines = [spark.read.text(path, lineSep="\n") for path in sources]
+    ratings = parse_rating_lines(lines[0], text_col="value", keep=())
+    publish(ratings, parse_movie_text(lines[1]), output, max_files, sources)
+    published_sizes(spark, output)
+    return read_parquet(spark, join_uri(output, "movies_with_stats"))
 
 
 def export_delimited_to(spark: SparkSession, base: str, output: str) -> DataFrame:

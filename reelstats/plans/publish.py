@@ -57,6 +57,12 @@ def top_movies_per_user_of(ratings: DataFrame, n: int = 3) -> DataFrame:
     return top_n_per_group(ratings, "userId", rating_order(), n)
 
 
+def with_own_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Statistics for a few catalogue rows: only the ratings of their movies are aggregated."""
+    wanted = movies.select("movieId").distinct()
+    return movies_with_stats_of(ratings.join(F.broadcast(wanted), "movieId", "left_semi"), movies)
+
+
 def movies_with_stats(spark: SparkSession, base: str) -> DataFrame:
     """Catalogue with rating statistics, over the ratings and movies tables under ``base``."""
     return movies_with_stats_of(read_table(spark, base, "ratings"), read_table(spark, base, "movies"))
@@ -74,7 +80,8 @@ def top_n_per_user(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
 
 def catalogue_preview(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The ``n`` catalogue rows with the smallest movieId, with statistics and a position."""
-    head = movies_with_stats(spark, base).orderBy(F.col("movieId").asc_nulls_last()).limit(n)
+    first = read_table(spark, base, "movies").orderBy(F.col("movieId").asc_nulls_last()).limit(n)
+    head = with_own_stats(read_table(spark, base, "ratings"), first)
     position = F.row_number().over(Window.orderBy(F.col("movieId").asc_nulls_last())).cast("int")
     return head.select(position.alias("position"), *head.columns)
 
@@ -103,7 +110,7 @@ def publish(
     ratings: DataFrame,
     movies: DataFrame,
     output: str,
-    max_files: int | None = 2,
+    max_files: int | None = None,
     input_paths: tuple[str, ...] = (),
     n: int = 3,
 ) -> dict[str, str]:
@@ -114,13 +121,12 @@ def publish(
     input and the expensive parse runs once; the written folder also cuts the
     lineage, so a lost executor re-reads Parquet instead of re-parsing text.
     Each write replaces its folder, so rerunning after a failure leaves all four
-    tables complete. A target that holds an input is refused before anything
-    is written.
+    tables complete. An output folder that holds an input is refused before
+    anything is written.
     """
     paths = {name: join_uri(output, name) for name in PUBLISHED_TABLES}
     for df in (ratings, movies):
-        for target in paths.values():
-            refuse_overwriting_inputs(df, target, input_paths)
+        refuse_overwriting_inputs(df, output, input_paths)
     _concurrently(
         lambda: write_table(ratings, paths["ratings"], max_files, inputs=input_paths),
         lambda: write_table(movies, paths["movies"], max_files, inputs=input_paths),
@@ -154,7 +160,7 @@ def published_sizes(spark: SparkSession, output: str, sample_size: int = 10) ->
     return spark.createDataFrame(rows, "table_name string, n_rows bigint")
 
 
-def publish_tables_to(spark: SparkSession, base: str, output: str, max_files: int | None = 2) -> DataFrame:
+def publish_tables_to(spark: SparkSession, base: str, output: str, max_files: int | None = None) -> DataFrame:
     """Run the whole batch job from the typed tables under ``base`` into ``output``."""
     ratings = read_table(spark, base, "ratings", RATINGS_SCHEMA)
     movies = read_table(spark, base, "movies", MOVIES_SCHEMA)
@@ -165,7 +171,7 @@ def publish_tables_to(spark: SparkSession, base: str, output: str, max_files: in
 
 def publish_tables(spark: SparkSession, base: str) -> DataFrame:
     """The whole batch job into a fresh folder under the checkpoint root; rows per published table."""
-    return publish_tables_to(spark, base, work_dir(spark, "publish"))
+    return publish_tables_to(spark, base, work_dir(spark, "publish"), max_files=2)
 
 
 def run_summary(spark: SparkSession, base: str, sample_size: int = 10) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,6 +37,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return join_uri(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the checkpoint root and return the written table.
+
+    Everything derived from it sees the same rows in the same files, whatever Spark reuses.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_uri(base: str, *parts: str) -> str:
     """Join path parts as a URI string; keeps ``scheme://`` intact, unlike pathlib."""
     out = base.rstrip("/")

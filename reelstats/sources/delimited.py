@@ -86,6 +86,13 @@ def parse_movie_lines(lines: DataFrame, raw_col: str = "raw", keep: tuple[str, .
     )
 
 
+def parse_movie_text(lines: DataFrame) -> DataFrame:
+    """Parse catalogue lines that are text already (column ``value``); empty fields are NULL."""
+    split = lines.select(drop_trailing_cr("value").alias("text")).where("text <> ''").select(split_fields(F.col("text")).alias("f"))
+    given = lambda i: F.nullif(field(F.col("f"), i), F.lit(""))
+    return split.select(to_bigint(field(F.col("f"), 1)).alias("movieId"), given(2).alias("title"), given(3).alias("genres"))
+
+
 def rating_text(df: DataFrame) -> DataFrame:
     """One ``value`` line per ratings row; NULL fields are written empty."""
     def as_text(col):

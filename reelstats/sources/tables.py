@@ -64,27 +64,27 @@ def register_views(tables: Mapping[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-def _normalise(path: str) -> str:
-    path = path.rstrip("/")
-    for prefix in ("file://", "file:"):
-        if path.startswith(prefix):
-            path = path[len(prefix):]
-            break
-    return "/" + path.lstrip("/") if not path.startswith(("s3", "hdfs", "gs", "abfs")) else path
+def _qualified(spark: SparkSession, path: str, encoded: bool = False) -> str:
+    """The full URI path as the file system names it: relative parts resolved, blanks as blanks."""
+    jvm = spark._jvm
+    place = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path)) if encoded else jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.makeQualified(place).toString().rstrip("/")
 
 
 def refuse_overwriting_inputs(df: DataFrame, target: str, inputs: Iterable[str] = ()) -> None:
-    """Raise if ``target`` holds a file the plan reads or one of the named input paths.
+    """Raise if ``target`` holds, or lies in, a file the plan reads or one of the named input paths.
 
     Overwrite mode deletes the target folder before the job reads its input,
     so writing over an input would destroy it. ``df.inputFiles()`` is empty for
     plans over cached data, hence the explicit ``inputs`` as well.
     """
-    tgt = _normalise(target) + "/"
-    sources = [_normalise(p) for p in list(df.inputFiles()) + list(inputs)]
-    for src in sources:
-        if (src + "/").startswith(tgt) or src == tgt.rstrip("/"):
-            raise ValueError(f"refusing to overwrite {target}: it holds input {src}")
+    spark = df.sparkSession
+    folder = _qualified(spark, target) + "/"
+    sources = [_qualified(spark, p, encoded=True) for p in df.inputFiles()] + [_qualified(spark, p) for p in inputs]
+    for source in sources:
+        if (source + "/").startswith(folder) or folder.startswith(source + "/"):
+            raise ValueError(f"refusing to overwrite {target}: it holds input {source}")
 
 
 def write_table(

@@ -123,7 +123,9 @@ def _run(spark: SparkSession, writer, checkpoint: str, once: bool = True, partit
 def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

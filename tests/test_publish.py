@@ -8,11 +8,10 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from reelstats.plans import basics, publish
-from reelstats.sources.tables import RATINGS_SCHEMA, MOVIES_SCHEMA
+from reelstats.plans import basics, loading, publish
+from reelstats.sources.tables import MOVIES_SCHEMA, RATINGS_SCHEMA, write_table
 from tests.conftest import assert_matches_sql
 
-MOVIES = [(1, "Toy Story (1995)", "Animation|Children's|Comedy"), (2, "Jumanji (1995)", "Adventure|Children's|Fantasy")]
 
 
 @pytest.mark.parametrize(
@@ -29,15 +28,20 @@ def test_matches_its_sql(spark, sf01, name, sql):
     assert_matches_sql(getattr(publish, name)(spark, sf01), sql, sf01)
 
 
-def test_small_fixture_values(spark):
+def test_statistics_and_top_rows_of_a_few_ratings(spark):
+    # Made-up films: one rated by three users, one by a single user, one by nobody.
+    movies = spark.createDataFrame(
+        [(310, "Glass Harbour (2003)", "Mystery"), (42, "Night Ferry (1988)", "Drama|War"), (7, "Salt (1971)", None)],
+        MOVIES_SCHEMA,
+    )
     ratings = spark.createDataFrame(
-        [(1, 1, 4.0, 964982703), (1, 2, 4.0, 964982224), (2, 1, 5.0, 964982931)], RATINGS_SCHEMA
+        [(81, 310, 1.0, 50), (82, 310, 2.0, 40), (83, 310, 3.0, 30), (82, 42, 2.0, 90)], RATINGS_SCHEMA
     )
-    movies = spark.createDataFrame(MOVIES, MOVIES_SCHEMA)
     stats = {r.movieId: (r.max_rating, r.min_rating, r.avg_rating) for r in publish.movies_with_stats_of(ratings, movies).collect()}
-    assert stats == {1: (5.0, 4.0, 4.5), 2: (4.0, 4.0, 4.0)}
-    top = sorted((r.userId, r.movieId, r.rank) for r in publish.top_movies_per_user_of(ratings).collect())
-    assert top == [(1, 1, 1), (1, 2, 2), (2, 1, 1)]
+    assert stats == {310: (3.0, 1.0, 2.0), 42: (2.0, 2.0, 2.0), 7: (None, None, None)}
+    # User 82 rated both films alike: the smaller id comes first.
+    top = {(r.userId, r.rank): r.movieId for r in publish.top_movies_per_user_of(ratings).collect()}
+    assert top == {(81, 1): 310, (82, 1): 42, (82, 2): 310, (83, 1): 310}
 
 
 def test_edge_cases(spark):
@@ -84,8 +88,8 @@ def test_empty_inputs_give_empty_outputs(spark, scratch):
 
 
 def test_publish_writes_at_most_two_files_and_replaces(spark, sf001, scratch):
-    publish.publish_tables_to(spark, sf001, scratch).collect()
-    out = publish.publish_tables_to(spark, sf001, scratch)
+    publish.publish_tables_to(spark, sf001, scratch, max_files=2).collect()
+    out = publish.publish_tables_to(spark, sf001, scratch, max_files=2)
     sizes = {r.table_name: r.n_rows for r in out.collect()}
     assert sizes["ratings"] == spark.read.parquet(os.path.join(sf001, "ratings.parquet")).count()
     for name in ("movies_with_stats", "top_movies_per_user", "ratings", "movies"):
@@ -104,6 +108,20 @@ def test_refuses_output_holding_an_input(spark, sf001, scratch):
     assert spark.read.parquet(held).count() > 0
 
 
+@pytest.mark.parametrize("folder", ["plain", "with blank", "relative"])
+def test_refuses_to_write_over_an_input_however_it_is_named(spark, scratch, folder):
+    held = os.path.join(scratch, folder, "ratings.parquet")
+    spark.createDataFrame([(1, 2, 3.0, 4)], RATINGS_SCHEMA).write.parquet(held)
+    movies = spark.createDataFrame([], MOVIES_SCHEMA)
+    ratings = spark.read.parquet(held)
+    name = os.path.relpath(held) if folder == "relative" else held
+    with pytest.raises(ValueError):
+        write_table(ratings, name)
+    with pytest.raises(ValueError):  # the folder that holds the input
+        publish.publish(ratings, movies, os.path.dirname(name))
+    assert spark.read.parquet(held).count() == 1
+
+
 def test_reconcile_and_enrichment_checks(spark, sf001, scratch):
     publish.publish_tables_to(spark, sf001, scratch).collect()
     checks = {r.check_name: r.passed for r in publish.reconcile(spark, scratch).collect()}
@@ -118,6 +136,22 @@ def test_reconcile_and_enrichment_checks(spark, sf001, scratch):
         publish.check_enrichment(tables["movies"], tables["movies_with_stats"].drop("avg_rating"))
 
 
+def test_publishes_a_text_folder(spark, scratch):
+    folder = os.path.join(scratch, "delivered")
+    os.makedirs(folder)
+    for name, text in (
+        ("ratings.dat", "81::310::4::50\n82::310::2::40\n"),
+        ("movies.dat", "310::Zürich: a \"Portrait\" (2003)::Drama\n7::Salt (1971)::\n"),  # made-up films
+    ):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    rows = loading.publish_text_folder_to(spark, folder, os.path.join(scratch, "out")).collect()
+    assert sorted(map(tuple, rows)) == [(7, "Salt (1971)", None, None, None, None), (310, 'Zürich: a "Portrait" (2003)', "Drama", 4.0, 2.0, 3.0)]
+    with pytest.raises(ValueError):
+        loading.publish_text_folder_to(spark, folder, folder)
+    assert sorted(os.listdir(folder)) == ["movies.dat", "ratings.dat"]
+
+
 def test_damaged_output_fails_reconciliation(spark, sf001, scratch):
     publish.publish_tables_to(spark, sf001, scratch).collect()
     top = spark.read.parquet(os.path.join(scratch, "top_movies_per_user"))
