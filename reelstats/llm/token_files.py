@@ -2,8 +2,9 @@
 
 **Format.** A folder holds payload shards and index files.
 
-* A payload shard is nothing but token ids, little-endian unsigned 32-bit integers, document
-  after document in ascending key order; an end id closes each document.
+* A payload shard is nothing but token ids, document after document in ascending key order; an
+  end id closes each document. Ids are little-endian unsigned integers of 16 bits if the whole
+  vocabulary fits, else of 32 bits.
 * An index file serves the keys of one hash bucket. A minimal perfect hash sends each key to a
   slot of its own, and the slot stores a fingerprint of the key, the shard, the first id and
   the number of ids. A look-up costs the same however many documents there are.
@@ -102,6 +103,22 @@ class TokenFiles:
     shards: DataFrame
     indexes: DataFrame
     buckets: int
+    id_type: str
+
+
+def split_tail(chunk: bytes) -> tuple[bytes, ...]:
+    """A chunk in lower case without the full stop or comma behind its last letter, and that sign.
+
+    The tokenizer keeps letters and signs apart and ignores case, so the ids stay the same, and
+    a word is encoded once however it is written. Case is only changed where all is ASCII.
+    """
+    if b"<|" in chunk:
+        return (chunk,)
+    if chunk.isascii():
+        chunk = chunk.lower()
+    if chunk[-1:] in (b".", b",") and chunk[:-1].decode()[-1:].isalpha():
+        return chunk[:-1], chunk[-1:]
+    return (chunk,)
 
 
 def _key_hash(doc_id: Column, copy: Column) -> Column:
@@ -120,7 +137,9 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary_path: str, end_id
     tokenizer.no_truncation()
     tokenizer.no_padding()
     worker = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer, "known": {}})
-    end = end_id.to_bytes(4, "little")
+    id_type = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+    width = np.dtype(id_type).itemsize
+    end = end_id.to_bytes(width, "little")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -130,11 +149,14 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary_path: str, end_id
         sizes: list[int] = []
         ids: list[int | None] = []
 
-        def encode(chunks: list[bytes]) -> Iterator[bytes]:
-            for i in range(0, len(chunks), 10_000):
-                texts = [c.decode() for c in chunks[i : i + 10_000]]
-                for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                    yield np.array(e.ids, "<u4").tobytes()
+        def encode(chunks: list[bytes]) -> list[bytes]:
+            parts = [split_tail(c) for c in chunks]
+            new = list({p for own in parts for p in own if p not in known})
+            for i in range(0, len(new), 10_000):
+                some = new[i : i + 10_000]
+                found = tokenizer.encode_batch_fast([p.decode() for p in some], add_special_tokens=False)
+                known.update((p, np.array(e.ids, id_type).tobytes()) for p, e in zip(some, found, strict=True))
+            return [b"".join(map(known.__getitem__, own)) for own in parts]
 
         def payload() -> Iterator[bytes]:
             for batch in batches:
@@ -143,7 +165,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary_path: str, end_id
                     if len(known) > memo:
                         known.clear()
                     for packed in packed_ids(run, known, encode):
-                        sizes.append(len(packed) // 4 + 1)
+                        sizes.append(len(packed) // width + 1)
                         yield packed
                         yield end
 
@@ -187,7 +209,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary_path: str, end_id
     key = _key_hash(F.col("doc_id"), F.col("copy"))
     keyed = entries.select(key.alias("key"), F.pmod(key, F.lit(buckets)).alias("bucket"), "shard", "start", "n")
     indexes = staged(keyed.groupBy("bucket").applyInArrow(indexed, "bucket long, index string"), "token-indexes")
-    return TokenFiles(entries, shards, indexes, buckets)
+    return TokenFiles(entries, shards, indexes, buckets, id_type)
 
 
 def find_documents(keys: DataFrame, files: TokenFiles, folder: str) -> DataFrame:
@@ -214,12 +236,13 @@ def find_documents(keys: DataFrame, files: TokenFiles, folder: str) -> DataFrame
 
 
 def read_checksums(found: DataFrame, files: TokenFiles, folder: str) -> DataFrame:
-    """Read the ids of located documents from the payload shards and give their crc32."""
+    """Read the ids of located documents from the payload shards and give their crc32 as 32-bit integers."""
+    id_type = files.id_type
 
     def read(table: pa.Table) -> pa.Table:
-        block = memoryview(map_file(join_uri(folder, table["file"][0].as_py())))
+        ids = np.frombuffer(map_file(join_uri(folder, table["file"][0].as_py())), id_type)
         places = zip(table["start"].to_pylist(), table["n"].to_pylist(), strict=True)
-        sums = [zlib.crc32(block[4 * start : 4 * (start + n)]) for start, n in places]
+        sums = [zlib.crc32(ids[start : start + n].astype("<u4")) for start, n in places]
         return table.select(["doc_id", "before", "start", "n"]).append_column("crc32", pa.array(sums, pa.int64()))
 
     placed = found.join(files.shards.drop("ids"), "shard")
