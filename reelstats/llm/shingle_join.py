@@ -13,7 +13,9 @@ so texts are joined per size band, each with its own band and the next.
 **Links, not pairs.** Large groups of copies would give pairs without end. Equal sets are one
 text. The others are first compared with the text they share most blocks with, and linked
 texts become one group. Only texts that share a block but are still in different groups are
-then compared one by one.
+left to compare. A shingle that no other of these texts has differs in every pair of its text.
+So the counts of such shingles, and of the others, bound the difference of two sets from below,
+and rule out most pairs between the heavily edited copies of a text.
 """
 
 from __future__ import annotations
@@ -191,6 +193,21 @@ def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return texts.mapInArrow(built, "node long, shingles binary").dropDuplicates(["node"])
 
 
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """``(node, own)``: how many shingles of a set are in no other set; sets without any are left out."""
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, data in zip(batch.column(0), batch.column(1), strict=True):
+                shingles = np.frombuffer(data.as_buffer(), np.int64)
+                nodes = np.full(len(shingles), node.as_py())
+                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(shingles)], ["node", "shingle"])
+
+    rows = sets.select("node", "shingles").mapInArrow(single, "node long, shingle long")
+    in_sets = rows.groupBy("shingle").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("sets"))
+    return in_sets.where("sets = 1").groupBy("node").agg(F.count(F.lit(1)).alias("own"))
+
+
 def join_similar(docs: DataFrame) -> DataFrame:
     """Groups of linked texts: ``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
 
@@ -200,7 +217,7 @@ def join_similar(docs: DataFrame) -> DataFrame:
     Repeated ids are taken as one document per different text.
     """
     prints = staged(_prints(docs), "shingle-prints")
-    texts = prints.where("n > 0").groupBy("text_hash").agg(F.min("doc_id").alias("node"))
+    texts = prints.where("n > 0").groupBy("text_hash").agg(F.min("doc_id").alias("node"), F.max("n").alias("size"))
     keys = prints.where("doc_id IS NOT NULL").select(F.explode("keys").alias("key"), "text_hash")
     shared = staged(_shared(keys), "shared-blocks")
     nodes = staged(shared.select("text_hash").distinct().join(texts, "text_hash"), "shared-texts")
@@ -218,11 +235,17 @@ def join_similar(docs: DataFrame) -> DataFrame:
     # block's largest group, so a group of copies is never paired with itself.
     sizes = groups.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
     main = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("m"))
-    open_blocks = groups.join(main.where("m > 1").drop("m"), "key")
-    outside = open_blocks.where("component <> main").select("key", F.col("node").alias("a"), F.col("component").alias("of_a"))
-    inside = open_blocks.select("key", F.col("node").alias("b"), F.col("component").alias("of_b"), "main")
-    once: Column = (F.col("of_b") == F.col("main")) | (F.col("a") < F.col("b"))
-    rest = outside.join(inside, "key").where((F.col("of_a") != F.col("of_b")) & once)
+    open_blocks = staged(groups.join(main.where("m > 1").drop("m"), "key"), "open-blocks")
+    open_sets = sets.join(open_blocks.select("node").distinct(), "node")
+    traits = nodes.join(_own_shingles(open_sets), "node", "left").select("node", "size", F.coalesce("own", F.lit(0)).alias("own"))
+    open_blocks = open_blocks.join(traits, "node")
+    side = lambda name: [F.col(c).alias(f"{c}_{name}") for c in ("component", "size", "own")]
+    outside = open_blocks.where("component <> main").select("key", F.col("node").alias("a"), *side("a"))
+    inside = open_blocks.select("key", F.col("node").alias("b"), *side("b"), "main")
+    once: Column = (F.col("component_b") == F.col("main")) | (F.col("a") < F.col("b"))
+    differ = F.expr("own_a + own_b + abs((size_a - own_a) - (size_b - own_b))")
+    near = differ * (100 + SHARE) <= (F.col("size_a") + F.col("size_b")) * (100 - SHARE)
+    rest = outside.join(inside, "key").where((F.col("component_a") != F.col("component_b")) & once & near)
     rest = staged(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "open-pairs")
     links = found.union(_linked(rest, sets))
     groups = smallest_reachable(links).join(nodes, "node").select("text_hash", "component")

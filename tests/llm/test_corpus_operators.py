@@ -156,6 +156,26 @@ def test_shingle_groups_equal_brute_force(spark, folders):
     assert got == brute_components(texts)
 
 
+def test_shingle_groups_among_heavily_edited_copies(spark):
+    """Copies edited so often that most link with none, some only with a copy of the same edits."""
+    rng = np.random.default_rng(2)
+    texts = {}
+    for i in range(0, 300, 2):
+        words = [f"w{k}" for k in range(150)]
+        for at in rng.integers(0, 150, rng.integers(0, 14)):
+            words[at] = f"v{rng.integers(40)}"
+        del words[: rng.integers(0, 12)]
+        texts[i] = " ".join(words)
+        if i % 10 == 0:
+            words[rng.integers(len(words))] = "again"
+            texts[i + 1] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.join_similar(docs).collect()}
+    want = brute_components(texts)
+    assert got == want
+    assert len({c for _, c in want.values()}) > 20
+
+
 def test_tokens_equal_the_library(spark, folders):
     library = Tokenizer.from_file(VOCABULARY)
     encoded = by_id(bpe.encoded_documents(spark, folders["odd"]).collect())
