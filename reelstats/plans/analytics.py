@@ -187,7 +187,7 @@ def top_rated_movies(spark: SparkSession, base: str, n: int = 100, min_ratings:
         .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("s"))
         .join(titles, "movieId", "left_semi")
     )
-    global_mean = F.sum("s").over(Window.partitionBy()) / F.sum("n_ratings").over(Window.partitionBy())
+    global_mean = per_movie.select(F.sum("s") / F.sum("n_ratings")).scalar()
     scored = (
         per_movie.withColumn("c", global_mean)
         .where(F.col("n_ratings") >= min_ratings)

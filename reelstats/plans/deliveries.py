@@ -66,19 +66,23 @@ def validate_rating_lines(spark: SparkSession, base: str) -> DataFrame:
 def delivery_file_audit(spark: SparkSession, base: str) -> DataFrame:
     """Per delivered file: lines, blanks, headers, accepted, rejected, repeats and arrival span."""
     classified = classify_rating_lines(read_table(spark, base, "rating_lines"))
-    flags = repeat_flags(classified.where(F.col("status") == "accepted")).select("line_id", "is_repeat")
-    lines = classified.join(flags, "line_id", "left")
+    accepted = repeat_flags(classified.where(F.col("status") == "accepted"))
+    repeats = accepted.where("is_repeat").groupBy(F.col("file").alias("of_file")).agg(F.count(F.lit(1)).alias("repeats"))
     reason = F.col("reason")
-    return lines.groupBy("file").agg(
+    files = classified.groupBy("file").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(reason == "blank", 1)).alias("n_blank"),
         F.count(F.when(reason == "header", 1)).alias("n_header"),
         F.count(F.when(F.col("status") == "accepted", 1)).alias("n_accepted"),
         F.count(F.when(F.col("status") == "rejected", 1)).alias("n_rejected"),
-        F.count(F.when(F.col("is_repeat"), 1)).alias("n_repeats"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
     )
+    return files.join(repeats, F.col("file").eqNullSafe(F.col("of_file")), "left").select(
+        "file", "n_lines", "n_blank", "n_header", "n_accepted", "n_rejected",
+        F.coalesce("repeats", F.lit(0)).alias("n_repeats"),
+        "first_received_at", "last_received_at",
+    )
 
 
 def late_rating_lines(spark: SparkSession, base: str, threshold: int = 86400) -> DataFrame:

@@ -153,7 +153,9 @@ def ingest_batch(store: str, quarantine: str) -> Callable[[DataFrame, int], None
             if existing is not None and days:
                 seen = existing.where(F.col("day").isin(days)).select(*TRIPLE)
                 firsts = firsts.join(seen, list(TRIPLE), "left_anti")
-            firsts.select(*STORE_COLUMNS).write.mode("append").partitionBy("day").parquet(store)
+            # By day, so that a batch adds few files to each folder; large days are split again.
+            firsts = firsts.select(*STORE_COLUMNS).hint("rebalance", "day")
+            firsts.write.mode("append").partitionBy("day").parquet(store)
         finally:
             classified.unpersist()
 
@@ -169,6 +171,7 @@ def ingest(
     once: bool = True,
     partitions: int | None = None,
     text: bool = False,
+    files_per_batch: int = 1000,
 ) -> StreamingQuery:
     """Continuously ingest delivered files: each accepted rating is appended once.
 
@@ -177,8 +180,9 @@ def ingest(
     the store are skipped, reading only the store partitions of the batch's
     rating days. With ``once`` the stream processes what has arrived and stops;
     ``text`` reads raw delivered text files instead of Parquet files of lines.
+    The ratings kept do not depend on ``files_per_batch``; it bounds the work of a batch.
     """
-    stream = delivered_lines(spark, landing, text=text)
+    stream = delivered_lines(spark, landing, files_per_batch, text)
     return _run(spark, stream.writeStream.foreachBatch(ingest_batch(store, quarantine)), checkpoint, once, partitions)
 
 
