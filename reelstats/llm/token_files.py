@@ -144,6 +144,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary_path: str, end_id
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer, known = worker.value["tokenizer"], worker.value["known"]
+        merge = tokenizer.model.tokenize
         shard = TaskContext.get().partitionId()
         name = f"tokens-{shard:06d}-{uuid.uuid4().hex[:8]}.ids"
         sizes: list[int] = []
@@ -151,9 +152,13 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary_path: str, end_id
 
         def encode(chunks: list[bytes]) -> list[bytes]:
             parts = [split_tail(c) for c in chunks]
-            new = list({p for own in parts for p in own if p not in known})
-            for i in range(0, len(new), 10_000):
-                some = new[i : i + 10_000]
+            new = {p for own in parts for p in own if p not in known}
+            # Lower-case ASCII letters need neither normalising nor splitting.
+            plain = {p for p in new if p.isalpha() and p.islower()}
+            known.update((p, np.array([t.id for t in merge(p.decode())], id_type).tobytes()) for p in plain)
+            rest = list(new - plain)
+            for i in range(0, len(rest), 10_000):
+                some = rest[i : i + 10_000]
                 found = tokenizer.encode_batch_fast([p.decode() for p in some], add_special_tokens=False)
                 known.update((p, np.array(e.ids, id_type).tobytes()) for p, e in zip(some, found, strict=True))
             return [b"".join(map(known.__getitem__, own)) for own in parts]
