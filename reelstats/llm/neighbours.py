@@ -9,8 +9,8 @@ at the shard's medoids, always goes on from the nearest vector not yet visited,
 that one is neither among the best few nor within the wanted range. So it widens where a vector
 has many near-duplicates. Only pairs whose cosine, in double precision, reaches the limit count.
 
-**Audit.** A fixed number of vectors is also compared with all others. If the search has found
-too few of their links, it is repeated over twice as many shards.
+**Audit.** Some vectors are also compared with all others, more where few have links. If the search
+has found too few of their links with other vectors, it is repeated over twice as many shards.
 
 Equal vectors are searched once and counted as often as they occur.
 """
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm.common import staged
@@ -162,7 +162,10 @@ def _build(placed: DataFrame) -> DataFrame:
 
 
 def _search(placed: DataFrame, graph: DataFrame, parts: DataFrame, probes: int, least: float) -> DataFrame:
-    """``(node, links, low)`` per vector and shard: how many rows it links with, and the smallest vector."""
+    """``(node, links, low)`` per linked vector and shard.
+
+    ``links`` counts the rows of other vectors that its search found, ``low`` is the smallest of them.
+    """
     base = placed.where("rank < 2").join(graph, "node")
     base = base.select("cluster", "part", F.lit(0).alias("part_of_queries"), F.lit(True).alias("base"), "rank", "node", "copies", "embedding", "near")
     asks = placed.where(F.col("rank") < probes).select("cluster", F.col("part").alias("part_of_queries"), "node", "copies", "embedding")
@@ -189,9 +192,12 @@ def _search(placed: DataFrame, graph: DataFrame, parts: DataFrame, probes: int,
         graph = np.where(held[order][at] == near, order[at], -1)
         # A vector that is in several shards is counted in the shard of its own cluster only.
         found = range_search(x[~mine], x[mine], graph, least) & (rank[mine] == 0)
+        asked = nodes[~mine]
+        own = order[np.minimum(np.searchsorted(held[order], asked), len(held) - 1)]
+        found[np.arange(len(asked)), own] &= held[own] != asked
         hit = found.any(1)
         low = np.where(found, held, np.iinfo(np.int64).max).min(1)
-        return pa.table({"node": nodes[~mine][hit], "links": (found @ copies[mine])[hit], "low": low[hit]})
+        return pa.table({"node": asked[hit], "links": (found @ copies[mine])[hit], "low": low[hit]})
 
     columns = ["cluster", "part", "part_of_queries", "base", "rank", "node", "copies", "embedding", "near"]
     both = base.select(columns).union(asks.select(columns))
@@ -199,13 +205,14 @@ def _search(placed: DataFrame, graph: DataFrame, parts: DataFrame, probes: int,
 
 
 def _true_links(vectors: DataFrame, asked: np.ndarray, least: float) -> np.ndarray:
-    """Links of a few vectors by comparing them with all others."""
+    """Rows that a few vectors link with, their own included, by comparing them with all."""
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(asked), np.int64)
         for batch in batches:
-            if batch.num_rows:
-                total += (asked @ unit_rows(batch.column("embedding")).T >= least) @ batch.column("copies").to_numpy()
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                total += (asked @ unit_rows(part.column("embedding")).T >= least) @ part.column("copies").to_numpy()
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(asked))), pa.array(total)], ["i", "n"])
 
     rows = vectors.mapInArrow(compared, "i long, n long").groupBy("i").agg(F.sum("n").alias("n")).collect()
@@ -215,6 +222,32 @@ def _true_links(vectors: DataFrame, asked: np.ndarray, least: float) -> np.ndarr
     return out
 
 
+def _audit(vectors: DataFrame, n: int, audited: int, least: float) -> dict[int, int]:
+    """Vectors chosen by chance that link with others, and with how many rows of others.
+
+    Where few vectors have links, up to 16 times as many are looked at.
+    """
+    rows = audited
+    while True:
+        chosen = vectors.where(_by_chance(rows, n, 2)).select("node", "copies", "embedding").toArrow()
+        linked = {}
+        if len(chosen):
+            true = _true_links(vectors, unit_rows(chosen["embedding"].combine_chunks()), least) - chosen["copies"].to_numpy()
+            linked = {i: int(t) for i, t in zip(chosen["node"].to_pylist(), true, strict=True) if t > 0}
+        if 4 * len(linked) >= audited or rows >= min(16 * audited, n):
+            return linked
+        rows *= 4
+
+
+def link_recall(found: dict[int, int], true: dict[int, int]) -> float:
+    """The share of its links with other vectors that was found, on average over the linked vectors."""
+    return sum(min(found.get(i, 0) / t, 1.0) for i, t in true.items()) / len(true) if true else 1.0
+
+
+def _by_chance(rows: int, n: int, salt: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(salt), "node"), F.lit(1_000_000_000)) < 1e9 * rows / max(n, 1)
+
+
 def link_embeddings(
     embeddings: DataFrame, least: float = 0.9, probes: int = 4, sample_rows: int = 20_000, audited: int = 256, least_recall: float = 0.97
 ) -> DataFrame:
@@ -222,19 +255,17 @@ def link_embeddings(
 
     Vectors link if their cosine is ``least`` or more. One that is NULL, zero or has a missing or
     infinite component links with nothing. ``sample_rows`` vectors fix the cluster centres,
-    ``audited`` ones measure the ``recall`` of the search.
+    ``audited`` ones or more measure the ``recall`` of the search: the share of a vector's links
+    with others that was found. It is 1 if none of them has such links.
     """
     vectors = staged(_vectors(embeddings), "vectors")
     n = vectors.count()
-    by_chance = lambda rows, salt: vectors.where(F.pmod(F.xxhash64(F.lit(salt), "node"), F.lit(1_000_000)) < 1e6 * rows / max(n, 1))
     links, recall = None, 1.0
     if n:
-        sample = by_chance(sample_rows, 1).select("embedding").toArrow()["embedding"].combine_chunks()
+        sample = vectors.where(_by_chance(sample_rows, n, 1)).select("embedding").toArrow()["embedding"].combine_chunks()
         sample = unit_rows(sample if len(sample) else vectors.limit(1).toArrow()["embedding"].combine_chunks())
         centres = find_centres(sample, max(1, min(len(sample), n // SHARD_ROWS)))
-        audit = by_chance(audited, 2).select("node", "embedding").toArrow()
-        asked = unit_rows(audit["embedding"].combine_chunks()) if len(audit) else np.zeros((0, sample.shape[1]))
-        true = _true_links(vectors, asked, least) if len(audit) else np.zeros(0)
+        true = _audit(vectors, n, audited, least)
         while True:
             placed = staged(_placed(vectors, centres, max(probes, 2)), "placed-vectors")
             sizes = placed.where("rank < 2").groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / (4 * SHARD_ROWS)).cast("int").alias("parts"))
@@ -242,8 +273,8 @@ def link_embeddings(
             dealt = placed.join(parts, "cluster").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")).drop("parts")
             graph = staged(_build(dealt), "neighbour-graph")
             links = staged(_search(dealt, graph, parts, probes, least), "vector-links")
-            got = {r.node: r.n for r in links.where(F.col("node").isin(audit["node"].to_pylist())).groupBy("node").agg(F.sum("links").alias("n")).collect()}
-            recall = sum(got.get(i, 0) for i in audit["node"].to_pylist()) / max(int(true.sum()), 1) if len(audit) else 1.0
+            got = links.where(F.col("node").isin(list(true))).groupBy("node").agg(F.sum("links").alias("n"))
+            recall = link_recall({r.node: r.n for r in got.collect()}, true)
             if recall >= least_recall or probes >= len(centres):
                 break
             probes *= 2
@@ -252,7 +283,7 @@ def link_embeddings(
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     components = smallest_reachable(links.select(F.col("node").alias("a"), F.col("low").alias("b")))
     members = vectors.join(counts, "node", "left").join(components, "node", "left")
-    members = members.select("embedding", "node", F.greatest(F.coalesce("links", "copies") - 1, F.lit(0)).alias("links"), F.coalesce("component", "node").alias("component"))
+    members = members.select("embedding", "node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "node").alias("component"))
     known = members.withColumnRenamed("embedding", "of")
     return embeddings.join(known, F.when(F.col("vec_id").isNotNull(), F.col("embedding")) == F.col("of"), "left").select(
         "vec_id",

@@ -288,3 +288,18 @@ def test_embedding_links_equal_brute_force(spark, folders):
     true = (unit @ unit.T >= 0.9).sum(1) - 1
     got = np.array([r.n_links for r in sorted(neighbours.link_embeddings(table).collect())])
     assert (got <= true).all() and got.sum() >= 0.97 * true.sum()
+
+
+def test_few_lost_links_among_many_lone_embeddings_are_noticed(spark):
+    """Pairs split between clusters: one shard per search misses them, so it has to be repeated."""
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(6000, 32))
+    x[:300] = x[300:600] + 0.4 * rng.normal(size=(300, 32))
+    x[5000:5500] = x[5000]  # many exact copies
+    x = x.astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.9).sum(1) - 1
+    got = np.array([r.n_links for r in sorted(neighbours.link_embeddings(table, probes=1).collect())])
+    lone = np.r_[:5000, 5500:6000]
+    assert (got <= true).all() and got[lone].sum() >= 0.95 * true[lone].sum()
