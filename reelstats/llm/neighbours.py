@@ -9,6 +9,9 @@ at the shard's medoids, always goes on from the nearest vector not yet visited,
 that one is neither among the best few nor within the wanted range. So it widens where a vector
 has many near-duplicates. Only pairs whose cosine, in double precision, reaches the limit count.
 
+**Groups.** Each search task reduces the links it found to one per vector, with the smallest vector
+of its group there. These links connect the same vectors as all links do.
+
 **Audit.** Some vectors are also compared with all others, more where few have links. If the search
 has found too few of their links with other vectors, it is repeated over twice as many shards.
 
@@ -119,6 +122,23 @@ def range_search(queries: np.ndarray, x: np.ndarray, graph: np.ndarray, least: f
     return out
 
 
+def local_groups(found: np.ndarray, asked: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors in a table of links, ``asked`` by ``held``, and the smallest one each is connected with."""
+    row, column = np.nonzero(found)
+    nodes, ends = np.unique(np.concatenate([asked[row], held[column]]), return_inverse=True)
+    one, other = ends[: len(row)], ends[len(row) :]
+    low = np.arange(len(nodes))
+    while len(one):
+        # The larger label of every open link takes the smaller one; then labels of labels are followed to their end.
+        a, b = low[one], low[other]
+        np.minimum.at(low, np.maximum(a, b), np.minimum(a, b))
+        while (low[low] != low).any():
+            low = low[low]
+        still = low[one] != low[other]
+        one, other = one[still], other[still]
+    return nodes, nodes[low]
+
+
 def _vectors(embeddings: DataFrame) -> DataFrame:
     """Distinct usable vectors: ``(node, copies, embedding)``, by their smallest id."""
     bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
@@ -164,7 +184,8 @@ def _build(placed: DataFrame) -> DataFrame:
 def _search(placed: DataFrame, graph: DataFrame, parts: DataFrame, probes: int, least: float) -> DataFrame:
     """``(node, links, low)`` per linked vector and shard.
 
-    ``links`` counts the rows of other vectors that its search found, ``low`` is the smallest of them.
+    ``links`` counts the rows of other vectors that its search found, ``low`` is the smallest vector
+    that the links found in this shard connect it with.
     """
     base = placed.where("rank < 2").join(graph, "node")
     base = base.select("cluster", "part", F.lit(0).alias("part_of_queries"), F.lit(True).alias("base"), "rank", "node", "copies", "embedding", "near")
@@ -195,9 +216,11 @@ def _search(placed: DataFrame, graph: DataFrame, parts: DataFrame, probes: int,
         asked = nodes[~mine]
         own = order[np.minimum(np.searchsorted(held[order], asked), len(held) - 1)]
         found[np.arange(len(asked)), own] &= held[own] != asked
+        linked, low = local_groups(found, asked, held)
+        links = np.zeros(len(linked), np.int64)
         hit = found.any(1)
-        low = np.where(found, held, np.iinfo(np.int64).max).min(1)
-        return pa.table({"node": asked[hit], "links": (found @ copies[mine])[hit], "low": low[hit]})
+        links[np.searchsorted(linked, asked[hit])] = found[hit] @ copies[mine]
+        return pa.table({"node": linked, "links": links, "low": low})
 
     columns = ["cluster", "part", "part_of_queries", "base", "rank", "node", "copies", "embedding", "near"]
     both = base.select(columns).union(asks.select(columns))

@@ -290,6 +290,35 @@ def test_embedding_links_equal_brute_force(spark, folders):
     assert (got <= true).all() and got.sum() >= 0.97 * true.sum()
 
 
+def near_groups(unit, least=0.9):
+    """The smallest row that each row reaches over links, by comparing all."""
+    links = unit @ unit.T >= least
+    low = np.arange(len(unit))
+    while True:
+        lower = np.where(links, low, len(low)).min(1)
+        if (lower == low).all():
+            return low
+        low = lower
+
+
+def test_embeddings_linked_through_others_form_one_group(spark):
+    """Chains and stars whose vectors link only with some of their group, in every order of ids."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for g in range(40):
+        plane = np.linalg.qr(rng.normal(size=(64, 6)))[0].T
+        if g % 2:  # a chain: each links with the next one only
+            rows += [np.cos(0.4 * k) * plane[0] + np.sin(0.4 * k) * plane[1] for k in range(6)]
+        else:  # a star: all link with its centre only
+            rows += [plane[0], *(np.cos(0.4) * plane[0] + np.sin(0.4) * p for p in plane[1:])]
+    x = np.array(rows)[rng.permutation(len(rows))].astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    got = sorted(neighbours.link_embeddings(table).collect())
+    assert [r.n_links for r in got] == ((unit @ unit.T >= 0.9).sum(1) - 1).tolist()
+    assert [r.component_id for r in got] == near_groups(unit).tolist()
+
+
 def test_few_lost_links_among_many_lone_embeddings_are_noticed(spark):
     """Pairs split between clusters: one shard per search misses them, so it has to be repeated."""
     rng = np.random.default_rng(6)
