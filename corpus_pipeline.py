@@ -32,8 +32,8 @@ def quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep one document of every group of near-duplicates."""
-    return one_of_each(docs)
+    """Keep one document of every group that has 80% of its runs of five words in common."""
+    return one_of_each(docs, words=5, share=80)
 
 
 def mixture(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Near-duplicate texts by shingle overlap: an exact join on parity sketches.
 
-A text is the set of its distinct runs of four words. Two texts link if their sets overlap by
-a given share of their union (85%). Sets that do can only differ in so many shingles.
+A text is the set of its distinct runs of a few words. Two texts link if their sets overlap by
+a given share of their union. Sets that do can only differ in so many shingles.
 
 **Parity sketch.** Shingles are dealt to blocks by hash, and each block keeps the exclusive or of
 its shingles' hashes. A shingle that only one text has changes one block, so the number of
@@ -34,32 +34,29 @@ from reelstats.llm.chunks import slices
 from reelstats.llm.common import read_documents, staged
 from reelstats.llm.components import smallest_reachable
 
-WORDS = 4
-SHARE = 85  # percent of the union
-BAND = 1.18  # a little more than 1 / 0.85: linked sets lie in the same band or in neighbouring ones
 
+def _band(n: int, share: int) -> int:
+    """The size band of a set. Linked sets lie in the same band or in neighbouring ones."""
+    return int(math.log(n) / math.log(100.3 / share) + 1e-9)
 
-def _band(n: int) -> int:
-    return int(math.log(n) / math.log(BAND) + 1e-9)
 
-
-def _largest(band: int) -> int:
+def _largest(band: int, share: int) -> int:
     """The largest set size of a band."""
-    n = int(BAND ** (band + 1)) + 2
-    while n > 1 and _band(n) > band:
+    n = int((100.3 / share) ** (band + 1)) + 2
+    while n > 1 and _band(n, share) > band:
         n -= 1
     return n
 
 
-def _blocks(band: int) -> tuple[int, int]:
+def _blocks(band: int, share: int) -> tuple[int, int]:
     """How many blocks the texts of a band and the next need, and how many may be left out.
 
-    Linked sets of a and b shingles differ in (a + b) * (100 - 85) / (100 + 85) at most. A few
-    blocks more make up for empty ones, which many unrelated texts have in common.
+    Linked sets of a and b shingles differ in (a + b) * (100 - share) / (100 + share) at most. A
+    few blocks more make up for empty ones, which many unrelated texts have in common.
     """
-    small = _largest(band)
-    large = min(_largest(band + 1), small * 100 // SHARE)
-    most = (small + large) * (100 - SHARE) // (100 + SHARE)
+    small = _largest(band, share)
+    large = min(_largest(band + 1, share), small * 100 // share)
+    most = (small + large) * (100 - share) // (100 + share)
     spare = 1 + most // 16 if most else 0
     return most + 1 + spare, spare
 
@@ -70,28 +67,28 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingle_set(text: bytes, known: dict[bytes, int]) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct shingles; a shorter text is one shingle, none is empty."""
+def shingle_set(text: bytes, known: dict[bytes, int], size: int) -> np.ndarray:
+    """Sorted 64-bit hashes of the distinct runs of ``size`` words; a shorter text is one shingle, none is empty."""
     words = text.lower().split()
     if not words:
         return np.zeros(0, np.uint64)
     for w in words:
         if w not in known:
             known[w] = xxhash.xxh3_64_intdigest(w) | 1
-    h = np.array([*map(known.__getitem__, words), *[0] * (WORDS - len(words))], np.uint64)
-    n = len(h) - WORDS + 1
+    h = np.array([*map(known.__getitem__, words), *[0] * (size - len(words))], np.uint64)
+    n = len(h) - size + 1
     joined = np.zeros(n, np.uint64)
-    for i in range(WORDS):
+    for i in range(size):
         joined = _mix(joined * np.uint64(0x9E3779B97F4A7C15) + h[i : i + n])
     return np.unique(joined)
 
 
-def sketch_keys(shingles: np.ndarray) -> np.ndarray:
+def sketch_keys(shingles: np.ndarray, share: int) -> np.ndarray:
     """Join keys of a set: one for every block, for its own band and the one below."""
     keys = []
-    band = _band(len(shingles))
+    band = _band(len(shingles), share)
     for joint in {band, max(band - 1, 0)}:
-        blocks, spare = _blocks(joint)
+        blocks, spare = _blocks(joint, share)
         at = (shingles % np.uint64(blocks)).astype(np.int64)
         order = np.argsort(at, kind="stable")
         used, first = np.unique(at[order], return_index=True)
@@ -103,7 +100,7 @@ def sketch_keys(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
-def _prints(docs: DataFrame) -> DataFrame:
+def _prints(docs: DataFrame, words: int, share: int) -> DataFrame:
     """``(doc_id, n, text_hash, keys)`` of every row; equal sets have equal hashes."""
 
     def printed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,9 +110,9 @@ def _prints(docs: DataFrame) -> DataFrame:
             for run in slices(batch.column(1).to_pylist(), most_rows=2000):
                 if len(known) > 500_000:
                     known.clear()
-                sets = [shingle_set(t, known) for t in run]
+                sets = [shingle_set(t, known, words) for t in run]
                 hashes = [int.from_bytes(hashlib.blake2b(s, digest_size=8).digest(), "little", signed=True) for s in sets]
-                keys = [sketch_keys(s) if len(s) else np.zeros(0, np.int64) for s in sets]
+                keys = [sketch_keys(s, share) if len(s) else np.zeros(0, np.int64) for s in sets]
                 ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -158,7 +155,7 @@ def _shared(keys: DataFrame) -> DataFrame:
     return dealt.mapInArrow(kept, "key long, text_hash long")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, sets: DataFrame, share: int) -> DataFrame:
     """The pairs ``(a, b)`` whose shingle sets overlap enough."""
 
     def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +164,7 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
                 one, other = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
                 both = len(np.intersect1d(one, other, assume_unique=True))
-                links.append(100 * both >= SHARE * (len(one) + len(other) - both))
+                links.append(100 * both >= share * (len(one) + len(other) - both))
             yield batch.select([0, 1]).filter(pa.array(links, pa.bool_()))
 
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
@@ -175,7 +172,7 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return rows.mapInArrow(checked, "a long, b long")
 
 
-def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+def _sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     """The shingle sets of the texts with the given ids."""
 
     def built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +182,7 @@ def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
             for run in slices(batch.column(1).to_pylist(), most_rows=2000):
                 if len(known) > 500_000:
                     known.clear()
-                sets = pa.array([shingle_set(t, known).tobytes() for t in run], pa.binary())
+                sets = pa.array([shingle_set(t, known, words).tobytes() for t in run], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(run)), sets], ["node", "shingles"])
                 start += len(run)
 
@@ -208,27 +205,28 @@ def _own_shingles(sets: DataFrame) -> DataFrame:
     return in_sets.where("sets = 1").groupBy("node").agg(F.count(F.lit(1)).alias("own"))
 
 
-def join_similar(docs: DataFrame) -> DataFrame:
+def join_similar(docs: DataFrame, words: int, share: int) -> DataFrame:
     """Groups of linked texts: ``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
 
+    Texts link if at least ``share`` percent of their distinct runs of ``words`` words are in both.
     Needs ``doc_id`` and ``text``. ``component_id`` is the smallest id reachable by links, a
     document's own id if it has none. A text that is NULL or has no word has no shingles and no
     links. Rows without an id link others' texts to nothing; they only join equal texts.
     Repeated ids are taken as one document per different text.
     """
-    prints = staged(_prints(docs), "shingle-prints")
+    prints = staged(_prints(docs, words, share), "shingle-prints")
     texts = prints.where("n > 0").groupBy("text_hash").agg(F.min("doc_id").alias("node"), F.max("n").alias("size"))
     keys = prints.where("doc_id IS NOT NULL").select(F.explode("keys").alias("key"), "text_hash")
     shared = staged(_shared(keys), "shared-blocks")
     nodes = staged(shared.select("text_hash").distinct().join(texts, "text_hash"), "shared-texts")
-    sets = staged(_sets(docs, nodes), "shared-sets")
+    sets = staged(_sets(docs, nodes, words), "shared-sets")
     members = staged(shared.join(nodes, "text_hash").select("key", "node"), "block-members")
 
     # First the text that each one shares most blocks with, among the first of every block.
     leaders = members.groupBy("key").agg(F.min("node").alias("b"))
     common = members.join(leaders, "key").where("node <> b").groupBy("node", "b").agg(F.count(F.lit(1)).alias("n"))
     nearest = common.groupBy("node").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b"))
-    found = staged(_linked(nearest.select(F.col("node").alias("a"), "b"), sets), "first-links")
+    found = staged(_linked(nearest.select(F.col("node").alias("a"), "b"), sets, share), "first-links")
     groups = staged(_grouped(members, smallest_reachable(found)), "block-groups")
 
     # Then all texts that share a block with a text of another group. One side lies outside the
@@ -244,10 +242,10 @@ def join_similar(docs: DataFrame) -> DataFrame:
     inside = open_blocks.select("key", F.col("node").alias("b"), *side("b"), "main")
     once: Column = (F.col("component_b") == F.col("main")) | (F.col("a") < F.col("b"))
     differ = F.expr("own_a + own_b + abs((size_a - own_a) - (size_b - own_b))")
-    near = differ * (100 + SHARE) <= (F.col("size_a") + F.col("size_b")) * (100 - SHARE)
+    near = differ * (100 + share) <= (F.col("size_a") + F.col("size_b")) * (100 - share)
     rest = outside.join(inside, "key").where((F.col("component_a") != F.col("component_b")) & once & near)
     rest = staged(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "open-pairs")
-    links = found.union(_linked(rest, sets))
+    links = found.union(_linked(rest, sets, share))
     groups = smallest_reachable(links).join(nodes, "node").select("text_hash", "component")
     # Groups are known by the smallest id among all rows with their texts.
     return (
@@ -267,13 +265,13 @@ def _grouped(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
-    """The near-duplicate group of every document."""
-    return join_similar(read_documents(spark, base).select("doc_id", "text"))
+    """The near-duplicate group of every document: 85% of the runs of four words in common."""
+    return join_similar(read_documents(spark, base).select("doc_id", "text"), words=4, share=85)
 
 
-def one_of_each(docs: DataFrame) -> DataFrame:
+def one_of_each(docs: DataFrame, words: int, share: int) -> DataFrame:
     """The rows of ``docs`` with one document left of every group; rows without an id stay."""
-    groups = join_similar(docs)
+    groups = join_similar(docs, words, share)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
     kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return kept.select(*docs.columns).union(docs.where("doc_id IS NULL"))

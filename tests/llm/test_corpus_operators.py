@@ -131,13 +131,13 @@ def test_text_statistics_equal_plain_counts(spark, folders):
         assert got[i].base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
 
 
-def brute_components(texts):
+def brute_components(texts, words=4, share=85):
     sets = {}
     for i, text in texts.items():
         w = (text or "").encode().lower().split()
-        sets[i] = {tuple(w[k : k + 4]) for k in range(max(1, len(w) - 3))} if w else set()
+        sets[i] = {tuple(w[k : k + words]) for k in range(max(1, len(w) - words + 1))} if w else set()
     label = {i: i for i in sets}
-    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= share * len(sets[a] | sets[b])]
     for _ in sets:
         for a, b in links:
             label[a] = label[b] = min(label[a], label[b])
@@ -152,7 +152,7 @@ def test_shingle_groups_equal_brute_force(spark, folders):
         words[rng.integers(len(words))] = f"new{i}"
         texts[i] = " ".join(words)
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.join_similar(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.join_similar(docs, words=4, share=85).collect()}
     assert got == brute_components(texts)
 
 
@@ -170,12 +170,23 @@ def test_shingle_groups_among_heavily_edited_copies(spark):
             words[rng.integers(len(words))] = "again"
             texts[i + 1] = " ".join(words)
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.join_similar(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.join_similar(docs, words=4, share=85).collect()}
     want = brute_components(texts)
     assert got == want
     assert len({c for _, c in want.values()}) > 20
 
 
+def test_pipeline_drops_copies_with_a_passage_replaced(spark):
+    """Made-up copies that share between 70 and 95% of their runs of five words with the first text."""
+    texts = {0: " ".join(f"w{k}" for k in range(204))}
+    for i in range(1, 30):
+        texts[i] = " ".join(f"v{i}x{k}" if 90 <= k < 90 + i else f"w{k}" for k in range(204))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    want = {i for i, (_, component) in brute_components(texts, words=5, share=80).items() if i == component}
+    strict = {i for i, (_, component) in brute_components(texts, words=4, share=85).items() if i == component}
+    assert {r.doc_id for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()} == want < strict
+
+
 def test_tokens_equal_the_library(spark, folders):
     library = Tokenizer.from_file(VOCABULARY)
     encoded = by_id(bpe.encoded_documents(spark, folders["odd"]).collect())
