@@ -1,11 +1,11 @@
 """Licence scan: find licence phrases and notices in whole texts with a positional index.
 
-The index holds short licence templates. Every template is entered under its words of
-highest inverse document frequency among all templates, with their offsets. A text is
-scanned once for those rare words. Each occurrence, less the word's offset in a template,
-gives the place where that template would have to start. The template is then compared
-word by word at that place: all words of its key phrases must be there, and the words that
-agree must carry enough of the template's weight.
+The index holds short licence templates. Every template is entered under one word of its key
+phrase, that of highest inverse document frequency among all templates, with its offset. A text
+is scanned once for those rare words. Each occurrence, less the word's offset in a template,
+gives the place where that template would have to start. The key phrase must be there word for
+word. The template's other words may each be moved by a few places, as added or missing words
+move them, and the words that agree must carry enough of the template's weight.
 
 All of this is arithmetic on the words of one row, so nothing is shuffled, and a text with
 many notices costs no other row anything.
@@ -30,16 +30,16 @@ _BREAKS = "".join(chr(c) for c in range(0x80) if not chr(c).isalnum())
 
 @dataclass(frozen=True)
 class Template:
-    """A licence phrase or notice. ``keys`` are phrases in it that must match in full."""
+    """A licence phrase or notice. ``key`` is the phrase in it that must match in full."""
 
     label: str
     text: str
-    keys: tuple[str, ...] = ()
+    key: str = ""
 
     @property
     def is_phrase(self) -> bool:
         """A bare phrase, which has to match in full."""
-        return not self.keys
+        return not self.key
 
 
 # Phrases that name a licence, with the label each one gives.
@@ -52,36 +52,36 @@ PHRASES = (
 
 # Opening words of common licence notices, with the phrases that identify each one.
 NOTICES = (
-    Template("gpl-3.0", "licensed under the gnu general public license version 3", ("gnu general public license version 3",)),
-    Template("gpl-2.0", "licensed under the gnu general public license version 2", ("gnu general public license version 2",)),
-    Template("lgpl", "licensed under the gnu lesser general public license", ("gnu lesser general public license",)),
-    Template("agpl", "licensed under the gnu affero general public license", ("gnu affero general public license",)),
-    Template("apache-2.0", "licensed under the apache license version 2 0", ("apache license version 2 0",)),
-    Template("cc-by-nc", "licensed under cc by nc 4 0", ("cc by nc",)),
-    Template("cc-by-sa", "licensed under cc by sa 4 0", ("cc by sa",)),
-    Template("mpl", "subject to the terms of the mozilla public license v 2 0", ("mozilla public license",)),
+    Template("gpl-3.0", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
+    Template("gpl-2.0", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
+    Template("lgpl", "licensed under the gnu lesser general public license", "gnu lesser general public license"),
+    Template("agpl", "licensed under the gnu affero general public license", "gnu affero general public license"),
+    Template("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
+    Template("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
+    Template("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
+    Template("mpl", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
     Template(
         "mit",
         "permission is hereby granted free of charge to any person obtaining a copy of this software "
         "and associated documentation files",
-        ("permission is hereby granted free of charge",),
+        "permission is hereby granted free of charge",
     ),
     Template(
         "bsd",
         "redistribution and use in source and binary forms with or without modification are permitted "
         "provided that the following conditions are met",
-        ("redistribution and use in source and binary forms",),
+        "redistribution and use in source and binary forms",
     ),
     Template(
         "isc",
         "permission to use copy modify and or distribute this software for any purpose with or without "
         "fee is hereby granted",
-        ("with or without fee",),
+        "with or without fee",
     ),
     Template(
         "unlicense",
         "this is free and unencumbered software released into the public domain",
-        ("free and unencumbered software",),
+        "free and unencumbered software",
     ),
 )
 
@@ -90,24 +90,21 @@ def _places(words: list[str], phrase: list[str]) -> list[int]:
     return [i for i in range(len(words) - len(phrase) + 1) if words[i : i + len(phrase)] == phrase]
 
 
-def build_index(templates: tuple[Template, ...], rare_words: int = 3) -> tuple[list[str], Column, Column]:
+def build_index(templates: tuple[Template, ...]) -> tuple[list[str], Column, Column]:
     """The rare words, the postings ``(word, template, offset)`` and the templates, as columns.
 
-    A bare phrase has one posting, since all of its words must match anyway. A notice has
-    ``rare_words``, so that one changed word does not hide it.
+    A template has one posting, in the phrase whose words must all match anyway.
     """
     texts = [t.text.split() for t in templates]
     found_in = Counter(w for words in texts for w in set(words))
     idf = {w: math.log((1 + len(texts)) / n) for w, n in found_in.items()}
     postings, entries = [], []
     for number, (template, words) in enumerate(zip(templates, texts, strict=True)):
-        by_rarity = sorted(range(len(words)), key=lambda i: (-idf[words[i]], -len(words[i]), i))
-        postings += [(words[i], number, i) for i in by_rarity[: 1 if template.is_phrase else rare_words]]
-        required = set(range(len(words))) if template.is_phrase else set()
-        for key in template.keys:
-            phrase = key.split()
-            start = _places(words, phrase)[0]
-            required |= set(range(start, start + len(phrase)))
+        phrase = (template.key or template.text).split()
+        start = _places(words, phrase)[0]
+        required = range(start, start + len(phrase))
+        rarest = min(required, key=lambda i: (-idf[words[i]], -len(words[i]), i))
+        postings.append((words[rarest], number, rarest))
         total = sum(idf[w] for w in words)
         entries.append([(w, idf[w] / total, i in required) for i, w in enumerate(words)])
     posting_column = F.array(
@@ -139,6 +136,7 @@ def scan_licences(
     phrases: tuple[Template, ...] = PHRASES,
     notices: tuple[Template, ...] = NOTICES,
     least_share: float = 0.8,
+    slack: int = 8,
 ) -> DataFrame:
     """Add licence findings to every row of ``docs`` (needs ``text``).
 
@@ -146,7 +144,8 @@ def scan_licences(
 
     * ``n_words``: words in the text;
     * ``places``: one ``(start, label, phrase, share)`` per match, ``phrase`` telling whether
-      a bare phrase matched, ``share`` the matched part of the template's weight.
+      a bare phrase matched, ``share`` the matched part of the template's weight. Words of a
+      notice outside its key phrase may be up to ``slack`` places from where they belong.
 
     A NULL or empty text has no words and no places. Rows are never dropped or merged, so
     repeated rows get equal findings.
@@ -167,17 +166,21 @@ def scan_licences(
 
     def compared(place: Column) -> Column:
         template = F.get(templates, place["template"])
-        agrees = lambda t, i: F.coalesce(F.get(words, place["start"] + i) == t["word"], F.lit(False))
-        checked = F.transform(
-            template["words"],
-            lambda t, i: F.when(agrees(t, i), t["share"]).when(t["required"], F.lit(-1.0)).otherwise(0.0),
-        )
+        at = lambda i: place["start"] + i
+        in_place = lambda t, i: F.coalesce(F.get(words, at(i)) == t["word"], F.lit(False))
+
+        def nearby(t: Column, i: Column) -> Column:
+            first = F.greatest(at(i) - slack, F.lit(0))
+            return F.array_contains(F.slice(words, first + 1, F.greatest(at(i) + slack + 1 - first, F.lit(0))), t["word"])
+
+        missing = F.filter(template["words"], lambda t, i: t["required"] & ~in_place(t, i))
+        agreeing = F.filter(template["words"], lambda t, i: t["required"] | nearby(t, i))
         return F.struct(
             place["start"].cast("long").alias("start"),
             template["label"].alias("label"),
             template["phrase"].alias("phrase"),
-            F.when(F.array_min(checked) < 0, 0.0)
-            .otherwise(F.aggregate(checked, F.lit(0.0), lambda a, x: a + x))
+            F.when(F.size(missing) > 0, 0.0)
+            .otherwise(F.aggregate(agreeing, F.lit(0.0), lambda a, t: a + t["share"]))
             .alias("share"),
         )
 

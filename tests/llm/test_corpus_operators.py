@@ -115,6 +115,20 @@ def test_licence_places_equal_a_plain_search(spark, folders):
         assert tuple(got[i])[1:6] == want, text[:80]
 
 
+def test_licence_notices_with_words_added_or_left_out_are_found(spark):
+    """Notices in other wordings than the usual one, and texts that only share words with them."""
+    texts = {
+        "isc": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted",
+        "cc-by,cc-by-sa": "This page is licensed under a CC BY-SA 3.0 license",
+        "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted (subject to the "
+        "limitations in the disclaimer below) provided that the following conditions are met",
+        "": "Entry with or without fee is granted to any person, and the software may copy this file",
+    }
+    docs = spark.createDataFrame([(t,) for t in texts.values()], "text string")
+    found = [{p.label for p in r.licences.places} for r in licenses.scan_licences(docs).collect()]
+    assert found == [set(filter(None, labels.split(","))) for labels in texts]
+
+
 def test_text_statistics_equal_plain_counts(spark, folders):
     got = by_id(outliers.quality_report(spark, folders["odd"]).collect())
     for i, text in enumerate(TEXTS):
