@@ -23,6 +23,7 @@ from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from reelstats.llm.chunks import missing_chunks, slices
 from reelstats.llm.common import fresh_name, id_hash, read_documents, staged
+from reelstats.llm.shingle_join import join_similar
 from reelstats.sources.tables import table_path
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -126,32 +127,34 @@ def hit_counts(texts: list[bytes], finder: TermFinder, known: dict[bytes, int])
 def learn_terms(labelled: DataFrame, least_texts: int = 5, least_ratio: float = 20.0, most_terms: int = 2000) -> list[str]:
     """Words far more frequent among toxic texts (``toxic`` = 1) than among clean ones.
 
-    A word has to occur in ``least_texts`` toxic texts with different openings, so that copies
-    of one text do not make all its words suspicious.
+    ``labelled`` has ``toxic``, ``text`` and ``doc_id``. Near copies of a text count as one text
+    everywhere, so that a group of them does not make all its words suspicious. A word has to
+    occur in ``least_texts`` toxic texts.
     """
+    groups = join_similar(labelled.select("doc_id", "text"), words=4, share=85)
+    groups = groups.groupBy("doc_id").agg(F.min("component_id").alias("original"))
+    texts = staged(labelled.join(groups, "doc_id").select("toxic", "text", "original"), "labelled-originals")
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            toxic = batch.column(0).to_pylist()
+            toxic, originals = batch.column(0).to_pylist(), batch.column(2).to_pylist()
             start = 0
             for run in slices(batch.column(1).to_pylist(), most_rows=500):
                 rows = []
-                for text, label in zip(run, toxic[start:], strict=False):
-                    opening = b" ".join(text.split(maxsplit=6)[:6])
-                    rows += [(w, label, opening) for w in {w for c in set(text.split()) for w in words_of(c)}]
+                for text, label, original in zip(run, toxic[start:], originals[start:], strict=False):
+                    rows += [(w, label, original) for w in {w for c in set(text.split()) for w in words_of(c)}]
                 start += len(run)
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["word", "toxic", "opening"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["word", "toxic", "original"])
 
-    words = labelled.select("toxic", "text").mapInArrow(listed, "word string, toxic long, opening binary")
-    openings = words.groupBy("word", "toxic", "opening").agg(F.lit(1).alias("one"))
-    counts = openings.groupBy("word").agg(
+    words = texts.mapInArrow(listed, "word string, toxic long, original long").distinct()
+    counts = words.groupBy("word").agg(
         F.sum(F.when(F.col("toxic") == 1, 1).otherwise(0)).alias("bad"), F.sum(F.when(F.col("toxic") == 0, 1).otherwise(0)).alias("good")
     )
-    texts = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    if not texts.get(1):
+    totals = {r.toxic: r["count"] for r in texts.select("toxic", "original").distinct().groupBy("toxic").count().collect()}
+    if not totals.get(1):
         return []
-    ratio = (F.col("bad") / texts[1]) / ((F.col("good") + 0.5) / max(texts.get(0, 0), 1))
+    ratio = (F.col("bad") / totals[1]) / ((F.col("good") + 0.5) / max(totals.get(0, 0), 1))
     found = counts.where((F.col("bad") >= least_texts) & (ratio >= least_ratio)).orderBy(F.desc("bad"), "word").limit(most_terms)
     return sorted(r.word for r in found.collect())
 
@@ -200,7 +203,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample_labels: int = 20_0
     labels = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
     share = min(1.0, sample_labels / max(labels.count(), 1))
     sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    labelled = staged(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", "text"), "labelled-texts")
+    labelled = staged(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", "text", F.col("doc_id").cast("long").alias("doc_id")), "labelled-texts")
     terms = learn_terms(labelled)
     hits, name = count_hits(labelled, terms)
     rows = hits.groupBy("toxic", name).count().collect()

@@ -41,6 +41,7 @@ TEXTS = [
     "you are a clown and an idiot idoit " * 3,
     " ".join(f"long{i % 5003} of" for i in range(60_000)),
 ]
+DIGITS = str.maketrans("0123456789", "abcdefghij")
 CLASHING = ("mix", "stats", "tokens", "language", "hits", "licences", "n", "key", "KEPT")
 
 
@@ -272,6 +273,18 @@ def test_languages_and_toxic_texts_are_told_apart_on_held_out_rows(spark, sf01):
     assert scored.where("toxic = 1 AND predicted = 1").count() >= 0.6 * scored.where("toxic = 1").count()
 
 
+def test_terms_are_learned_behind_a_common_header_but_not_from_copies(spark):
+    """Made-up texts: all start alike, ten toxic ones use one word, and a toxic text has ten near copies."""
+    header = "posted by a member of the public forum"
+    body = lambda i: " ".join(f"w{i}x{k}" for k in range(30))
+    rows = [(1, f"{header} {body(i)} blockhead".translate(DIGITS), i) for i in range(10)]
+    rows += [(0, f"{header} {body(i)} friend".translate(DIGITS), i) for i in range(100, 200)]
+    copied = f"copied {body(300)} {body(301)}".translate(DIGITS)
+    rows += [(1, f"{'abcdefghij'[i]} {copied}", 300 + i) for i in range(10)]
+    labelled = spark.createDataFrame(rows, "toxic long, text string, doc_id long")
+    assert toxicity.learn_terms(labelled) == ["blockhead"]
+
+
 def test_misspelled_terms_are_found_and_quotes_recognised():
     finder = toxicity.TermFinder(["idiot", "scum", "clown"])
     assert [finder.find(w) for w in ("idiot", "idiott", "idot", "ibiot", "idoit", "scum", "scam", "clow", "crowd")] == [1, 2, 2, 2, 0, 1, 0, 2, 0]
