@@ -27,8 +27,10 @@ BLOCKS_PER_TASK = 8
 def _minima(data: Column, start: Column, windows: Column) -> Column:
     """The mark of each of the next ``windows`` windows after ``start`` bytes."""
     runs = F.least(F.octet_length(data) - start - RUN + 1, windows + WINDOW - 1)
-    mark = lambda i: F.shiftleft(F.hash(F.substring(data, start + i, F.lit(RUN))).cast("long"), 32) + (F.lit(PLACES) - start - i)
-    each = F.transform(F.sequence(F.lit(1), F.greatest(runs, F.lit(1))), mark)
+    above = F.lit(PLACES) - start
+    run = lambda place: F.substring(data, (F.lit(PLACES) - place).cast("int"), F.lit(RUN))
+    mark = lambda place: F.shiftleft(F.hash(run(place)).cast("long"), 32).bitwiseOR(place)
+    each = F.transform(F.sequence(above - 1, above - F.greatest(runs, F.lit(1)), F.lit(-1).cast("long")), mark)
     widths = F.array(*[F.lit(1 << i) for i in range(WINDOW.bit_length() - 1)])
     # Past the end there is nothing, which the minimum leaves out.
     wider = lambda m, width: F.zip_with(m, F.slice(m, width + 1, F.lit(PART + WINDOW)), lambda a, b: F.least(a, b))
