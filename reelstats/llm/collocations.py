@@ -31,7 +31,7 @@ from reelstats.llm.common import read_documents, staged
 
 LONGEST = 3
 SHARDS = 3
-BLOCK_BYTES = 6 << 20  # fewer than 2**21 different words fit in, so three of them fit a 64-bit number
+BLOCK_BYTES = 4 << 20  # fewer than 2**21 different words fit in, so three of them fit a 64-bit number
 BUCKET_BYTES = 20 << 20
 FILTER_BITS = 1 << 27
 PAGE_BITS = 32768  # of Spark's bitmap functions
@@ -48,16 +48,26 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _blocks(data: bytes) -> Iterator[bytes]:
-    """``data`` in blocks that end between words; only a longer word makes a longer block."""
-    start = 0
-    while start < len(data):
-        end = start + BLOCK_BYTES
-        if end < len(data):
-            end = data.find(b" ", end)
-        end = len(data) if end < 0 else end
-        yield data[start:end]
-        start = end
+def _blocks(texts: list[bytes]) -> Iterator[bytes]:
+    """Folded texts with ends of pieces, in blocks that end between words.
+
+    Only so much is folded at a time. A longer text has several blocks, a longer word is in one.
+    """
+    run: list[bytes] = []
+    size = 0
+    for i, text in enumerate(texts, 1):
+        run.append(text)
+        size += len(text)
+        if size < BLOCK_BYTES and i < len(texts):
+            continue
+        data = END.join([b"", *run]).translate(FOLDED).replace(END, b" " + END + b" ")
+        start = 0
+        while start < len(data):
+            end = data.find(b" ", start + BLOCK_BYTES)
+            end = len(data) if end < 0 else end
+            yield data[start:end]
+            start = end
+        run, size = [], 0
 
 
 def distinct_phrases(texts: list[bytes]) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray]]:
@@ -66,18 +76,19 @@ def distinct_phrases(texts: list[bytes]) -> Iterator[tuple[list[bytes], np.ndarr
     A row of ``places`` holds the places of a phrase's words in ``words``. A phrase that runs
     over the edge of a block counts in the block where it ends.
     """
-    data = END.join(texts).translate(FOLDED).replace(END, b" " + END + b" ")
     carried: list[bytes] = []
-    for block in _blocks(data):
+    for block in _blocks(texts):
         place: defaultdict[bytes, int] = defaultdict()
         place.default_factory = place.__len__
         end = place[END]
         tokens = carried + block.split()
         ids = np.fromiter(map(place.__getitem__, tokens), np.int64, len(tokens))
+        edge, carried = len(carried), tokens[max(len(tokens) - LONGEST + 1, 0) :]
+        del tokens
         words = list(place)
         inside = ids != end
         for size in range(1, LONGEST + 1):
-            first = max(len(carried) - size + 1, 0)
+            first = max(edge - size + 1, 0)
             n = max(len(ids) - size + 1 - first, 0)
             packed, whole = np.zeros(n, np.int64), np.ones(n, bool)
             for i in range(first, first + size):
@@ -85,7 +96,6 @@ def distinct_phrases(texts: list[bytes]) -> Iterator[tuple[list[bytes], np.ndarr
                 whole &= inside[i : i + n]
             packed, counts = np.unique(packed[whole], return_counts=True)
             yield words, np.column_stack([packed >> 21 * (size - 1 - i) & 0x1FFFFF for i in range(size)]), counts
-        carried = tokens[max(len(tokens) - LONGEST + 1, 0) :]
 
 
 def _phrases_by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes], np.ndarray, np.ndarray, np.ndarray]]:
