@@ -36,10 +36,9 @@ def on_grid(vectors: DataFrame) -> DataFrame:
 
     Rows whose vector is NULL or has an entry that is NULL, not finite or beyond 2**56 are left out.
     """
-    bad = lambda c: c.isNull() | F.isnan(c) | (F.abs(c) > 2.0**56)
-    entries = F.col("embedding").cast("array<double>")
-    x = F.transform(entries, lambda c: F.floor(c * STEPS) + SHIFT)
-    return vectors.where(F.col("embedding").isNotNull() & ~F.exists(entries, bad)).select("vec_id", x.alias("x"))
+    usable = lambda c: ~F.isnan(c) & (F.abs(c) <= 2.0**56)
+    x = F.transform(F.col("embedding").cast("array<double>"), lambda c: F.when(usable(c), F.floor(c * STEPS) + SHIFT))
+    return vectors.select("vec_id", x.alias("x")).where(F.col("x").isNotNull() & ~F.exists("x", lambda c: c.isNull()))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
