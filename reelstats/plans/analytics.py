@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions import profiles
 from reelstats.functions.ratings import (
+    SECONDS_PER_DAY,
     in_span,
     iso_weekday,
     timed_usable,
@@ -30,6 +31,7 @@ from reelstats.functions.ratings import (
     utc_month,
     utc_timestamp,
 )
+from reelstats.operators.bursts import busiest_spans
 from reelstats.operators.catalogue import first_title, movie_genres_of, parsed_titles
 from reelstats.operators.sessions import sessionize
 from reelstats.plans.sql_fragments import DAY, MONTH, MOVIE_GENRES_CTE, PARSED_TITLES_CTE, PROFILES_CTE, TIMED, USABLE
@@ -300,6 +302,16 @@ def rating_time_profile(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def suspicious_raters(spark: SparkSession, base: str, limit: int = 100) -> DataFrame:
+    """Users with more than ``limit`` ratings within some 24 hours, as automated accounts have.
+
+    Exact repeats count once. ``peak_start`` is when the first of the busiest spans starts.
+    """
+    rows = timed_usable(read_table(spark, base, "ratings")).distinct()
+    peaks = busiest_spans(rows, SECONDS_PER_DAY).where(F.col("peak_ratings") > limit)
+    return peaks.withColumn("peak_start", utc_timestamp("peak_start"))
+
+
 def sessionize_ratings(spark: SparkSession, base: str, gap: int = 1800) -> DataFrame:
     """Each user's rating sessions: runs of ratings with gaps under ``gap`` seconds."""
     rows = timed_usable(_ratings(spark, base)).select("userId", "movieId", "rating", "timestamp")
@@ -561,3 +573,14 @@ mm AS (SELECT movieId, avg(rating) AS m FROM r GROUP BY movieId)
 SELECT userId, count(*) AS n_ratings, avg(rating) AS avg_rating, avg(rating - m) AS bias
 FROM r JOIN mm USING (movieId) GROUP BY userId
 """
+
+SUSPICIOUS_RATERS_SQL = f"""
+WITH rows AS (SELECT DISTINCT userId, movieId, rating, timestamp FROM ratings WHERE {TIMED}),
+spans AS (
+  SELECT userId, timestamp, count(*) OVER (
+    PARTITION BY userId ORDER BY timestamp RANGE BETWEEN CURRENT ROW AND 86399 FOLLOWING) AS held
+  FROM rows
+)
+SELECT userId, peak AS peak_ratings, make_timestamp(1000000 * min(timestamp) FILTER (held = peak)) AS peak_start, count(*) AS n_ratings
+FROM (SELECT *, max(held) OVER (PARTITION BY userId) AS peak FROM spans) GROUP BY userId, peak HAVING peak > 100
+"""

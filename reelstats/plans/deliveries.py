@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelstats.functions.ratings import current_candidates, valid_rating
 from reelstats.operators import versioned
 from reelstats.operators.catalogue import chosen_rows
+from reelstats.operators.history import entry_versions
 from reelstats.operators.deliveries import (
     accepted_lines,
     classify_rating_lines,
@@ -173,6 +174,30 @@ def upsert_movies(spark: SparkSession, base: str) -> DataFrame:
     return upsert_movies_into(spark, base, work_dir(spark, "catalogue"))
 
 
+def catalogue_history_into(spark: SparkSession, base: str, store: str) -> DataFrame:
+    """Add delivered catalogue entries to the history stored at ``store`` (seeded from the catalogue).
+
+    The history has one row per version of a movie's entry, with the time it was valid. Deliveries
+    may come again or late: every entry takes its place by arrival.
+    """
+    known = versioned.read_current(spark, store)
+    if known is None:
+        known = chosen_rows(read_table(spark, base, "movies")).select(
+            "movieId", "title", "genres",
+            F.lit(None).cast("timestamp").alias("valid_from"), F.lit(None).cast("bigint").alias("line_id"),
+        )
+    columns = ("movieId", "title", "genres", "valid_from", "line_id")
+    entries = delivered_catalogue_entries(read_table(spark, base, "movie_lines")).where("valid")
+    delivered = entries.withColumnRenamed("received_at", "valid_from").select(*columns)
+    versioned.replace(entry_versions(known.select(*columns).unionByName(delivered)), store)
+    return versioned.read_current(spark, store)
+
+
+def catalogue_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each catalogue entry, stored as a versioned table under a fresh folder."""
+    return catalogue_history_into(spark, base, work_dir(spark, "catalogue-history"))
+
+
 TOTALS_SCHEMA = "movieId bigint, n_ratings bigint, sum_rating double, max_rating float, min_rating float"
 
 
