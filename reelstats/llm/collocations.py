@@ -3,8 +3,7 @@
 **Shards.** The tasks of a scan form a few shards. A phrase found ``support`` times in all is
 found at least ``1 + (support - 1) // shards`` times in one of them, whatever their sizes, so
 every shard is mined completely at that lower support and the locally frequent phrases are the
-candidates. Here phrases are 32-bit hashes within buckets, a few bytes each, and a collision
-only adds a candidate. The number of buckets follows from the size of the corpus.
+candidates. Here phrases are hashes of a few bytes, and a collision only adds a candidate.
 
 **Exact counts.** A second scan counts the phrases themselves, but only candidates. It tells them
 by a table of bits of fixed size. The fuller that table, the more other phrases are counted in
@@ -23,18 +22,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.llm.common import read_documents, staged
+from reelstats.llm.hashes import bit_table, in_table, repeated
 
 LONGEST = 3
 SHARDS = 3
 BLOCK_BYTES = 4 << 20  # fewer than 2**21 different words fit in, so three of them fit a 64-bit number
-BUCKET_BYTES = 20 << 20
-FILTER_BITS = 1 << 27
-PAGE_BITS = 32768  # of Spark's bitmap functions
+WORD_BYTES = 5  # about as long as a word with its space
 
 # A byte that UTF-8 never has marks the end of a piece.
 END = b"\xff"
@@ -115,41 +112,16 @@ def _phrases_by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, list[byte
 
 
 def _candidates(texts: DataFrame, support: int) -> tuple[DataFrame, np.uint64]:
-    """``key``: hashes of the phrases that are frequent in a shard of ``(lang, text)``.
-
-    A key holds the upper bits of a phrase's 64-bit hash; also returns how many are cut off.
-    """
+    """Keys of the phrases that are frequent in a shard of ``(lang, text)``, as ``repeated`` gives them."""
     local = 1 + (support - 1) // SHARDS
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min((size // BUCKET_BYTES).bit_length(), 31)
-    low, high = np.uint64(32 - bits), np.uint64(64 - bits)
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = TaskContext.get().partitionId() % SHARDS
-        for batch in batches:
-            for _, _, _, counts, key in _phrases_by_language(batch):
-                # More than the local support need not be told apart.
-                key = np.sort(np.repeat(key, np.minimum(counts, local)))
-                bucket = (key >> high).astype(np.int64) if bits else np.zeros(len(key), np.int64)
-                starts = np.flatnonzero(np.diff(bucket, prepend=-1))
-                rest = (key >> low).astype(np.uint32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.full(len(starts), shard), pa.int32()),
-                        pa.array(bucket[starts]),
-                        pa.array([part.tobytes() for part in np.split(rest, starts[1:])][: len(starts)], pa.binary()),
-                    ],
-                    ["shard", "bucket", "hashes"],
-                )
-
-    def mined(group: pa.Table) -> pa.Table:
-        rest = np.sort(np.concatenate([np.frombuffer(h.as_buffer(), np.uint32) for h in group.column("hashes")]))
-        frequent = np.unique(rest[local - 1 :][rest[local - 1 :] == rest[: len(rest) - local + 1]])
-        key = np.int64(group.column("bucket")[0].as_py()) << 32 | frequent.astype(np.int64)
-        return pa.table({"key": key})
-
-    parts = texts.mapInArrow(hashed, "shard int, bucket long, hashes binary")
-    return parts.groupBy("shard", "bucket").applyInArrow(mined, "key long"), low
+    def hashes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for _, _, _, counts, key in _phrases_by_language(batch):
+            # More than the local support need not be told apart.
+            yield np.repeat(key, np.minimum(counts, local))
+
+    return repeated(texts, hashes, expected=size * LONGEST // WORD_BYTES, least=local, shards=SHARDS)
 
 
 def phrase_counts(docs: DataFrame, support: int) -> DataFrame:
@@ -163,24 +135,15 @@ def phrase_counts(docs: DataFrame, support: int) -> DataFrame:
         F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text")
     )
     found, low = _candidates(texts, support)
-    bit = F.pmod("key", F.lit(FILTER_BITS)) + 1
-    pages = found.groupBy(F.bitmap_bucket_number(bit).alias("page")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
-    )
-    table = np.zeros((FILTER_BITS // PAGE_BITS, PAGE_BITS // 8), np.uint8)
-    for page, bits in pages.toLocalIterator():
-        table[page - 1] = np.frombuffer(bits, np.uint8)
-    known = docs.sparkSession.sparkContext.broadcast(table.tobytes())
+    known = bit_table(found)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(known.value, np.uint8)
         for batch in batches:
             total: dict[str, int] = {}
             for lang, words, places, counts, key in _phrases_by_language(batch):
                 if places.shape[1] == 1:
                     total[lang] = total.get(lang, 0) + int(counts.sum())
-                at = (key >> low) % np.uint64(FILTER_BITS)
-                kept = np.flatnonzero(bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1)
+                kept = np.flatnonzero(in_table(known, key >> low))
                 spelt = pa.array(words, pa.binary())
                 columns = [spelt.take(pa.array(places[kept, i])) for i in range(places.shape[1])]
                 phrase = pc.binary_join_element_wise(*columns, pa.scalar(b" ", pa.binary()))

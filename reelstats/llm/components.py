@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.common import staged
+from reelstats.llm.common import discard, staged
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -18,7 +18,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     both = staged(
         links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct(), "component-links"
     )
-    labels = staged(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("c")).withColumnRenamed("a", "node"), "labels")
+    first = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("c"))
+    labels = staged(first.withColumnRenamed("a", "node"), "labels")
     while True:
         near = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("c").alias("near"))
         lower = labels.join(near, F.col("node") == F.col("a")).select("node", "c", F.least("c", "near").alias("next"))
@@ -26,6 +27,10 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         jump = lower.select(F.col("node").alias("at"), F.col("next").alias("further"))
         reached = lower.join(jump, F.col("next") == F.col("at"), "left")
         moved = staged(reached.select("node", "c", F.least("next", F.coalesce("further", "next")).alias("next")), "labels")
+        discard(labels, lower)
+        settled = moved.where("next < c").isEmpty()
         labels = moved.select("node", F.col("next").alias("c"))
-        if moved.where("next < c").isEmpty():
+        labels.staged_at = moved.staged_at
+        if settled:
+            discard(both)
             return labels.select("node", F.col("c").alias("component"))

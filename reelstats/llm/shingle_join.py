@@ -8,14 +8,15 @@ its shingles' hashes. A shingle that only one text has changes one block, so the
 differing blocks never exceeds the number of differing shingles. With one block more than
 linked texts may differ in, at least one block must agree (the pigeonhole principle), and
 joining on equal blocks finds every link. The number of blocks depends on the size of the sets,
-so texts are joined per size band, each with its own band and the next.
+so texts are joined per size band, each with its own band and the next. Most blocks agree with
+no other text; these are found by a few bytes each and never become rows.
 
 **Links, not pairs.** Large groups of copies would give pairs without end. Equal sets are one
 text. The others are first compared with the text they share most blocks with, and linked
 texts become one group. Only texts that share a block but are still in different groups are
-left to compare. A shingle that no other of these texts has differs in every pair of its text.
-So the counts of such shingles, and of the others, bound the difference of two sets from below,
-and rule out most pairs between the heavily edited copies of a text.
+left to compare. For these a second, longer sketch keeps one bit per block, the parity of its
+shingles. Its Hamming distance comes so close to the difference of two sets that few pairs
+of unlinked texts are left to verify, even among the heavily edited copies of one text.
 """
 
 from __future__ import annotations
@@ -31,8 +32,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm.chunks import slices
-from reelstats.llm.common import read_documents, staged
+from reelstats.llm.common import discard, fresh_name, read_documents, staged
 from reelstats.llm.components import smallest_reachable
+from reelstats.llm.hashes import bit_table, in_table, repeated
+
+PARITY_BITS = 1024
 
 
 def _band(n: int, share: int) -> int:
@@ -100,37 +104,77 @@ def sketch_keys(shingles: np.ndarray, share: int) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """For every block whether an odd number of shingles lies in it, packed in 64-bit numbers."""
+    odd = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _row_key(doc_id: str = "doc_id") -> Column:
+    """What tells a row: its id and text."""
+    return F.xxhash64(F.col(doc_id).cast("long"), "text")
+
+
+def _shingled(texts: pa.Array, words: int, known: dict[bytes, int]) -> Iterator[tuple[int, list[np.ndarray], np.ndarray]]:
+    """The place of each run of texts, their shingle sets and a hash of each set."""
+    start = 0
+    for run in slices(texts.to_pylist(), most_rows=2000):
+        if len(known) > 500_000:
+            known.clear()
+        sets = [shingle_set(t, known, words) for t in run]
+        hashes = [int.from_bytes(hashlib.blake2b(s, digest_size=8).digest(), "little", signed=True) for s in sets]
+        yield start, sets, np.array(hashes, np.int64)
+        start += len(run)
+
+
+def _lists(values: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, values)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *values])))
+
+
 def _prints(docs: DataFrame, words: int, share: int) -> DataFrame:
-    """``(doc_id, n, text_hash, keys)`` of every row; equal sets have equal hashes."""
+    """``(doc_id, row, n, text_hash, keys)`` of every row; equal sets have equal hashes."""
 
     def printed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, int] = {}
         for batch in batches:
-            start = 0
-            for run in slices(batch.column(1).to_pylist(), most_rows=2000):
-                if len(known) > 500_000:
-                    known.clear()
-                sets = [shingle_set(t, known, words) for t in run]
-                hashes = [int.from_bytes(hashlib.blake2b(s, digest_size=8).digest(), "little", signed=True) for s in sets]
+            for start, sets, hashes in _shingled(batch.column(2), words, known):
                 keys = [sketch_keys(s, share) if len(s) else np.zeros(0, np.int64) for s in sets]
-                ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(start, len(run)),
-                        pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array(hashes, pa.int64()),
-                        pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys))),
-                    ],
-                    ["doc_id", "n", "text_hash", "keys"],
-                )
-                start += len(run)
+                sizes = pa.array([len(s) for s in sets], pa.int64())
+                ids = [batch.column(i).slice(start, len(sets)) for i in (0, 1)]
+                yield pa.RecordBatch.from_arrays([*ids, sizes, pa.array(hashes), _lists(keys)], ["doc_id", "row", "n", "text_hash", "keys"])
+
+    rows = docs.select(F.col("doc_id").cast("long"), _row_key().alias("row"), "text")
+    return rows.mapInArrow(printed, "doc_id long, row long, n long, text_hash long, keys array<long>")
+
+
+def _shared_keys(prints: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(key, node)`` for the keys that different texts have; each text is represented by one row."""
+    first = bit_table(texts.where("first IS NOT NULL").select(F.col("row").alias("key")))
+
+    def representing(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.filter(pa.array(in_table(first, batch.column(0).to_numpy().view(np.uint64))))
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(printed, "doc_id long, n long, text_hash long, keys array<long>")
+    def hashes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        yield representing(batch).column(2).flatten().to_numpy().view(np.uint64)
+
+    rows = prints.select("row", "text_hash", "keys")
+    total = prints.agg(F.sum(F.size("keys"))).first()[0] or 0
+    found, low = repeated(rows, hashes, expected=total, least=2)
+    often = bit_table(found)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in map(representing, batches):
+            keys = batch.column(2).flatten().to_numpy()
+            nodes = np.repeat(batch.column(1).to_numpy(), batch.column(2).value_lengths().to_numpy())
+            shared = in_table(often, keys.view(np.uint64) >> low)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[shared]), pa.array(nodes[shared])], ["key", "node"])
+
+    return _shared(rows.mapInArrow(kept, "key long, node long"))
 
 
 def _shared(keys: DataFrame) -> DataFrame:
-    """The rows ``(key, text_hash)`` whose key belongs to different texts, each once.
+    """The rows ``(key, node)`` whose key belongs to different texts, each once.
 
     The rows come sorted, so that only those of one key and text are held back at a time.
     """
@@ -147,12 +191,12 @@ def _shared(keys: DataFrame) -> DataFrame:
             shared = with_next | with_last
             last, out = rows[-1:], bool(with_last[-1])
             done = rows[:-1][shared[:-1]]
-            yield pa.RecordBatch.from_arrays([pa.array(done[:, 0]), pa.array(done[:, 1])], ["key", "text_hash"])
+            yield pa.RecordBatch.from_arrays([pa.array(done[:, 0]), pa.array(done[:, 1])], ["key", "node"])
         if out:
-            yield pa.RecordBatch.from_arrays([pa.array(last[:, 0]), pa.array(last[:, 1])], ["key", "text_hash"])
+            yield pa.RecordBatch.from_arrays([pa.array(last[:, 0]), pa.array(last[:, 1])], ["key", "node"])
 
-    dealt = keys.repartition("key").sortWithinPartitions("key", "text_hash")
-    return dealt.mapInArrow(kept, "key long, text_hash long")
+    dealt = keys.repartition("key").sortWithinPartitions("key", "node")
+    return dealt.mapInArrow(kept, "key long, node long")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, share: int) -> DataFrame:
@@ -172,37 +216,78 @@ def _linked(pairs: DataFrame, sets: DataFrame, share: int) -> DataFrame:
     return rows.mapInArrow(checked, "a long, b long")
 
 
-def _sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """The shingle sets of the texts with the given ids."""
+def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """``(node, size, shingles, bits)`` of the texts whose ``row`` is wanted; a few others can be among them."""
+    known_rows = bit_table(wanted.select(F.col("row").alias("key")))
 
     def built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, int] = {}
         for batch in batches:
-            start = 0
-            for run in slices(batch.column(1).to_pylist(), most_rows=2000):
-                if len(known) > 500_000:
-                    known.clear()
-                sets = pa.array([shingle_set(t, known, words).tobytes() for t in run], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(run)), sets], ["node", "shingles"])
-                start += len(run)
+            _, first = np.unique(batch.column(0).to_numpy(), return_index=True)
+            batch = batch.take(pa.array(first))
+            batch = batch.filter(pa.array(in_table(known_rows, batch.column(0).to_numpy().view(np.uint64))))
+            for _, sets, hashes in _shingled(batch.column(1), words, known):
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(hashes),
+                        pa.array([len(s) for s in sets], pa.int64()),
+                        pa.array([s.tobytes() for s in sets], pa.binary()),
+                        _lists([parity_bits(s) for s in sets]),
+                    ],
+                    ["node", "size", "shingles", "bits"],
+                )
 
-    texts = docs.join(nodes.select("node", "text_hash"), F.col("doc_id") == F.col("node")).select("node", "text")
-    return texts.mapInArrow(built, "node long, shingles binary").dropDuplicates(["node"])
+    return docs.select(_row_key().alias("row"), "text").mapInArrow(built, "node long, size long, shingles binary, bits array<long>")
 
 
-def _own_shingles(sets: DataFrame) -> DataFrame:
-    """``(node, own)``: how many shingles of a set are in no other set; sets without any are left out."""
+def _open_pairs(members: DataFrame, sets: DataFrame, found: DataFrame, share: int) -> DataFrame:
+    """The pairs ``(a, b)`` of different groups that share a block and may be linked, by their parity bits.
 
-    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for node, data in zip(batch.column(0), batch.column(1), strict=True):
-                shingles = np.frombuffer(data.as_buffer(), np.int64)
-                nodes = np.full(len(shingles), node.as_py())
-                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(shingles)], ["node", "shingle"])
+    One side lies outside the block's largest group, so a group of copies is never paired with itself.
+    """
+    groups = members.join(smallest_reachable(found), "node", "left")
+    groups = staged(groups.select("key", "node", F.coalesce("component", "node").alias("component")), "block-groups")
+    sizes = groups.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    main = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("m"))
+    blocks = groups.join(main.where("m > 1").drop("m"), "key").join(sets.select("node", "size", "bits"), "node")
+    blocks = staged(blocks, "open-blocks")
+    side = lambda name: [F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("component", "size", "bits")]]
+    outside = blocks.where("component <> main").select("key", *side("a"))
+    inside = blocks.select("key", "main", *side("b"))
+    once = (F.col("component_b") == F.col("main")) | (F.col("a") < F.col("b"))
+    differ = sum(F.bit_count(F.get("bits_a", F.lit(i)).bitwiseXOR(F.get("bits_b", F.lit(i)))) for i in range(PARITY_BITS // 64))
+    near = differ * (100 + share) <= (F.col("size_a") + F.col("size_b")) * (100 - share)
+    pairs = outside.join(inside, "key").where((F.col("component_a") != F.col("component_b")) & once & near)
+    pairs = staged(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "open-pairs")
+    discard(groups, blocks)
+    return pairs
 
-    rows = sets.select("node", "shingles").mapInArrow(single, "node long, shingle long")
-    in_sets = rows.groupBy("shingle").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("sets"))
-    return in_sets.where("sets = 1").groupBy("node").agg(F.count(F.lit(1)).alias("own"))
+
+def _grouped(docs: DataFrame, words: int, share: int) -> DataFrame:
+    """``(doc_id, row, n, group)`` of every row; ``group`` is the same for linked texts, NULL without words."""
+    prints = staged(_prints(docs, words, share), "shingle-prints")
+    texts = prints.where("n > 0").groupBy("text_hash")
+    texts = staged(texts.agg(F.min("doc_id").alias("first"), F.min_by("row", "doc_id").alias("row")), "distinct-texts")
+    members = staged(_shared_keys(prints, texts), "block-members")
+    rows = staged(prints.drop("keys"), "document-texts")
+    discard(prints)
+    wanted = members.select(F.col("node").alias("text_hash")).distinct().join(texts, "text_hash")
+    sets = staged(_sets(docs, wanted, words), "shared-sets")
+
+    # First the text that each one shares most blocks with, among the leaders of its blocks. The text
+    # that edited copies come from has more blocks in common with others than they have, and leads.
+    degrees = members.groupBy("node").agg(F.count(F.lit(1)).alias("degree"))
+    leaders = members.join(degrees, "node").groupBy("key").agg(F.max_by("node", F.struct("degree", "node")).alias("b"))
+    common = members.join(leaders, "key").where("node <> b").groupBy("node", "b").agg(F.count(F.lit(1)).alias("n"))
+    nearest = common.groupBy("node").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b"))
+    found = staged(_linked(nearest.select(F.col("node").alias("a"), "b"), sets, share), "first-links")
+    # Then all texts that share a block with a text of another group.
+    pairs = _open_pairs(members, sets, found, share)
+    links = staged(found.union(_linked(pairs, sets, share)), "links")
+    discard(members, sets, found, pairs, texts)
+    groups = smallest_reachable(links).select(F.col("node").alias("text_hash"), "component")
+    group = F.when(F.col("n") > 0, F.coalesce("component", "text_hash"))
+    return rows.join(groups, "text_hash", "left").select("doc_id", "row", "n", group.alias("group"))
 
 
 def join_similar(docs: DataFrame, words: int, share: int) -> DataFrame:
@@ -214,54 +299,10 @@ def join_similar(docs: DataFrame, words: int, share: int) -> DataFrame:
     links. Rows without an id link others' texts to nothing; they only join equal texts.
     Repeated ids are taken as one document per different text.
     """
-    prints = staged(_prints(docs, words, share), "shingle-prints")
-    texts = prints.where("n > 0").groupBy("text_hash").agg(F.min("doc_id").alias("node"), F.max("n").alias("size"))
-    keys = prints.where("doc_id IS NOT NULL").select(F.explode("keys").alias("key"), "text_hash")
-    shared = staged(_shared(keys), "shared-blocks")
-    nodes = staged(shared.select("text_hash").distinct().join(texts, "text_hash"), "shared-texts")
-    sets = staged(_sets(docs, nodes, words), "shared-sets")
-    members = staged(shared.join(nodes, "text_hash").select("key", "node"), "block-members")
-
-    # First the text that each one shares most blocks with, among the first of every block.
-    leaders = members.groupBy("key").agg(F.min("node").alias("b"))
-    common = members.join(leaders, "key").where("node <> b").groupBy("node", "b").agg(F.count(F.lit(1)).alias("n"))
-    nearest = common.groupBy("node").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b"))
-    found = staged(_linked(nearest.select(F.col("node").alias("a"), "b"), sets, share), "first-links")
-    groups = staged(_grouped(members, smallest_reachable(found)), "block-groups")
-
-    # Then all texts that share a block with a text of another group. One side lies outside the
-    # block's largest group, so a group of copies is never paired with itself.
-    sizes = groups.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-    main = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("m"))
-    open_blocks = staged(groups.join(main.where("m > 1").drop("m"), "key"), "open-blocks")
-    open_sets = sets.join(open_blocks.select("node").distinct(), "node")
-    traits = nodes.join(_own_shingles(open_sets), "node", "left").select("node", "size", F.coalesce("own", F.lit(0)).alias("own"))
-    open_blocks = open_blocks.join(traits, "node")
-    side = lambda name: [F.col(c).alias(f"{c}_{name}") for c in ("component", "size", "own")]
-    outside = open_blocks.where("component <> main").select("key", F.col("node").alias("a"), *side("a"))
-    inside = open_blocks.select("key", F.col("node").alias("b"), *side("b"), "main")
-    once: Column = (F.col("component_b") == F.col("main")) | (F.col("a") < F.col("b"))
-    differ = F.expr("own_a + own_b + abs((size_a - own_a) - (size_b - own_b))")
-    near = differ * (100 + share) <= (F.col("size_a") + F.col("size_b")) * (100 - share)
-    rest = outside.join(inside, "key").where((F.col("component_a") != F.col("component_b")) & once & near)
-    rest = staged(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "open-pairs")
-    links = found.union(_linked(rest, sets, share))
-    groups = smallest_reachable(links).join(nodes, "node").select("text_hash", "component")
-    # Groups are known by the smallest id among all rows with their texts.
-    return (
-        prints.select("doc_id", "n", "text_hash")
-        .join(texts, "text_hash", "left")
-        .join(groups, "text_hash", "left")
-        .select(
-            "doc_id",
-            F.col("n").alias("n_shingles"),
-            F.when(F.col("n") > 0, F.coalesce("component", "node")).otherwise(F.col("doc_id")).alias("component_id"),
-        )
-    )
-
-
-def _grouped(members: DataFrame, components: DataFrame) -> DataFrame:
-    return members.join(components, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    rows = staged(_grouped(docs, words, share), "text-groups")
+    ids = rows.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    component = F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
+    return rows.join(ids, "group", "left").select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"))
 
 
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -270,8 +311,15 @@ def similar_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, words: int, share: int) -> DataFrame:
-    """The rows of ``docs`` with one document left of every group; rows without an id stay."""
-    groups = join_similar(docs, words, share)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(*docs.columns).union(docs.where("doc_id IS NULL"))
+    """The rows of ``docs`` with one document left of every group, that with the smallest id.
+
+    Repeated rows count as one document. Different texts with the same id are documents of their
+    own, as are texts without words. Rows without an id stay.
+    """
+    rows = staged(_grouped(docs, words, share).where("doc_id IS NOT NULL"), "text-groups")
+    first = rows.where("group IS NOT NULL").groupBy("group").agg(F.min(F.struct("doc_id", "row")).alias("kept"))
+    single = rows.where("group IS NULL").select("row")
+    key = fresh_name(docs, "row")
+    kept = first.select("kept.row").union(single).distinct().withColumnRenamed("row", key)
+    with_key = docs.where("doc_id IS NOT NULL").withColumn(key, _row_key())
+    return with_key.join(kept, key, "left_semi").dropDuplicates([key]).select(*docs.columns).union(docs.where("doc_id IS NULL"))
