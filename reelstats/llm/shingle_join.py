@@ -199,8 +199,20 @@ def _shared(keys: DataFrame) -> DataFrame:
     return dealt.mapInArrow(kept, "key long, node long")
 
 
+def _maybe_linked(share: int) -> Column:
+    """Whether the parity bits of ``a`` and ``b`` allow their sets to overlap enough."""
+    word = lambda i: F.get("bits_a", F.lit(i)).bitwiseXOR(F.get("bits_b", F.lit(i)))
+    differ = sum(F.bit_count(word(i)) for i in range(PARITY_BITS // 64))
+    return differ * (100 + share) <= (F.col("size_a") + F.col("size_b")) * (100 - share)
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, share: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose shingle sets overlap enough."""
+    """The written pairs ``(a, b)`` whose shingle sets overlap enough. Only their sets are moved."""
+    wanted = bit_table(pairs.select(F.col("a").alias("key")).union(pairs.select("b")))
+
+    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(in_table(wanted, batch.column(0).to_numpy().view(np.uint64))))
 
     def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -211,7 +223,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, share: int) -> DataFrame:
                 links.append(100 * both >= share * (len(one) + len(other) - both))
             yield batch.select([0, 1]).filter(pa.array(links, pa.bool_()))
 
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
+    moved = sets.select("node", "shingles").mapInArrow(needed, "node long, shingles binary")
+    side = lambda name: moved.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
     rows = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b")
     return rows.mapInArrow(checked, "a long, b long")
 
@@ -255,9 +268,7 @@ def _open_pairs(members: DataFrame, sets: DataFrame, found: DataFrame, share: in
     outside = blocks.where("component <> main").select("key", *side("a"))
     inside = blocks.select("key", "main", *side("b"))
     once = (F.col("component_b") == F.col("main")) | (F.col("a") < F.col("b"))
-    differ = sum(F.bit_count(F.get("bits_a", F.lit(i)).bitwiseXOR(F.get("bits_b", F.lit(i)))) for i in range(PARITY_BITS // 64))
-    near = differ * (100 + share) <= (F.col("size_a") + F.col("size_b")) * (100 - share)
-    pairs = outside.join(inside, "key").where((F.col("component_a") != F.col("component_b")) & once & near)
+    pairs = outside.join(inside, "key").where((F.col("component_a") != F.col("component_b")) & once & _maybe_linked(share))
     pairs = staged(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "open-pairs")
     discard(groups, blocks)
     return pairs
@@ -280,11 +291,14 @@ def _grouped(docs: DataFrame, words: int, share: int) -> DataFrame:
     leaders = members.join(degrees, "node").groupBy("key").agg(F.max_by("node", F.struct("degree", "node")).alias("b"))
     common = members.join(leaders, "key").where("node <> b").groupBy("node", "b").agg(F.count(F.lit(1)).alias("n"))
     nearest = common.groupBy("node").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b"))
-    found = staged(_linked(nearest.select(F.col("node").alias("a"), "b"), sets, share), "first-links")
+    traits = lambda name: sets.select(*[F.col(c).alias(n) for c, n in (("node", name), ("size", f"size_{name}"), ("bits", f"bits_{name}"))])
+    near = nearest.withColumnRenamed("node", "a").join(traits("a"), "a").join(traits("b"), "b").where(_maybe_linked(share))
+    near = staged(near.select("a", "b"), "nearest-texts")
+    found = staged(_linked(near, sets, share), "first-links")
     # Then all texts that share a block with a text of another group.
     pairs = _open_pairs(members, sets, found, share)
     links = staged(found.union(_linked(pairs, sets, share)), "links")
-    discard(members, sets, found, pairs, texts)
+    discard(members, sets, near, found, pairs, texts)
     groups = smallest_reachable(links).select(F.col("node").alias("text_hash"), "component")
     group = F.when(F.col("n") > 0, F.coalesce("component", "text_hash"))
     return rows.join(groups, "text_hash", "left").select("doc_id", "row", "n", group.alias("group"))
