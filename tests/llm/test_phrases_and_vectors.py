@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from reelstats.llm import collocations, whitening, winnowing
+from reelstats.llm import collocations, shingle_join, whitening, winnowing
 
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -162,3 +162,12 @@ def test_fingerprints_of_edited_texts(spark):
     assert single[0].near_next == 1.0
     repeated = docs.where("doc_id = 3").select(F.lit(None).cast("long").alias("doc_id"), "text")
     assert [r.near_next for r in winnowing.fingerprints(repeated.union(repeated)).collect()] == [1.0, 1.0]
+
+
+def test_equal_ids_do_not_lose_texts(spark):
+    """Of two made-up texts with one id both stay; of near copies and repeated rows one does."""
+    text = lambda tag: " ".join(f"{tag}{i}" for i in range(80))
+    rows = [(1, text("a")), (1, text("b")), (2, text("b") + " end"), (3, text("c")), (3, text("c")), (4, None), (4, None), (None, text("a"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.lit("own"))
+    kept = shingle_join.one_of_each(docs, words=5, share=80).collect()
+    assert sorted((r.doc_id or 0, (r.text or "")[:2]) for r in kept) == [(0, "a0"), (1, "a0"), (1, "b0"), (3, "c0"), (4, "")]
