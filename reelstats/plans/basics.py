@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats.operators.indexing import number_within_groups
 from reelstats.operators.ranking import (
     first_n,
     hash_order_sample,
-    number_rows,
     rating_order,
     top_n_per_group,
 )
@@ -124,7 +124,7 @@ def count_distinct(spark: SparkSession, base: str) -> DataFrame:
 
 def window_row_number(spark: SparkSession, base: str) -> DataFrame:
     """Every rating row numbered within its user by the top-three order."""
-    return number_rows(read_table(spark, base, "ratings"), "userId", rating_order(), "rank")
+    return number_within_groups(read_table(spark, base, "ratings"), ["userId"], rating_order(), "rank")
 
 
 def top_n_per_group_job(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
