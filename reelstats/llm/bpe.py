@@ -7,12 +7,14 @@ in the shared folder. Every task maps that file into memory instead of building
 
 Words that the lexicon lacks are merged by the vocabulary's merge rules, exactly as in plain
 BPE. They are merged together, as rows of a matrix of symbols: in each round every row joins
-its leftmost pair of lowest rank, so all unfinished rows stay equally long.
+its leftmost pair of lowest rank, so all unfinished rows stay equally long. A long word, such as a
+gene sequence, is merged by itself with a heap of its pairs, in little more than linear time.
 """
 
 from __future__ import annotations
 
 import hashlib
+import heapq
 import os
 import pickle
 import unicodedata
@@ -32,6 +34,8 @@ from reelstats.llm.files import map_file, write_file
 from reelstats.runtime import join_uri, work_dir
 
 NONE = np.iinfo(np.int64).max
+# Bytes from which on a word is merged with a heap.
+LONG_WORD = 200
 TOKEN_TYPES = (pa.int64(), pa.binary(), pa.string(), pa.string())
 
 
@@ -61,6 +65,7 @@ class Merger:
         self.order = np.argsort(keys, kind="stable")
         self.keys = keys[self.order]
         self.joined = np.array(joined, np.int64)
+        self.rank_of = {pair: rank for rank, pair in enumerate(pairs)}
         self.special = {t["content"]: t["id"] for t in vocabulary["added_tokens"]}
         self.special_pattern = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         split = vocabulary["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
@@ -77,7 +82,10 @@ class Merger:
         out: list[bytes] = [b""] * len(words)
         by_length: dict[int, list[int]] = {}
         for i, w in enumerate(words):
-            by_length.setdefault(len(w), []).append(i)
+            if len(w) < LONG_WORD:
+                by_length.setdefault(len(w), []).append(i)
+            else:
+                out[i] = self._merge_long(w)
         for length, places in by_length.items():
             raw = np.frombuffer(b"".join(words[i] for i in places), np.uint8).reshape(-1, length)
             s = self.inner[raw]
@@ -109,6 +117,35 @@ class Merger:
                 ranks[line[right], at[right]] = self._ranks(s[line[right], at[right]], s[line[right], at[right] + 1])
         return out
 
+    def _merge_long(self, word: bytes) -> bytes:
+        """Packed ids of one word: its pairs wait in a heap by rank, then place."""
+        raw = np.frombuffer(word, np.uint8)
+        start = self.inner[raw]
+        start[-1] = self.final[raw[-1]]
+        ranks = self._ranks(start[:-1], start[1:])
+        places = np.flatnonzero(ranks != NONE)
+        heap = list(zip(ranks[places].tolist(), places.tolist(), strict=True))
+        heapq.heapify(heap)
+        ids: list[int | None] = [*start.tolist(), None]  # None: joined to the symbol before, or past the end
+        before, after = list(range(-1, len(raw))), list(range(1, len(raw) + 2))
+
+        def rank(i: int) -> int | None:
+            a, b = ids[i], ids[after[i]]
+            return None if a is None or b is None else self.rank_of.get((a << 32) | b)
+
+        while heap:
+            lowest, i = heapq.heappop(heap)
+            if ids[i] is None or rank(i) != lowest:  # one of the two has been joined since
+                continue
+            gone = after[i]
+            ids[i], ids[gone] = int(self.joined[lowest]), None
+            after[i] = after[gone]
+            before[after[i]] = i
+            for left in (before[i], i):
+                if left >= 0 and (new := rank(left)) is not None:
+                    heapq.heappush(heap, (new, left))
+        return np.array([x for x in ids if x is not None], "<u4").tobytes()
+
     def split(self, chunk: bytes) -> list[bytes | int]:
         """The words of a chunk after normalisation; special tokens as their ids."""
         if chunk.isascii() and b"<|" not in chunk:
