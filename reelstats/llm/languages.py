@@ -139,7 +139,8 @@ def train_hierarchy(labelled: DataFrame, sample_documents: int = 2400) -> Hierar
     """Train on rows with ``text`` and ``lang``; None if no row has both.
 
     About ``sample_documents`` rows are used, the same number from every language as far as
-    it has them. A hash of the text picks them, so that reruns agree.
+    it has them. A hash of the text picks them, so that reruns agree; a text that
+    occurs often is used once.
     """
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text"))).select("lang", "text")
     counts = {r.lang: r["count"] for r in labelled.where(F.col("lang").isNotNull()).groupBy("lang").count().collect()}
@@ -148,6 +149,7 @@ def train_hierarchy(labelled: DataFrame, sample_documents: int = 2400) -> Hierar
     each = max(2, sample_documents // len(counts))
     chances = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, each / n))])
     picked = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.element_at(chances, F.col("lang")) * 1_000_000)
+    picked = picked.distinct()  # a text with a million copies is one row of the sample
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
