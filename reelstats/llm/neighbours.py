@@ -262,47 +262,55 @@ def _audit(vectors: DataFrame, n: int, audited: int, least: float) -> dict[int,
         rows *= 4
 
 
-def link_recall(found: dict[int, int], true: dict[int, int]) -> float:
-    """The share of its links with other vectors that was found, on average over the linked vectors."""
-    return sum(min(found.get(i, 0) / t, 1.0) for i, t in true.items()) / len(true) if true else 1.0
+def link_recall(found: dict[int, int], true: dict[int, int]) -> float | None:
+    """The share of its links with other vectors that was found, on average over the linked vectors; None without any."""
+    return sum(min(found.get(i, 0) / t, 1.0) for i, t in true.items()) / len(true) if true else None
 
 
 def _by_chance(rows: int, n: int, salt: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(salt), "node"), F.lit(1_000_000_000)) < 1e9 * rows / max(n, 1)
 
 
+def _links(
+    vectors: DataFrame, n: int, least: float, probes: int, sample_rows: int, audited: int, least_recall: float
+) -> tuple[DataFrame, float | None]:
+    """Links ``(node, links, low)`` among ``n`` vectors of one length, and the recall of the search."""
+    sample = vectors.where(_by_chance(sample_rows, n, 1)).select("embedding").toArrow()["embedding"].combine_chunks()
+    sample = unit_rows(sample if len(sample) else vectors.limit(1).toArrow()["embedding"].combine_chunks())
+    centres = find_centres(sample, max(1, min(len(sample), n // SHARD_ROWS)))
+    true = _audit(vectors, n, audited, least)
+    while True:
+        placed = staged(_placed(vectors, centres, max(probes, 2)), "placed-vectors")
+        sizes = placed.where("rank < 2").groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / (4 * SHARD_ROWS)).cast("int").alias("parts"))
+        parts = staged(sizes, "shard-parts")
+        dealt = placed.join(parts, "cluster").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")).drop("parts")
+        graph = staged(_build(dealt), "neighbour-graph")
+        links = staged(_search(dealt, graph, parts, probes, least), "vector-links")
+        got = links.where(F.col("node").isin(list(true))).groupBy("node").agg(F.sum("links").alias("n"))
+        recall = link_recall({r.node: r.n for r in got.collect()}, true)
+        if recall is None or recall >= least_recall or probes >= len(centres):
+            return links, recall
+        probes *= 2
+
+
 def link_embeddings(
     embeddings: DataFrame, least: float = 0.9, probes: int = 4, sample_rows: int = 20_000, audited: int = 256, least_recall: float = 0.97
 ) -> DataFrame:
     """``(vec_id, n_links, component_id, recall)`` for every row of ``embeddings``.
 
     Vectors link if their cosine is ``least`` or more. One that is NULL, zero or has a missing or
-    infinite component links with nothing. ``sample_rows`` vectors fix the cluster centres,
+    infinite component links with nothing, and vectors of different lengths never link. ``sample_rows`` vectors fix the cluster centres,
     ``audited`` ones or more measure the ``recall`` of the search: the share of a vector's links
-    with others that was found. It is 1 if none of them has such links.
+    with others that was found. It is NULL if none of them has such links.
     """
     vectors = staged(_vectors(embeddings), "vectors")
-    n = vectors.count()
-    links, recall = None, 1.0
-    if n:
-        sample = vectors.where(_by_chance(sample_rows, n, 1)).select("embedding").toArrow()["embedding"].combine_chunks()
-        sample = unit_rows(sample if len(sample) else vectors.limit(1).toArrow()["embedding"].combine_chunks())
-        centres = find_centres(sample, max(1, min(len(sample), n // SHARD_ROWS)))
-        true = _audit(vectors, n, audited, least)
-        while True:
-            placed = staged(_placed(vectors, centres, max(probes, 2)), "placed-vectors")
-            sizes = placed.where("rank < 2").groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / (4 * SHARD_ROWS)).cast("int").alias("parts"))
-            parts = staged(sizes, "shard-parts")
-            dealt = placed.join(parts, "cluster").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")).drop("parts")
-            graph = staged(_build(dealt), "neighbour-graph")
-            links = staged(_search(dealt, graph, parts, probes, least), "vector-links")
-            got = links.where(F.col("node").isin(list(true))).groupBy("node").agg(F.sum("links").alias("n"))
-            recall = link_recall({r.node: r.n for r in got.collect()}, true)
-            if recall >= least_recall or probes >= len(centres):
-                break
-            probes *= 2
-    else:
-        links = embeddings.sparkSession.createDataFrame([], "node long, links long, low long")
+    lengths = vectors.groupBy(F.size("embedding").alias("length")).count().orderBy("length").collect()
+    links, recalls = embeddings.sparkSession.createDataFrame([], "node long, links long, low long"), []
+    for length, n in lengths:
+        found, recall = _links(vectors.where(F.size("embedding") == length), n, least, probes, sample_rows, audited, least_recall)
+        links = links.union(found)
+        recalls += [recall] if recall is not None else []
+    recall = min(recalls, default=None)
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     components = smallest_reachable(links.select(F.col("node").alias("a"), F.col("low").alias("b")))
     members = vectors.join(counts, "node", "left").join(components, "node", "left")
@@ -312,7 +320,7 @@ def link_embeddings(
         "vec_id",
         F.coalesce("links", F.lit(0)).alias("n_links"),
         F.coalesce("component", "vec_id").alias("component_id"),
-        F.lit(float(recall)).alias("recall"),
+        F.lit(recall).cast("double").alias("recall"),
     )
 
 
