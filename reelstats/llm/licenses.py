@@ -1,9 +1,10 @@
 """Licence scan: find licence phrases and notices in whole texts with a positional index.
 
-The index holds short licence templates. Every template is entered under one word of its key
-phrase, that of highest inverse document frequency among all templates, with its offset. A text
-is scanned once for those rare words. Each occurrence, less the word's offset in a template,
-gives the place where that template would have to start. The key phrase must be there word for
+The index holds short licence templates. Every template is entered under two words of its key
+phrase, those of highest inverse document frequency among all templates, with their offsets. A
+text is scanned once for those rare words. Each occurrence, less the word's offset in a template,
+gives the place where that template would have to start. Places on which both words agree are
+candidates. The key phrase must be there word for
 word. The template's other words may each be moved by a few places, as added or missing words
 move them, and the words that agree must carry enough of the template's weight.
 
@@ -90,26 +91,30 @@ def _places(words: list[str], phrase: list[str]) -> list[int]:
     return [i for i in range(len(words) - len(phrase) + 1) if words[i : i + len(phrase)] == phrase]
 
 
-def build_index(templates: tuple[Template, ...]) -> tuple[list[str], Column, Column]:
-    """The rare words, the postings ``(word, template, offset)`` and the templates, as columns.
+def build_index(templates: tuple[Template, ...]) -> tuple[list[str], list[Column], Column]:
+    """The rare words, two lists of postings ``(word, template, offset)`` and the templates, as columns.
 
-    A template has one posting, in the phrase whose words must all match anyway.
+    The first list has every template's rarest word, the second its next one. Both are in the
+    phrase whose words must all match anyway; a phrase of one word has the same posting twice.
     """
     texts = [t.text.split() for t in templates]
     found_in = Counter(w for words in texts for w in set(words))
     idf = {w: math.log((1 + len(texts)) / n) for w, n in found_in.items()}
-    postings, entries = [], []
+    postings: tuple[list, list] = ([], [])
+    entries = []
     for number, (template, words) in enumerate(zip(templates, texts, strict=True)):
         phrase = (template.key or template.text).split()
         start = _places(words, phrase)[0]
         required = range(start, start + len(phrase))
-        rarest = min(required, key=lambda i: (-idf[words[i]], -len(words[i]), i))
-        postings.append((words[rarest], number, rarest))
+        rarest = sorted(required, key=lambda i: (-idf[words[i]], -len(words[i]), i))
+        for own, place in zip(postings, (rarest[0], rarest[:2][-1]), strict=True):
+            own.append((words[place], number, place))
         total = sum(idf[w] for w in words)
         entries.append([(w, idf[w] / total, i in required) for i, w in enumerate(words)])
-    posting_column = F.array(
-        *[F.struct(F.lit(w).alias("word"), F.lit(t).alias("template"), F.lit(o).alias("offset")) for w, t, o in postings]
-    )
+    posting_columns = [
+        F.array(*[F.struct(F.lit(w).alias("word"), F.lit(t).alias("template"), F.lit(o).alias("offset")) for w, t, o in own])
+        for own in postings
+    ]
     template_column = F.array(
         *[
             F.struct(
@@ -122,7 +127,7 @@ def build_index(templates: tuple[Template, ...]) -> tuple[list[str], Column, Col
             for t, entry in zip(templates, entries, strict=True)
         ]
     )
-    return sorted({w for w, _, _ in postings}), posting_column, template_column
+    return sorted({w for own in postings for w, _, _ in own}), posting_columns, template_column
 
 
 def licence_words(text: Column) -> Column:
@@ -151,6 +156,7 @@ def scan_licences(
     repeated rows get equal findings.
     """
     rare, postings, templates = build_index(phrases + notices)
+    n_templates, longest = len(phrases + notices), max(len(t.text.split()) for t in phrases + notices)
     words, spots = fresh_name(docs, "licence_words"), fresh_name(docs, "licence_spots")
     spotted = docs.withColumn(words, licence_words(F.col("text"))).withColumn(
         spots,
@@ -160,13 +166,19 @@ def scan_licences(
         ),
     )
 
-    def starts(spot: Column) -> Column:
-        own = F.filter(postings, lambda p: p["word"] == F.get(words, spot))
-        return F.transform(own, lambda p: F.struct((spot - p["offset"]).alias("start"), p["template"].alias("template")))
+    def places(own: Column) -> Column:
+        """Where templates would start by one list of postings: start and template as one number each."""
+
+        def of_word(spot: Column) -> Column:
+            start = lambda p: spot.cast("long") - p["offset"] + longest
+            return F.transform(F.filter(own, lambda p: p["word"] == F.get(words, spot)), lambda p: start(p) * n_templates + p["template"])
+
+        return F.flatten(F.transform(spots, of_word))
 
     def compared(place: Column) -> Column:
-        template = F.get(templates, place["template"])
-        at = lambda i: place["start"] + i
+        template = F.get(templates, (place % n_templates).cast("int"))
+        start = (F.floor(place / n_templates) - longest).cast("int")
+        at = lambda i: start + i
         in_place = lambda t, i: F.coalesce(F.get(words, at(i)) == t["word"], F.lit(False))
 
         def nearby(t: Column, i: Column) -> Column:
@@ -176,7 +188,7 @@ def scan_licences(
         missing = F.filter(template["words"], lambda t, i: t["required"] & ~in_place(t, i))
         agreeing = F.filter(template["words"], lambda t, i: t["required"] | nearby(t, i))
         return F.struct(
-            place["start"].cast("long").alias("start"),
+            start.cast("long").alias("start"),
             template["label"].alias("label"),
             template["phrase"].alias("phrase"),
             F.when(F.size(missing) > 0, 0.0)
@@ -184,7 +196,7 @@ def scan_licences(
             .alias("share"),
         )
 
-    candidates = F.array_distinct(F.flatten(F.transform(spots, starts)))
+    candidates = F.array_intersect(*map(places, postings))
     matched = F.filter(F.transform(candidates, compared), lambda m: m["share"] >= least_share)
     found = F.when(F.size(spots) > 0, matched)
     empty = F.array().cast("array<struct<start:bigint,label:string,phrase:boolean,share:double>>")

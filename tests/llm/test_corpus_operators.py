@@ -370,3 +370,41 @@ def test_few_lost_links_among_many_lone_embeddings_are_noticed(spark):
     got = np.array([r.n_links for r in sorted(neighbours.link_embeddings(table, probes=1).collect())])
     lone = np.r_[:5000, 5500:6000]
     assert (got <= true).all() and got[lone].sum() >= 0.95 * true[lone].sum()
+
+
+def test_texts_full_of_licence_words_are_scanned_in_full(spark):
+    """Long dependency lists, made up: one with the licence's full name, one with a single word of it."""
+    docs = spark.createDataFrame([("MIT license, " * 100_000,), ("mit " * 200_000,)], "text string")
+    places = F.col("licences.places")
+    found = licenses.scan_licences(docs).select("licences.n_words", F.size(places), F.array_max(places)["start"])
+    assert sorted(map(tuple, found.collect()), key=str) == [(200_000, 0, None), (200_000, 100_000, 199_998)]
+
+
+def test_very_long_words_are_merged_as_the_library_does():
+    merger = bpe.Merger(bpe.read_vocabulary(VOCABULARY))
+    library = Tokenizer.from_file(VOCABULARY)
+    rng = np.random.default_rng(5)
+    words = ["a" * 1001, "".join(rng.choice(list("acgt"), 50_000)), "".join(rng.choice(list("etaoinshrdlu"), 20_000)), "é" * 300, "x" * 199, "the" * 67]
+    for word, ids in zip(words, merger.merge([w.encode() for w in words]), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(word, add_special_tokens=False).ids
+    assert len(merger.merge([b"acgt" * 250_000])[0]) > 0
+
+
+def test_vectors_of_different_lengths_do_not_link(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.01, 0.0]), (5, [0.0, 1.0]), (6, [])]
+    found = neighbours.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found.collect()) == [(1, 1, 1), (2, 1, 1), (3, 1, 3), (4, 1, 3), (5, 0, 5), (6, 0, 6)]
+
+
+def test_recall_is_unknown_without_links(spark):
+    rows = [(i, [float(i == k) for k in range(4)]) for i in range(4)]
+    found = neighbours.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    assert {r.recall for r in found.collect()} == {None}
+
+
+def test_a_text_with_many_copies_is_sampled_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(languages, "Hierarchy", lambda x, langs: seen.extend(langs))
+    rows = [("some words", "en")] * 3000 + [(f"mots {i}", "fr") for i in range(5)]
+    languages.train_hierarchy(spark.createDataFrame(rows, "text string, lang string"), sample_documents=100_000)
+    assert Counter(seen) == {"en": 1, "fr": 5}
