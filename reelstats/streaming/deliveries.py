@@ -4,33 +4,27 @@ Batches are delivered files, one per micro-batch, in arrival order. Event time
 is the rating timestamp. A batch's watermark is the largest event time of all
 earlier batches minus 24 hours.
 
-Two stateful steps are used:
+Every job works batch by batch with built-in operators and keeps its progress in tables:
 
 * ingestion validates lines, quarantines rejected ones and appends each
   accepted rating once to a store partitioned by rating day; appends are
   idempotent (an anti-join against the store), so a replayed batch adds nothing;
-* the event-time jobs share one keyed state step that passes on only the first
-  arrival of each (userId, movieId, timestamp) and tags it with the watermark
-  of its batch. Each job then applies its own lateness rule row by row and
-  folds the counted rows into an append-only log of partial aggregates written
-  per batch id, so a replayed batch overwrites its own output.
-
-Spark filters late rows inside stateful operators with the previous batch's
-watermark; the state step feeds Spark a watermark column shifted by the longest
-window (24 hours) with the delay widened by the same amount, so Spark's own
-filter only removes rows that every job here would drop anyway, while the
-watermark value the jobs see stays the batch watermark.
+* the event-time jobs log the first arrival of each (userId, movieId, timestamp)
+  with the watermark of its batch, by rating day. A batch looks up repeats only in
+  the days that are not yet closed. When it moves the watermark on, it counts the
+  windows that this closes and writes each of them once.
+
+Whatever a batch writes lies under its batch id, so a replayed batch overwrites its own output.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from datetime import date, timedelta
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from reelstats.operators.deliveries import TRIPLE, classify_rating_lines, first_arrivals
@@ -39,13 +33,14 @@ from reelstats.runtime import join_uri
 from reelstats.sources.tables import RATING_LINES_SCHEMA
 
 WATERMARK_DELAY_SECONDS = 86400
-# The longest event-time window any job here uses; see the module docstring.
+# The longest event-time window any job here uses: lines older than the watermark by this much count nowhere.
 HORIZON_SECONDS = 86400
 
-FIRST_ARRIVAL_SCHEMA = (
-    "userId bigint, movieId bigint, timestamp bigint, rating float, line_id bigint, "
-    "received_at timestamp, file string, batch_watermark bigint"
+ARRIVAL_SCHEMA = (
+    "userId bigint, movieId bigint, timestamp bigint, rating float, batch_watermark bigint, day date, batch_id bigint"
 )
+PROGRESS_SCHEMA = "highest bigint, batch_id bigint"
+WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, movieId bigint, n_ratings bigint, avg_rating double, batch_id bigint"
 STORE_SCHEMA = (
     "userId bigint, movieId bigint, timestamp bigint, rating float, line_id bigint, "
     "received_at timestamp, file string, day date"
@@ -191,138 +186,153 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(STORE_SCHEMA).parquet(store).select("userId", "movieId", "timestamp", "rating", "line_id")
 
 
-# --- first arrivals tagged with their batch watermark -------------------------
+# --- first arrivals and finished windows --------------------------------------
 
+# Length and slide of a job's windows, in seconds.
+Windows = tuple[int, int]
+HOURLY: Windows = (3600, 3600)
+SLIDING_DAY: Windows = (86400, 3600)
 
-def _first_arrival_state(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(frames), ignore_index=True)
-    if state.exists or rows.empty:
-        return
-    watermark_ms = state.getCurrentWatermarkMs()
-    first = rows.sort_values(["received_at", "line_id"]).iloc[[0]].copy()
-    t = int(first["timestamp"].iloc[0])
-    expires_ms = (t + HORIZON_SECONDS) * 1000
-    if expires_ms <= watermark_ms:
-        return
-    state.update((True,))
-    state.setTimeoutTimestamp(expires_ms)
-    first["batch_watermark"] = watermark_ms // 1000
-    yield first[["userId", "movieId", "timestamp", "rating", "line_id", "received_at", "file", "batch_watermark"]]
 
+def _day(seconds: int) -> date:
+    return date(1970, 1, 1) + timedelta(days=seconds // 86400)
 
-def tagged_first_arrivals(lines: DataFrame) -> DataFrame:
-    """First arrival of each (userId, movieId, timestamp) among accepted lines, with its batch watermark.
 
-    Rows that are already late for every job (all their windows closed) are
-    not passed on. Keyed by the rating triple, so state spreads over all tasks.
-    """
-    accepted = (
-        classify_rating_lines(lines)
-        .where(F.col("status") == "accepted")
-        .select("userId", "movieId", "timestamp", "rating", "line_id", "received_at", "file")
-        .withColumn("_wm_time", F.timestamp_seconds(F.col("timestamp") + HORIZON_SECONDS))
-        .withWatermark("_wm_time", f"{WATERMARK_DELAY_SECONDS + HORIZON_SECONDS} seconds")
-    )
-    return accepted.groupBy(*TRIPLE).applyInPandasWithState(
-        _first_arrival_state,
-        FIRST_ARRIVAL_SCHEMA,
-        "seen boolean",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+def _arrivals(spark: SparkSession, log: str, days: list[date] | None = None) -> DataFrame:
+    """Logged first arrivals, those of ``days`` only if given; other days' folders are not even listed."""
+    root = join_uri(log, "arrivals")
+    found = None
+    if days is None:
+        found = _read_or_none(spark, root, ARRIVAL_SCHEMA)
+    elif days:
+        try:
+            path = f"{root}/day={{{','.join(map(str, days))}}}"
+            found = spark.read.schema(ARRIVAL_SCHEMA).option("basePath", root).parquet(path)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return spark.createDataFrame([], ARRIVAL_SCHEMA) if found is None else found
+
+
+def _watermark(highest: int | None) -> int:
+    """The watermark after batches with ``highest`` as latest event time; 0 before the first line."""
+    return 0 if highest is None else highest - WATERMARK_DELAY_SECONDS
+
+
+def window_counts(arrivals: DataFrame, windows: Windows) -> DataFrame:
+    """Count and average rating per window and movie; a line counts in windows still open when it came."""
+    w = F.window(F.timestamp_seconds("timestamp"), *(f"{seconds} seconds" for seconds in windows))
+    counted = arrivals.select("*", w.alias("w")).where(F.unix_seconds(F.col("w.end")) > F.col("batch_watermark"))
+    return counted.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "movieId").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating")
     )
 
 
-def _partials_sink(log: str, fold: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+def log_batch(log: str, windows: Windows | None = None) -> Callable[[DataFrame, int], None]:
+    """foreachBatch body: log a batch's first arrivals, then write the windows that it closes."""
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        fold(batch).write.mode("overwrite").parquet(join_uri(log, f"batch_id={batch_id}"))
+        spark = batch.sparkSession
+        progress = join_uri(log, "progress")
+        before = None
+        if batch_id:
+            before = spark.read.parquet(join_uri(progress, f"batch_id={batch_id - 1}")).first().highest
+        low = _watermark(before)
+        accepted = classify_rating_lines(batch).where(F.col("status") == "accepted").persist()
+        try:
+            by_day = accepted.groupBy(F.floor(F.col("timestamp") / 86400).alias("day")).agg(F.max("timestamp").alias("highest")).collect()
+            highest = max([r.highest for r in by_day] + ([] if before is None else [before]), default=None)
+            live = [_day(r.day * 86400) for r in by_day if r.highest + HORIZON_SECONDS > low]
+            seen = _arrivals(spark, log, live if batch_id else []).where(F.col("batch_id") < batch_id).select(*TRIPLE)
+            firsts = first_arrivals(accepted.where(F.col("timestamp") + HORIZON_SECONDS > low)).join(seen, list(TRIPLE), "left_anti")
+            firsts.select(
+                *TRIPLE,
+                "rating",
+                F.lit(low).cast("long").alias("batch_watermark"),
+                F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int")).alias("day"),
+                F.lit(batch_id).cast("long").alias("batch_id"),
+            ).hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                "day", "batch_id"
+            ).parquet(join_uri(log, "arrivals"))
+        finally:
+            accepted.unpersist()
+        high = _watermark(highest)
+        if windows and high > low:
+            first = low - windows[0]
+            days = [_day(t) for t in range(first // 86400 * 86400, high, 86400)] if before is not None else None
+            lines = _arrivals(spark, log, days).where(
+                (F.col("batch_id") <= batch_id) & (F.col("timestamp") >= first) & (F.col("timestamp") < high)
+            )
+            end = F.unix_seconds("window_end")
+            closed = window_counts(lines, windows).where((end > low) & (end <= high))
+            closed.write.mode("overwrite").parquet(join_uri(log, "windows", f"batch_id={batch_id}"))
+        spark.range(1).select(F.lit(highest).cast("long").alias("highest")).write.mode("overwrite").parquet(
+            join_uri(progress, f"batch_id={batch_id}")
+        )
 
     return run
 
 
-def _run_partials(spark, landing, log, checkpoint, fold, once, partitions, text=False) -> StreamingQuery:
-    stream = tagged_first_arrivals(delivered_lines(spark, landing, text=text))
-    writer = stream.writeStream.outputMode("append").foreachBatch(_partials_sink(log, fold))
-    return _run(spark, writer, checkpoint, once, partitions)
-
+def _log_stream(spark, landing, log, checkpoint, windows, once, partitions, text) -> StreamingQuery:
+    stream = delivered_lines(spark, landing, text=text)
+    return _run(spark, stream.writeStream.foreachBatch(log_batch(log, windows)), checkpoint, once, partitions)
 
-# --- hourly counts per movie ----------------------------------------------------
 
-HOURLY_LOG_SCHEMA = "window_start timestamp, window_end timestamp, movieId bigint, n bigint, s double, batch_watermark bigint"
+def finished_windows(spark: SparkSession, log: str) -> DataFrame:
+    """Windows that no later line can change, each written once by the batch that closed it."""
+    found = _read_or_none(spark, join_uri(log, "windows"), WINDOW_SCHEMA)
+    return (spark.createDataFrame([], WINDOW_SCHEMA) if found is None else found).drop("batch_id")
 
 
-def _hourly_fold(batch: DataFrame) -> DataFrame:
-    w = F.window(F.timestamp_seconds("timestamp"), "1 hour")
-    counted = batch.select("*", w.alias("w")).where(F.unix_seconds(F.col("w.end")) > F.col("batch_watermark"))
-    return counted.groupBy(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "movieId"
-    ).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("rating").cast("double")).alias("s"),
-        F.max("batch_watermark").alias("batch_watermark"),
+def _all_windows(spark: SparkSession, log: str, windows: Windows) -> DataFrame:
+    """Finished windows, and those still open with what has been counted so far."""
+    progress = _read_or_none(spark, join_uri(log, "progress"), PROGRESS_SCHEMA)
+    latest = _watermark(None if progress is None else progress.agg(F.max("highest")).first()[0])
+    recent = _arrivals(spark, log).where(
+        (F.col("day") >= F.lit(_day(latest - windows[0]))) & (F.col("timestamp") >= latest - windows[0])
     )
+    still_open = window_counts(recent, windows).where(F.unix_seconds("window_end") > latest)
+    return finished_windows(spark, log).unionByName(still_open)
+
+
+# --- hourly counts per movie ----------------------------------------------------
 
 
 def movie_hourly_counts_stream(
     spark, landing: str, log: str, checkpoint: str, once: bool = True, partitions: int | None = None, text: bool = False
 ) -> StreamingQuery:
-    """Stream per-batch partial counts per (hour window, movie) into ``log``.
+    """Stream counts per (hour window, movie) into ``log``, each window once it is final.
 
     A line is dropped when its window ends at or before its batch's watermark.
     """
-    return _run_partials(spark, landing, log, checkpoint, _hourly_fold, once, partitions, text)
+    return _log_stream(spark, landing, log, checkpoint, HOURLY, once, partitions, text)
 
 
 def movie_hourly_counts(spark: SparkSession, log: str, final_only: bool = False) -> DataFrame:
-    """Count and average rating per (hour window, movie) from the partial log.
-
-    With ``final_only``, only windows that ended at or before the latest
-    watermark, which no later line can change.
-    """
-    parts = spark.read.schema(HOURLY_LOG_SCHEMA).parquet(log)
-    out = parts.groupBy("window_start", "window_end", "movieId").agg(
-        F.sum("n").alias("n_ratings"), (F.sum("s") / F.sum("n")).alias("avg_rating")
-    )
-    if final_only:
-        latest = parts.agg(F.max("batch_watermark")).first()[0] or 0
-        out = out.where(F.unix_seconds("window_end") <= latest)
-    return out
+    """Count and average rating per (hour window, movie); with ``final_only``, of finished windows only."""
+    return finished_windows(spark, log) if final_only else _all_windows(spark, log, HOURLY)
 
 
 # --- trending movies in sliding 24-hour windows ----------------------------------
 
-TRENDING_LOG_SCHEMA = "window_start timestamp, movieId bigint, n bigint, batch_watermark bigint"
-
-
-def _trending_fold(batch: DataFrame) -> DataFrame:
-    w = F.window(F.timestamp_seconds("timestamp"), "24 hours", "1 hour")
-    counted = batch.select("*", w.alias("w")).where(F.unix_seconds(F.col("w.end")) > F.col("batch_watermark"))
-    return counted.groupBy(F.col("w.start").alias("window_start"), "movieId").agg(
-        F.count(F.lit(1)).alias("n"), F.max("batch_watermark").alias("batch_watermark")
-    )
-
 
 def trending_movies_stream(
     spark, landing: str, log: str, checkpoint: str, once: bool = True, partitions: int | None = None, text: bool = False
 ) -> StreamingQuery:
-    """Stream per-batch partial counts per (24-hour window sliding by an hour, movie) into ``log``.
+    """Stream counts per (24-hour window sliding by an hour, movie) into ``log``, each window once it is final.
 
     A line is dropped from a window when that window ends at or before its
     batch's watermark; it still counts in the later windows that contain it.
     """
-    return _run_partials(spark, landing, log, checkpoint, _trending_fold, once, partitions, text)
+    return _log_stream(spark, landing, log, checkpoint, SLIDING_DAY, once, partitions, text)
 
 
 def trending_movies(spark: SparkSession, log: str, n: int = 10) -> DataFrame:
     """The ``n`` most counted movies of every window, ranked by count then movieId."""
-    counts = spark.read.schema(TRENDING_LOG_SCHEMA).parquet(log).groupBy("window_start", "movieId").agg(
-        F.sum("n").alias("n_ratings")
-    )
     w = Window.partitionBy("window_start").orderBy(F.desc("n_ratings"), F.asc("movieId"))
     return (
-        counts.withColumn("rank", F.row_number().over(w).cast("int"))
+        _all_windows(spark, log, SLIDING_DAY)
+        .withColumn("rank", F.row_number().over(w).cast("int"))
         .where(F.col("rank") <= n)
         .select("window_start", "rank", "movieId", "n_ratings")
     )
@@ -330,25 +340,17 @@ def trending_movies(spark: SparkSession, log: str, n: int = 10) -> DataFrame:
 
 # --- user sessions -------------------------------------------------------------------
 
-SESSION_LOG_SCHEMA = "userId bigint, movieId bigint, timestamp bigint, rating float, batch_watermark bigint"
-
-
-def _session_fold(batch: DataFrame) -> DataFrame:
-    return batch.where(F.col("timestamp") >= F.col("batch_watermark")).select(
-        "userId", "movieId", "timestamp", "rating", "batch_watermark"
-    )
-
 
 def user_sessions_stream(
     spark, landing: str, log: str, checkpoint: str, once: bool = True, partitions: int | None = None, text: bool = False
 ) -> StreamingQuery:
-    """Stream the counted lines (event time not below the batch watermark) into ``log``."""
-    return _run_partials(spark, landing, log, checkpoint, _session_fold, once, partitions, text)
+    """Stream the first arrivals of ratings, with the watermark of their batch, into ``log``."""
+    return _log_stream(spark, landing, log, checkpoint, None, once, partitions, text)
 
 
 def user_sessions(spark: SparkSession, log: str, gap: int = 1800) -> DataFrame:
-    """Sessions per user over the counted lines: runs with gaps under ``gap`` seconds."""
-    lines = spark.read.schema(SESSION_LOG_SCHEMA).parquet(log)
+    """Sessions per user over lines not older than their batch's watermark: runs with gaps under ``gap`` seconds."""
+    lines = _arrivals(spark, log).where(F.col("timestamp") >= F.col("batch_watermark"))
     return sessionize(lines, "userId", "timestamp", gap).groupBy("userId", "session_no").agg(
         F.timestamp_seconds(F.min("timestamp")).alias("session_start"),
         F.timestamp_seconds(F.max("timestamp")).alias("session_end"),
