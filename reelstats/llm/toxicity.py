@@ -13,6 +13,7 @@ fitted on labelled texts turns the counts into a score.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,6 @@ from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from reelstats.llm.chunks import missing_chunks, slices
 from reelstats.llm.common import fresh_name, id_hash, read_documents, staged
-from reelstats.llm.shingle_join import join_similar
 from reelstats.sources.tables import table_path
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -124,39 +124,63 @@ def hit_counts(texts: list[bytes], finder: TermFinder, known: dict[bytes, int])
     return counts
 
 
-def learn_terms(labelled: DataFrame, least_texts: int = 5, least_ratio: float = 20.0, most_terms: int = 2000) -> list[str]:
-    """Words far more frequent among toxic texts (``toxic`` = 1) than among clean ones.
+def word_places(text: bytes) -> list[tuple[str, int, int]]:
+    """Every distinct word of a text with hashes of the two chunks before and after its first place.
 
-    ``labelled`` has ``toxic``, ``text`` and ``doc_id``. Near copies of a text count as one text
-    everywhere, so that a group of them does not make all its words suspicious. A word has to
-    occur in ``least_texts`` toxic texts.
+    At either end of the text, where one side is missing, the next two chunks of the other take its place.
     """
-    groups = join_similar(labelled.select("doc_id", "text"), words=4, share=85)
-    groups = groups.groupBy("doc_id").agg(F.min("component_id").alias("original"))
-    texts = staged(labelled.join(groups, "doc_id").select("toxic", "text", "original"), "labelled-originals")
+    chunks = text.lower().split()
+    first: dict[bytes, int] = {}
+    for at, chunk in enumerate(chunks):
+        first.setdefault(chunk, at)
+    places: dict[str, tuple[str, int, int]] = {}
+    for chunk, at in first.items():
+        before = chunks[max(0, at - 2) : at] or chunks[at + 3 : at + 5]
+        after = chunks[at + 1 : at + 3] or chunks[max(0, at - 4) : max(0, at - 2)]
+        for word in words_of(chunk):
+            if word not in places:
+                places[word] = word, zlib.crc32(b" ".join(before)), zlib.crc32(b" ".join(after))
+    return list(places.values())
+
+
+def _placed(labelled: DataFrame, only: set[str] | None = None) -> DataFrame:
+    """``(word, toxic, before, after)``: each word of each text, once for equal surroundings in a run of texts."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            toxic, originals = batch.column(0).to_pylist(), batch.column(2).to_pylist()
+            toxic = batch.column(0).to_pylist()
             start = 0
             for run in slices(batch.column(1).to_pylist(), most_rows=500):
-                rows = []
-                for text, label, original in zip(run, toxic[start:], originals[start:], strict=False):
-                    rows += [(w, label, original) for w in {w for c in set(text.split()) for w in words_of(c)}]
+                found = zip(run, toxic[start:], strict=False)
+                rows = {(w, label, *sides) for text, label in found for w, *sides in word_places(text) if only is None or w in only}
                 start += len(run)
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["word", "toxic", "original"])
-
-    words = texts.mapInArrow(listed, "word string, toxic long, original long").distinct()
-    counts = words.groupBy("word").agg(
-        F.sum(F.when(F.col("toxic") == 1, 1).otherwise(0)).alias("bad"), F.sum(F.when(F.col("toxic") == 0, 1).otherwise(0)).alias("good")
-    )
-    totals = {r.toxic: r["count"] for r in texts.select("toxic", "original").distinct().groupBy("toxic").count().collect()}
-    if not totals.get(1):
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["word", "toxic", "before", "after"])
+
+    return labelled.select("toxic", "text").mapInArrow(listed, "word string, toxic long, before long, after long")
+
+
+def learn_terms(labelled: DataFrame, least_places: int = 5, least_ratio: float = 20.0) -> list[str]:
+    """Words far more frequent in toxic texts (``toxic`` = 1) than in clean ones.
+
+    ``labelled`` has ``toxic`` and ``text``. A text counts a word once, and texts where the same
+    words surround it count once together. So the copies of a text do not make all its words
+    suspicious, nor does a header that many texts share. In toxic texts a word has to follow
+    ``least_places`` different pairs of words and precede as many; an edit beside the word
+    changes only one of the two, so edited copies do not pass either.
+    """
+    place = F.shiftleft("before", 31).bitwiseXOR(F.col("after")).alias("place")
+    places = _placed(labelled).select("word", "toxic", place).distinct()
+    counts = places.groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("good"))
+    counts = staged(counts, "word-places")
+    bad, good = counts.agg(F.sum("bad"), F.sum("good")).first()
+    if not bad:
         return []
-    ratio = (F.col("bad") / totals[1]) / ((F.col("good") + 0.5) / max(totals.get(0, 0), 1))
-    found = counts.where((F.col("bad") >= least_texts) & (ratio >= least_ratio)).orderBy(F.desc("bad"), "word").limit(most_terms)
-    return sorted(r.word for r in found.collect())
+    ratio = (F.col("bad") / bad) / ((F.col("good") + 0.5) / max(good, 1))
+    likely = {r.word for r in counts.where((F.col("bad") >= least_places) & (ratio >= least_ratio)).select("word").collect()}
+    sides = _placed(labelled.where("toxic = 1"), likely).groupBy("word")
+    different = F.least(F.count_distinct("before"), F.count_distinct("after"))
+    return sorted(r.word for r in sides.agg(different.alias("n")).where(F.col("n") >= least_places).collect())
 
 
 def fit_weights(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
@@ -203,7 +227,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample_labels: int = 20_0
     labels = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
     share = min(1.0, sample_labels / max(labels.count(), 1))
     sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    labelled = staged(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", "text", F.col("doc_id").cast("long").alias("doc_id")), "labelled-texts")
+    labelled = staged(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", "text"), "labelled-texts")
     terms = learn_terms(labelled)
     hits, name = count_hits(labelled, terms)
     rows = hits.groupBy("toxic", name).count().collect()

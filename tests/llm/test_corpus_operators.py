@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -292,6 +293,26 @@ def test_misspelled_terms_are_found_and_quotes_recognised():
     assert counts.tolist() == [[1, 0, 0, 0], [0, 0, 1, 0]]
 
 
+def test_automaton_finds_the_words_within_one_edit_of_a_term():
+    """Made-up words over three letters, against the plain table of edit distances."""
+
+    def distance(a: str, b: str) -> int:
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        return row[-1]
+
+    draw = random.Random(5)
+    word = lambda: "".join(draw.choices("abc", k=draw.randint(1, 8)))
+    terms = sorted({word() for _ in range(40)})
+    finder = toxicity.TermFinder(terms)
+    for w in {word() for _ in range(3000)}:
+        close = any(len(t) >= 5 and distance(w, t) == 1 for t in terms)
+        assert finder.find(w) == (1 if w in terms else 2 if close else 0), w
+
+
 def test_class_model_predicts_held_out_texts_better_than_frequencies(spark, sf01):
     rows = brown.perplexity_report(spark, sf01).where("held_out").agg(F.sum("base_score"), F.sum("score")).first()
     assert rows[1] > rows[0]
