@@ -98,6 +98,17 @@ def monthly_rating_volume(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def genre_monthly_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Ratings, raters and average rating per canonical genre and UTC calendar month."""
+    rated = timed_usable(_ratings(spark, base)).select("userId", "movieId", "rating", utc_month("timestamp").alias("month"))
+    by_user = rated.join(movie_genres_of(read_table(spark, base, "movies")), "movieId").groupBy("genre", "month", "userId").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
+    )
+    return by_user.groupBy("genre", "month").agg(
+        F.sum("n").alias("n_ratings"), F.count(F.lit(1)).alias("n_users"), (F.sum("s") / F.sum("n")).alias("avg_rating")
+    )
+
+
 def movies_by_release_year(spark: SparkSession, base: str) -> DataFrame:
     """Catalogue movies, their usable ratings and average rating per release year in the titles."""
     years = parsed_titles(read_table(spark, base, "movies")).groupBy("movieId").agg(
@@ -382,7 +393,7 @@ def user_rating_bias(spark: SparkSession, base: str) -> DataFrame:
 
 
 __all__ = [
-    "genre_stats", "rating_distribution", "user_stats", "monthly_rating_volume",
+    "genre_stats", "rating_distribution", "user_stats", "monthly_rating_volume", "genre_monthly_trend",
     "movies_by_release_year", "demographic_rating_stats", "occupation_genre_affinity",
     "top_rated_movies", "most_rated_movies", "polarizing_movies", "genre_top_movies",
     "median_rating_per_movie", "daily_active_users", "movie_rating_histogram",
@@ -401,6 +412,13 @@ FROM (SELECT * FROM ratings WHERE {USABLE}) r JOIN movie_genres g ON g.movieId =
 GROUP BY g.genre
 """
 
+GENRE_MONTHLY_TREND_SQL = f"""
+WITH {MOVIE_GENRES_CTE}
+SELECT g.genre, {MONTH} AS month, count(*) AS n_ratings, count(DISTINCT r.userId) AS n_users, avg(CAST(r.rating AS DOUBLE)) AS avg_rating
+FROM (SELECT * FROM ratings WHERE {TIMED}) r JOIN movie_genres g ON g.movieId = r.movieId
+GROUP BY ALL
+"""
+
 RATING_DISTRIBUTION_SQL = """
 SELECT rating, count(*) AS n_ratings, count(*) / (SELECT count(*) FROM ratings) AS share
 FROM ratings GROUP BY rating

@@ -7,11 +7,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.functions.ratings import current_candidates, valid_rating
+from reelstats.functions.ratings import current_candidates, utc_date, valid_rating
 from reelstats.operators import versioned
 from reelstats.operators.catalogue import chosen_rows
 from reelstats.operators.history import entry_versions
 from reelstats.operators.deliveries import (
+    TRIPLE,
     accepted_lines,
     classify_rating_lines,
     first_arrivals,
@@ -96,6 +97,33 @@ def late_rating_lines(spark: SparkSession, base: str, threshold: int = 86400) ->
     )
 
 
+def feed_health_report(spark: SparkSession, base: str, late_after: int = 86400) -> DataFrame:
+    """Per feed and UTC day of arrival: lines, and how many of them were rejected, repeated or late.
+
+    A feed is the first folder of the file name. A line is repeated if an accepted line with the same
+    user, movie and time arrived before it, from whatever feed, and late if it arrived more
+    than ``late_after`` seconds after its rating time.
+    """
+    day = utc_date(F.unix_seconds("received_at")).alias("day")
+    arrival = F.struct("received_at", "line_id")
+    lines = classify_rating_lines(read_table(spark, base, "rating_lines")).select(
+        "*", F.substring_index("file", "/", 1).alias("feed"), day, arrival.alias("arrival")
+    )
+    accepted = lines.where("status = 'accepted'")
+    first = accepted.groupBy(*TRIPLE).agg(F.min("arrival").alias("first"))
+    late = F.unix_seconds("received_at") - F.col("timestamp") > late_after
+    checked = accepted.join(first, list(TRIPLE)).select(
+        "feed", "day", F.lit(False).alias("rejected"), (F.col("arrival") > F.col("first")).alias("repeated"), late.alias("late")
+    )
+    no = F.lit(False)
+    rejected = lines.where("status = 'rejected'").select("feed", "day", F.lit(True).alias("rejected"), no.alias("repeated"), no.alias("late"))
+    kinds = ("rejected", "repeated", "late")
+    counts = checked.union(rejected).groupBy("feed", "day").agg(
+        F.count(F.lit(1)).alias("n_lines"), *[F.count_if(F.col(k)).alias(f"n_{k}") for k in kinds]
+    )
+    return counts.select("*", *[(F.col(f"n_{k}") / F.col("n_lines")).alias(f"{k}_share") for k in kinds])
+
+
 def merge_current_ratings(history: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One current rating per (userId, movieId) from history rows and accepted delivered rows.
 
@@ -317,6 +345,24 @@ SELECT line_id, file, userId, movieId, timestamp,
 FROM accepted WHERE CAST(floor(epoch(received_at)) AS BIGINT) - timestamp > 86400
 """
 
+FEED_HEALTH_REPORT_SQL = f"""
+WITH {CLASSIFIED_LINES_CTE},
+checked AS (
+  SELECT split_part(c.file, '/', 1) AS feed, CAST(c.received_at AS DATE) AS day, c.reason IS NOT NULL AS rejected,
+         a.line_id IS NOT NULL AND EXISTS (
+           SELECT 1 FROM accepted b WHERE b.userId = a.userId AND b.movieId = a.movieId AND b.timestamp = a.timestamp
+           AND (b.received_at < a.received_at OR (b.received_at = a.received_at AND b.line_id < a.line_id))
+         ) AS repeated,
+         coalesce(floor(epoch(a.received_at)) - a.timestamp > 86400, false) AS late
+  FROM classified c LEFT JOIN (SELECT DISTINCT * FROM accepted) a ON a.line_id = c.line_id AND c.reason IS NULL
+)
+SELECT feed, day, count(*) AS n_lines, count(*) FILTER (WHERE rejected) AS n_rejected,
+       count(*) FILTER (WHERE repeated) AS n_repeated, count(*) FILTER (WHERE late) AS n_late,
+       count(*) FILTER (WHERE rejected) / count(*) AS rejected_share,
+       count(*) FILTER (WHERE repeated) / count(*) AS repeated_share, count(*) FILTER (WHERE late) / count(*) AS late_share
+FROM checked GROUP BY feed, day
+"""
+
 UPSERT_RATINGS_SQL = f"""
 WITH {CLASSIFIED_LINES_CTE},
 candidates AS (
