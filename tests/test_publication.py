@@ -109,3 +109,50 @@ def test_busiest_spans_of_a_user_with_most_rows(spark):
         want[user] = (peak, min(t for t, n in held.items() if n == peak), len(own))
     got = busiest_spans(spark.createDataFrame(times, "userId long, timestamp long"), 86_400).collect()
     assert {r[0]: tuple(r[1:]) for r in got} == want
+
+
+def test_withdrawn_files_leave_no_trace(spark, sf001, scratch, monkeypatch):
+    """After a withdrawal the tables are those of a refresh that never saw the files; later refreshes stay so."""
+    store, clean, base = (os.path.join(scratch, n) for n in ("store", "clean", "base"))
+    wrong = F.col("file").contains("202112")
+    for name in publication.INPUTS:
+        rows = spark.read.parquet(f"{sf001}/{name}.parquet")
+        (rows.where(~wrong) if "file" in rows.columns else rows).write.parquet(f"{base}/{name}.parquet")
+    publication.refresh_publication_into(spark, base, clean)
+    publication.refresh_publication_into(spark, sf001, store)
+    before = tables(spark, store)
+    files = spark.read.parquet(f"{sf001}/rating_lines.parquet").select("file")
+    files = files.union(spark.read.parquet(f"{sf001}/movie_lines.parquet").select("file")).where(wrong)
+    requests = files.union(spark.createDataFrame([("no such file",), (None,)], "file string"))
+
+    with monkeypatch.context() as m:
+        m.setattr(versioned, "commit", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError, match="stopped"):
+            publication.withdraw_deliveries_from(sf001, store, requests)
+    assert tables(spark, store) == before
+
+    publication.withdraw_deliveries_from(sf001, store, requests)
+    assert tables(spark, store) == tables(spark, clean) != before
+    versions = versioned.committed_versions(spark, store)
+    publication.withdraw_deliveries_from(sf001, store, requests)
+    assert versioned.committed_versions(spark, store) == versions
+    publication.refresh_publication_into(spark, sf001, store)
+    assert tables(spark, store) == tables(spark, clean)
+
+
+def test_changed_movies_are_named_with_their_columns(spark):
+    # Made-up catalogues: one movie stays, one goes, one comes, one gets a rating, one loses its genres.
+    shape = "movieId long, title string, genres string, max_rating float, min_rating float, avg_rating double"
+    old = spark.createDataFrame([(1, "A", None, 5.0, 1.0, 3.0), (2, "B", "x", None, None, None), (4, "D", "x", None, None, None), (5, "E", "x", 2.0, 2.0, 2.0)], shape)
+    new = spark.createDataFrame([(1, "A", None, 5.0, 1.0, 3.0), (3, "C", "x", 4.0, 4.0, 4.0), (4, "D", "x", 1.0, 1.0, 1.0), (5, "E", None, 2.0, 2.0, 2.0)], shape)
+    got = [tuple(r) for r in publication.changed_movies(old, new).orderBy("movieId").collect()]
+    assert got == [
+        (2, "removed", None, None, None),
+        (3, "added", None, None, 4.0),
+        (4, "changed", ["max_rating", "min_rating", "avg_rating"], None, 1.0),
+        (5, "changed", ["genres"], 2.0, 2.0),
+    ]
+    assert publication.changed_movies(old, old).isEmpty()
+    back = [tuple(r) for r in publication.changed_movies(new, old).orderBy("movieId").collect()]
+    swap = {"removed": "added", "added": "removed", "changed": "changed"}
+    assert back == [(i, swap[change], columns, b, a) for i, change, columns, a, b in got]
