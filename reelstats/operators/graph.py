@@ -81,6 +81,8 @@ def bipartite_pagerank(
     sizes = weighted.agg(
         F.count_distinct("userId").alias("nu"), F.count_distinct("movieId").alias("nm"), F.count(F.lit(1)).alias("ne")
     ).first()
+    if sizes.ne == 0:
+        return tuple(d.select(key, F.lit(0.0).alias("p")) for d, key in ((deg_u, "userId"), (deg_m, "movieId")))
     n = sizes.nu + sizes.nm
     base = (1.0 - damping) / n
     ratio = damping * damping

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelstats.functions.ratings import current_candidates, utc_date, valid_rating
 from reelstats.operators import versioned
 from reelstats.operators.catalogue import chosen_rows
+from reelstats.operators.compaction import add_rows, merge_small_files, read_rows
 from reelstats.operators.history import entry_versions
 from reelstats.operators.deliveries import (
     TRIPLE,
@@ -18,10 +19,11 @@ from reelstats.operators.deliveries import (
     first_arrivals,
     repeat_flags,
 )
-from reelstats.plans.sql_fragments import CLASSIFIED_LINES_CTE, USABLE
+from reelstats.plans.quality import with_year_month
+from reelstats.plans.sql_fragments import CLASSIFIED_LINES_CTE, DAY, USABLE
 from reelstats.runtime import join_uri, work_dir
 from reelstats.sources.delimited import movie_line_fields, parse_movie_lines
-from reelstats.sources.tables import read_parquet, read_table, write_table
+from reelstats.sources.tables import RATINGS_SCHEMA, read_parquet, read_table, write_table
 
 CLASSIFIED_COLUMNS = ("line_id", "file", "line_no", "status", "reason", "userId", "movieId", "rating", "timestamp")
 
@@ -226,6 +228,22 @@ def catalogue_history(spark: SparkSession, base: str) -> DataFrame:
     return catalogue_history_into(spark, base, work_dir(spark, "catalogue-history"))
 
 
+def store_ratings_by_month(spark: SparkSession, base: str, store: str) -> None:
+    """Store the history by month and add the accepted deliveries, each day's in files of its own."""
+    add_rows(with_year_month(read_table(spark, base, "ratings")).repartitionByRange("year", "month", "userId").withColumn("load", F.lit("history")), store)
+    day = utc_date(F.unix_seconds("received_at")).cast("string").alias("load")
+    accepted = accepted_lines(read_table(spark, base, "rating_lines")).select("userId", "movieId", "rating", "timestamp", day)
+    add_rows(with_year_month(accepted).repartition("load"), store)
+
+
+def compact_ratings_table(spark: SparkSession, base: str, target_bytes: int = 128 << 20) -> DataFrame:
+    """Merge the many small files that daily deliveries leave in the ratings table; return the table."""
+    store = work_dir(spark, "ratings-by-month")
+    store_ratings_by_month(spark, base, store)
+    write_table(merge_small_files(spark, store, RATINGS_SCHEMA, target_bytes), join_uri(store, "merge_report"))
+    return read_rows(spark, store, RATINGS_SCHEMA)
+
+
 TOTALS_SCHEMA = "movieId bigint, n_ratings bigint, sum_rating double, max_rating float, min_rating float"
 
 
@@ -363,6 +381,15 @@ SELECT feed, day, count(*) AS n_lines, count(*) FILTER (WHERE rejected) AS n_rej
 FROM checked GROUP BY feed, day
 """
 
+COMPACT_RATINGS_TABLE_SQL = f"""
+WITH {CLASSIFIED_LINES_CTE},
+rows AS (SELECT userId, movieId, rating, timestamp FROM ratings UNION ALL SELECT userId, movieId, rating, timestamp FROM accepted)
+SELECT userId, movieId, rating, timestamp,
+       CASE WHEN timestamp >= 1420070400 AND timestamp < 1640995200 THEN CAST(year({DAY}) AS INTEGER) END AS year,
+       CASE WHEN timestamp >= 1420070400 AND timestamp < 1640995200 THEN CAST(month({DAY}) AS INTEGER) END AS month
+FROM rows
+"""
+
 UPSERT_RATINGS_SQL = f"""
 WITH {CLASSIFIED_LINES_CTE},
 candidates AS (

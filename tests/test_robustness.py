@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from reelstats.operators.graph import k_core
+from reelstats.operators.graph import bipartite_pagerank, k_core
 from reelstats.operators.indexing import global_row_number
 from reelstats.operators.versioned import committed_versions, replace
 from reelstats.plans.analytics import polarizing_movies
@@ -19,6 +19,11 @@ def test_k_core_takes_a_chain_apart_to_its_end(spark):
     assert k_core(spark.createDataFrame(chain, "userId long, movieId long"), k=2).count() == 0
 
 
+def test_a_graph_without_ratings_has_no_ranks(spark):
+    users, movies = bipartite_pagerank(spark.createDataFrame([], "userId long, movieId long"))
+    assert users.collect() == movies.collect() == []
+
+
 def test_rows_get_each_number_once_without_partition_merging(spark):
     old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
