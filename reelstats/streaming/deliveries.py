@@ -1,8 +1,8 @@
 """Streaming ingestion of delivered rating lines and event-time aggregations.
 
-Batches are delivered files, one per micro-batch, in arrival order. Event time
-is the rating timestamp. A batch's watermark is the largest event time of all
-earlier batches minus 24 hours.
+Delivered files are read in arrival order, one or more per micro-batch. Event time
+is the rating timestamp. A file's watermark is the largest event time of all
+earlier files minus 24 hours, whatever micro-batch they are read in.
 
 Every job works batch by batch with built-in operators and keeps its progress in tables:
 
@@ -10,7 +10,7 @@ Every job works batch by batch with built-in operators and keeps its progress in
   accepted rating once to a store partitioned by rating day; appends are
   idempotent (an anti-join against the store), so a replayed batch adds nothing;
 * the event-time jobs log the first arrival of each (userId, movieId, timestamp)
-  with the watermark of its batch, by rating day. A batch looks up repeats only in
+  with the watermark of its file, by rating day. A batch looks up repeats only in
   the days that are not yet closed. When it moves the watermark on, it counts the
   windows that this closes and writes each of them once.
 
@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -215,10 +215,29 @@ def _arrivals(spark: SparkSession, log: str, days: list[date] | None = None) ->
 
 
 def _watermark(highest: int | None) -> int:
-    """The watermark after batches with ``highest`` as latest event time; 0 before the first line."""
+    """The watermark after files with ``highest`` as latest event time; 0 before the first line."""
     return 0 if highest is None else highest - WATERMARK_DELAY_SECONDS
 
 
+def file_watermarks(found: list[Row], before: int | None) -> tuple[list[tuple[str, int, int]], int | None]:
+    """``(file, number, watermark)`` of a batch's files in arrival order, and the latest event time after them.
+
+    ``found`` has ``file``, ``received_at`` and ``highest``, the latest event time, once or more for
+    every file; ``before`` is the latest event time of earlier batches.
+    """
+    arrived, latest = {}, {}
+    for r in found:
+        arrived[r.file] = min(r.received_at, arrived.get(r.file, r.received_at))
+        if r.highest is not None:
+            latest[r.file] = max(r.highest, latest.get(r.file, r.highest))
+    watermarks, highest = [], before
+    for number, file in enumerate(sorted(arrived, key=lambda f: (arrived[f], f))):
+        watermarks.append((file, number, _watermark(highest)))
+        if file in latest:
+            highest = latest[file] if highest is None else max(highest, latest[file])
+    return watermarks, highest
+
+
 def window_counts(arrivals: DataFrame, windows: Windows) -> DataFrame:
     """Count and average rating per window and movie; a line counts in windows still open when it came."""
     w = F.window(F.timestamp_seconds("timestamp"), *(f"{seconds} seconds" for seconds in windows))
@@ -238,24 +257,30 @@ def log_batch(log: str, windows: Windows | None = None) -> Callable[[DataFrame,
         if batch_id:
             before = spark.read.parquet(join_uri(progress, f"batch_id={batch_id - 1}")).first().highest
         low = _watermark(before)
-        accepted = classify_rating_lines(batch).where(F.col("status") == "accepted").persist()
+        lines = classify_rating_lines(batch).select("file", "received_at", "line_id", *TRIPLE, "rating").persist()
         try:
-            by_day = accepted.groupBy(F.floor(F.col("timestamp") / 86400).alias("day")).agg(F.max("timestamp").alias("highest")).collect()
-            highest = max([r.highest for r in by_day] + ([] if before is None else [before]), default=None)
-            live = [_day(r.day * 86400) for r in by_day if r.highest + HORIZON_SECONDS > low]
-            seen = _arrivals(spark, log, live if batch_id else []).where(F.col("batch_id") < batch_id).select(*TRIPLE)
-            firsts = first_arrivals(accepted.where(F.col("timestamp") + HORIZON_SECONDS > low)).join(seen, list(TRIPLE), "left_anti")
+            # Rejected lines have no timestamp, but count for when their file arrived.
+            by_day = lines.groupBy("file", F.floor(F.col("timestamp") / 86400).alias("day")).agg(
+                F.min("received_at").alias("received_at"), F.max("timestamp").alias("highest")
+            ).collect()
+            watermarks, highest = file_watermarks(by_day, before)
+            live = {_day(r.day * 86400) for r in by_day if r.day is not None and r.highest + HORIZON_SECONDS > low}
+            seen = _arrivals(spark, log, sorted(live) if batch_id else []).where(F.col("batch_id") < batch_id).select(*TRIPLE)
+            files = F.broadcast(spark.createDataFrame(watermarks, "file string, file_no int, watermark long"))
+            in_time = lines.join(files, "file").where(F.col("timestamp") + HORIZON_SECONDS > F.col("watermark"))
+            first = F.min_by(F.struct("rating", "watermark"), F.struct("file_no", "received_at", "line_id"))
+            firsts = in_time.groupBy(*TRIPLE).agg(first.alias("first")).join(seen, list(TRIPLE), "left_anti")
             firsts.select(
                 *TRIPLE,
-                "rating",
-                F.lit(low).cast("long").alias("batch_watermark"),
+                "first.rating",
+                F.col("first.watermark").alias("batch_watermark"),
                 F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int")).alias("day"),
                 F.lit(batch_id).cast("long").alias("batch_id"),
             ).hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
                 "day", "batch_id"
             ).parquet(join_uri(log, "arrivals"))
         finally:
-            accepted.unpersist()
+            lines.unpersist()
         high = _watermark(highest)
         if windows and high > low:
             first = low - windows[0]
@@ -273,8 +298,8 @@ def log_batch(log: str, windows: Windows | None = None) -> Callable[[DataFrame,
     return run
 
 
-def _log_stream(spark, landing, log, checkpoint, windows, once, partitions, text) -> StreamingQuery:
-    stream = delivered_lines(spark, landing, text=text)
+def _log_stream(spark, landing, log, checkpoint, windows, once, partitions, text, files_per_batch) -> StreamingQuery:
+    stream = delivered_lines(spark, landing, files_per_batch, text)
     return _run(spark, stream.writeStream.foreachBatch(log_batch(log, windows)), checkpoint, once, partitions)
 
 
@@ -299,13 +324,21 @@ def _all_windows(spark: SparkSession, log: str, windows: Windows) -> DataFrame:
 
 
 def movie_hourly_counts_stream(
-    spark, landing: str, log: str, checkpoint: str, once: bool = True, partitions: int | None = None, text: bool = False
+    spark,
+    landing: str,
+    log: str,
+    checkpoint: str,
+    once: bool = True,
+    partitions: int | None = None,
+    text: bool = False,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Stream counts per (hour window, movie) into ``log``, each window once it is final.
 
-    A line is dropped when its window ends at or before its batch's watermark.
+    A line is dropped when its window ends at or before its file's watermark. The counts do not
+    depend on ``files_per_batch``: more files take less time in all, fewer give results sooner.
     """
-    return _log_stream(spark, landing, log, checkpoint, HOURLY, once, partitions, text)
+    return _log_stream(spark, landing, log, checkpoint, HOURLY, once, partitions, text, files_per_batch)
 
 
 def movie_hourly_counts(spark: SparkSession, log: str, final_only: bool = False) -> DataFrame:
@@ -317,14 +350,21 @@ def movie_hourly_counts(spark: SparkSession, log: str, final_only: bool = False)
 
 
 def trending_movies_stream(
-    spark, landing: str, log: str, checkpoint: str, once: bool = True, partitions: int | None = None, text: bool = False
+    spark,
+    landing: str,
+    log: str,
+    checkpoint: str,
+    once: bool = True,
+    partitions: int | None = None,
+    text: bool = False,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Stream counts per (24-hour window sliding by an hour, movie) into ``log``, each window once it is final.
 
     A line is dropped from a window when that window ends at or before its
-    batch's watermark; it still counts in the later windows that contain it.
+    file's watermark; it still counts in the later windows that contain it.
     """
-    return _log_stream(spark, landing, log, checkpoint, SLIDING_DAY, once, partitions, text)
+    return _log_stream(spark, landing, log, checkpoint, SLIDING_DAY, once, partitions, text, files_per_batch)
 
 
 def trending_movies(spark: SparkSession, log: str, n: int = 10) -> DataFrame:
@@ -342,14 +382,21 @@ def trending_movies(spark: SparkSession, log: str, n: int = 10) -> DataFrame:
 
 
 def user_sessions_stream(
-    spark, landing: str, log: str, checkpoint: str, once: bool = True, partitions: int | None = None, text: bool = False
+    spark,
+    landing: str,
+    log: str,
+    checkpoint: str,
+    once: bool = True,
+    partitions: int | None = None,
+    text: bool = False,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
-    """Stream the first arrivals of ratings, with the watermark of their batch, into ``log``."""
-    return _log_stream(spark, landing, log, checkpoint, None, once, partitions, text)
+    """Stream the first arrivals of ratings, with the watermark of their file, into ``log``."""
+    return _log_stream(spark, landing, log, checkpoint, None, once, partitions, text, files_per_batch)
 
 
 def user_sessions(spark: SparkSession, log: str, gap: int = 1800) -> DataFrame:
-    """Sessions per user over lines not older than their batch's watermark: runs with gaps under ``gap`` seconds."""
+    """Sessions per user over lines not older than their file's watermark: runs with gaps under ``gap`` seconds."""
     lines = _arrivals(spark, log).where(F.col("timestamp") >= F.col("batch_watermark"))
     return sessionize(lines, "userId", "timestamp", gap).groupBy("userId", "session_no").agg(
         F.timestamp_seconds(F.min("timestamp")).alias("session_start"),

@@ -72,3 +72,14 @@ def test_sliding_windows_and_sessions(spark, delivered, scratch):
     log = os.path.join(scratch, "sessions")
     S.user_sessions_stream(spark, delivered, log, os.path.join(scratch, "c2"), text=True)
     assert {r.userId: r.n_ratings for r in S.user_sessions(spark, log).collect()} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 7: 1, 8: 1}
+
+
+def test_several_files_in_a_batch_keep_their_own_watermarks(spark, delivered, scratch):
+    counted = []
+    for files in (1, 3):
+        log = os.path.join(scratch, f"log-{files}")
+        S.movie_hourly_counts_stream(spark, delivered, log, os.path.join(scratch, f"c-{files}"), text=True, files_per_batch=files)
+        counted.append(rows_of(S.movie_hourly_counts(spark, log)))
+        assert len(os.listdir(os.path.join(log, "progress"))) == -(-len(FILES) // files)
+    assert counted[0] == counted[1]
+    assert sum(r.n_ratings for r in S.movie_hourly_counts(spark, log).collect()) == 7  # without the repeats and the late line
