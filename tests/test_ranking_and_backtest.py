@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from reelstats.operators.indexing import number_within_groups
+from reelstats.plans import models
 from reelstats.plans.backtest import backtest, hit_share, popularity
 from reelstats.plans.models import learned_unseen
 
@@ -66,3 +71,20 @@ def test_backtest_takes_any_ranked_list(spark):
     assert hit_share(tested) == 0.5
     learned = backtest(ratings, movies, learned_unseen)
     assert {(r.userId, r.n_relevant) for r in learned.collect()} == {(1, 1), (4, 2)}
+
+
+def test_scoring_many_users_takes_little_memory():
+    rng = np.random.default_rng(1)
+    n_users, n_items = 4000, 4096
+    items = {"movieId": np.arange(n_items) + 7, "m": np.arange(n_items), "b_movie": rng.normal(size=n_items), "features": rng.normal(size=(n_items, 3))}
+    users = pd.DataFrame({"userId": np.arange(n_users), "features": list(rng.normal(size=(n_users, 3))), "base": 3.0, "seen": [[u % n_items] for u in range(n_users)]})
+    tracemalloc.start()
+    found = pd.concat(models._top_unseen(SimpleNamespace(value=items), 2)([users]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6  # all scores at once take 131 MB, and more to rank them
+    scores = np.stack(users["features"]) @ items["features"].T + items["b_movie"]
+    scores[np.arange(n_users), np.arange(n_users) % n_items] = -np.inf
+    best = items["movieId"][scores.argmax(1)]
+    top = found.sort_values(["userId", "score"]).groupby("userId").tail(1)
+    assert (top["movieId"].to_numpy() == best).all()
