@@ -19,7 +19,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BUCKET_HASHES = 12 << 20
+BUCKET_HASHES = 4 << 20
 TABLE_BITS = 1 << 27
 PAGE_BITS = 32768  # of Spark's bitmap functions
 

@@ -23,9 +23,11 @@ from __future__ import annotations
 
 import hashlib
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +39,7 @@ from reelstats.llm.components import smallest_reachable
 from reelstats.llm.hashes import bit_table, in_table, repeated
 
 PARITY_BITS = 1024
+MOST_KNOWN_WORDS = 100_000
 
 
 def _band(n: int, share: int) -> int:
@@ -118,8 +121,8 @@ def _row_key(doc_id: str = "doc_id") -> Column:
 def _shingled(texts: pa.Array, words: int, known: dict[bytes, int]) -> Iterator[tuple[int, list[np.ndarray], np.ndarray]]:
     """The place of each run of texts, their shingle sets and a hash of each set."""
     start = 0
-    for run in slices(texts.to_pylist(), most_rows=2000):
-        if len(known) > 500_000:
+    for run in slices((t.as_py() for t in texts), most_rows=2000):
+        if len(known) > MOST_KNOWN_WORDS:
             known.clear()
         sets = [shingle_set(t, known, words) for t in run]
         hashes = [int.from_bytes(hashlib.blake2b(s, digest_size=8).digest(), "little", signed=True) for s in sets]
@@ -133,7 +136,7 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
 
 
 def _prints(docs: DataFrame, words: int, share: int) -> DataFrame:
-    """``(doc_id, row, n, text_hash, keys)`` of every row; equal sets have equal hashes."""
+    """``(doc_id, row, n, text_hash, keys, bits)`` of every row; equal sets have equal hashes."""
 
     def printed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, int] = {}
@@ -142,10 +145,13 @@ def _prints(docs: DataFrame, words: int, share: int) -> DataFrame:
                 keys = [sketch_keys(s, share) if len(s) else np.zeros(0, np.int64) for s in sets]
                 sizes = pa.array([len(s) for s in sets], pa.int64())
                 ids = [batch.column(i).slice(start, len(sets)) for i in (0, 1)]
-                yield pa.RecordBatch.from_arrays([*ids, sizes, pa.array(hashes), _lists(keys)], ["doc_id", "row", "n", "text_hash", "keys"])
+                bits = _lists([parity_bits(s) for s in sets])
+                yield pa.RecordBatch.from_arrays(
+                    [*ids, sizes, pa.array(hashes), _lists(keys), bits], ["doc_id", "row", "n", "text_hash", "keys", "bits"]
+                )
 
     rows = docs.select(F.col("doc_id").cast("long"), _row_key().alias("row"), "text")
-    return rows.mapInArrow(printed, "doc_id long, row long, n long, text_hash long, keys array<long>")
+    return rows.mapInArrow(printed, "doc_id long, row long, n long, text_hash long, keys array<long>, bits array<long>")
 
 
 def _shared_keys(prints: DataFrame, texts: DataFrame) -> DataFrame:
@@ -206,63 +212,62 @@ def _maybe_linked(share: int) -> Column:
     return differ * (100 + share) <= (F.col("size_a") + F.col("size_b")) * (100 - share)
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, share: int) -> DataFrame:
-    """The written pairs ``(a, b)`` whose shingle sets overlap enough. Only their sets are moved."""
-    wanted = bit_table(pairs.select(F.col("a").alias("key")).union(pairs.select("b")))
+def _linked(pairs: DataFrame, docs: DataFrame, texts: DataFrame, words: int, share: int) -> DataFrame:
+    """The written pairs ``(a, b)`` whose shingle sets overlap enough.
+
+    Only the texts of these pairs are moved, packed: they take a fraction of the room of their shingles.
+    """
+    rows = lambda name: texts.select(F.col("text_hash").alias(name), F.col("row").alias(f"row_{name}"))
+    asked = pairs.join(rows("a"), "a").join(rows("b"), "b")
+    wanted = bit_table(asked.select(F.col("row_a").alias("key")).union(asked.select("row_b")))
 
-    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(in_table(wanted, batch.column(0).to_numpy().view(np.uint64))))
+            batch = batch.filter(pa.array(in_table(wanted, batch.column(0).to_numpy().view(np.uint64))))
+            batch = batch.take(pa.array(np.unique(batch.column(0).to_numpy(), return_index=True)[1]))
+            texts = [zlib.compress((t.as_py() or "").encode("utf-8", "replace"), 1) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], ["row", "packed"])
 
     def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[bytes, int] = {}
+        last, other = None, np.zeros(0, np.uint64)
         for batch in batches:
             links = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                one, other = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            for b, x, y in zip(*(batch.column(i) for i in (1, 2, 3)), strict=True):
+                if len(known) > MOST_KNOWN_WORDS:
+                    known.clear()
+                if b.as_py() != last:  # the pairs of a text mostly follow each other
+                    last, other = b.as_py(), shingle_set(zlib.decompress(y.as_buffer()), known, words)
+                one = shingle_set(zlib.decompress(x.as_buffer()), known, words)
                 both = len(np.intersect1d(one, other, assume_unique=True))
                 links.append(100 * both >= share * (len(one) + len(other) - both))
             yield batch.select([0, 1]).filter(pa.array(links, pa.bool_()))
 
-    moved = sets.select("node", "shingles").mapInArrow(needed, "node long, shingles binary")
-    side = lambda name: moved.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
-    rows = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b")
-    return rows.mapInArrow(checked, "a long, b long")
-
+    moved = docs.select(_row_key().alias("row"), "text").mapInArrow(packed, "row long, packed binary")
+    side = lambda name: moved.select(F.col("row").alias(f"row_{name}"), F.col("packed").alias(f"text_{name}"))
+    both = asked.join(side("a"), "row_a").join(side("b"), "row_b").select("a", "b", "text_a", "text_b")
+    return both.mapInArrow(checked, "a long, b long")
 
-def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """``(node, size, shingles, bits)`` of the texts whose ``row`` is wanted; a few others can be among them."""
-    known_rows = bit_table(wanted.select(F.col("row").alias("key")))
 
-    def built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, int] = {}
-        for batch in batches:
-            _, first = np.unique(batch.column(0).to_numpy(), return_index=True)
-            batch = batch.take(pa.array(first))
-            batch = batch.filter(pa.array(in_table(known_rows, batch.column(0).to_numpy().view(np.uint64))))
-            for _, sets, hashes in _shingled(batch.column(1), words, known):
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(hashes),
-                        pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array([s.tobytes() for s in sets], pa.binary()),
-                        _lists([parity_bits(s) for s in sets]),
-                    ],
-                    ["node", "size", "shingles", "bits"],
-                )
-
-    return docs.select(_row_key().alias("row"), "text").mapInArrow(built, "node long, size long, shingles binary, bits array<long>")
-
-
-def _open_pairs(members: DataFrame, sets: DataFrame, found: DataFrame, share: int) -> DataFrame:
+def _open_pairs(members: DataFrame, texts: DataFrame, found: DataFrame, share: int) -> DataFrame:
     """The pairs ``(a, b)`` of different groups that share a block and may be linked, by their parity bits.
 
     One side lies outside the block's largest group, so a group of copies is never paired with itself.
+    Similar texts have many blocks in common; of the blocks with the same texts only one is looked at.
     """
     groups = members.join(smallest_reachable(found), "node", "left")
     groups = staged(groups.select("key", "node", F.coalesce("component", "node").alias("component")), "block-groups")
-    sizes = groups.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-    main = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("m"))
-    blocks = groups.join(main.where("m > 1").drop("m"), "key").join(sets.select("node", "size", "bits"), "node")
+    traces = {"x": F.xxhash64("node"), "y": F.xxhash64("node", F.lit(1))}  # together they tell sets of texts apart
+    sizes = groups.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"), *[F.bit_xor(h).alias(c) for c, h in traces.items()])
+    main = sizes.groupBy("key").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"),
+        F.count(F.lit(1)).alias("m"),
+        F.sum("n").alias("n"),
+        *[F.bit_xor(c).alias(c) for c in traces],
+    )
+    single = main.where("m > 1").groupBy("n", *traces).agg(F.min("key").alias("key"), F.first("main").alias("main"))
+    traits = texts.select(F.col("text_hash").alias("node"), "size", "bits")
+    blocks = groups.join(single.select("key", "main"), "key").join(traits, "node")
     blocks = staged(blocks, "open-blocks")
     side = lambda name: [F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("component", "size", "bits")]]
     outside = blocks.where("component <> main").select("key", *side("a"))
@@ -278,12 +283,13 @@ def _grouped(docs: DataFrame, words: int, share: int) -> DataFrame:
     """``(doc_id, row, n, group)`` of every row; ``group`` is the same for linked texts, NULL without words."""
     prints = staged(_prints(docs, words, share), "shingle-prints")
     texts = prints.where("n > 0").groupBy("text_hash")
-    texts = staged(texts.agg(F.min("doc_id").alias("first"), F.min_by("row", "doc_id").alias("row")), "distinct-texts")
+    texts = texts.agg(
+        F.min("doc_id").alias("first"), F.min_by("row", "doc_id").alias("row"), F.first("n").alias("size"), F.first("bits").alias("bits")
+    )
+    texts = staged(texts, "distinct-texts")
     members = staged(_shared_keys(prints, texts), "block-members")
-    rows = staged(prints.drop("keys"), "document-texts")
+    rows = staged(prints.drop("keys", "bits"), "document-texts")
     discard(prints)
-    wanted = members.select(F.col("node").alias("text_hash")).distinct().join(texts, "text_hash")
-    sets = staged(_sets(docs, wanted, words), "shared-sets")
 
     # First the text that each one shares most blocks with, among the leaders of its blocks. The text
     # that edited copies come from has more blocks in common with others than they have, and leads.
@@ -291,14 +297,14 @@ def _grouped(docs: DataFrame, words: int, share: int) -> DataFrame:
     leaders = members.join(degrees, "node").groupBy("key").agg(F.max_by("node", F.struct("degree", "node")).alias("b"))
     common = members.join(leaders, "key").where("node <> b").groupBy("node", "b").agg(F.count(F.lit(1)).alias("n"))
     nearest = common.groupBy("node").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b"))
-    traits = lambda name: sets.select(*[F.col(c).alias(n) for c, n in (("node", name), ("size", f"size_{name}"), ("bits", f"bits_{name}"))])
+    traits = lambda name: texts.select(*[F.col(c).alias(n) for c, n in (("text_hash", name), ("size", f"size_{name}"), ("bits", f"bits_{name}"))])
     near = nearest.withColumnRenamed("node", "a").join(traits("a"), "a").join(traits("b"), "b").where(_maybe_linked(share))
     near = staged(near.select("a", "b"), "nearest-texts")
-    found = staged(_linked(near, sets, share), "first-links")
+    found = staged(_linked(near, docs, texts, words, share), "first-links")
     # Then all texts that share a block with a text of another group.
-    pairs = _open_pairs(members, sets, found, share)
-    links = staged(found.union(_linked(pairs, sets, share)), "links")
-    discard(members, sets, near, found, pairs, texts)
+    pairs = _open_pairs(members, texts, found, share)
+    links = staged(found.union(_linked(pairs, docs, texts, words, share)), "links")
+    discard(members, near, found, pairs, texts)
     groups = smallest_reachable(links).select(F.col("node").alias("text_hash"), "component")
     group = F.when(F.col("n") > 0, F.coalesce("component", "text_hash"))
     return rows.join(groups, "text_hash", "left").select("doc_id", "row", "n", group.alias("group"))
@@ -328,12 +334,22 @@ def one_of_each(docs: DataFrame, words: int, share: int) -> DataFrame:
     """The rows of ``docs`` with one document left of every group, that with the smallest id.
 
     Repeated rows count as one document. Different texts with the same id are documents of their
-    own, as are texts without words. Rows without an id stay.
+    own, as are texts without words. Rows without an id stay. Only rows that may have to go, or are
+    repeated, are moved; the others are kept where they lie.
     """
     rows = staged(_grouped(docs, words, share).where("doc_id IS NOT NULL"), "text-groups")
     first = rows.where("group IS NOT NULL").groupBy("group").agg(F.min(F.struct("doc_id", "row")).alias("kept"))
     single = rows.where("group IS NULL").select("row")
     key = fresh_name(docs, "row")
-    kept = first.select("kept.row").union(single).distinct().withColumnRenamed("row", key)
+    kept = staged(first.select("kept.row").union(single).distinct().withColumnRenamed("row", key), "kept-rows")
+    times = rows.groupBy(F.col("row").alias(key)).agg(F.count(F.lit(1)).alias("n"))
+    unsettled = bit_table(times.where("n = 1").join(kept, key, "left_anti").union(times.where("n > 1")).select(F.col(key).alias("key")))
+
+    @F.pandas_udf("boolean")
+    def settled(keys: pd.Series) -> pd.Series:
+        return pd.Series(~in_table(unsettled, keys.to_numpy().view(np.uint64)))
+
     with_key = docs.where("doc_id IS NOT NULL").withColumn(key, _row_key())
-    return with_key.join(kept, key, "left_semi").dropDuplicates([key]).select(*docs.columns).union(docs.where("doc_id IS NULL"))
+    chosen = with_key.where(~settled(key)).join(kept, key, "left_semi").dropDuplicates([key])
+    untouched = with_key.where(settled(key)).select(*docs.columns)
+    return untouched.union(chosen.select(*docs.columns)).union(docs.where("doc_id IS NULL"))

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from reelstats.llm import bpe, brown, languages, licenses, mixing, neighbours, outliers, shingle_join, token_files, toxicity
+from reelstats.llm.common import staged
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -429,3 +430,24 @@ def test_a_text_with_many_copies_is_sampled_once(spark, monkeypatch):
     rows = [("some words", "en")] * 3000 + [(f"mots {i}", "fr") for i in range(5)]
     languages.train_hierarchy(spark.createDataFrame(rows, "text string, lang string"), sample_documents=100_000)
     assert Counter(seen) == {"en": 1, "fr": 5}
+
+
+def test_near_duplicates_need_less_room_than_their_texts(spark, monkeypatch):
+    rng = random.Random(5)
+    texts = []
+    for _ in range(40):  # made-up texts, each with a copy that has some words replaced
+        words = [f"w{rng.randrange(900)}" for _ in range(3000)]
+        texts += [" ".join(words), " ".join(words[:-60] + [f"x{rng.randrange(900)}" for _ in range(60)])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
+    written = {}
+
+    def measured(df, label):
+        table = staged(df, label)
+        folder = table.staged_at.removeprefix("file:")
+        written[label] = sum(os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder))
+        return table
+
+    monkeypatch.setattr(shingle_join, "staged", measured)
+    kept = shingle_join.one_of_each(docs, words=5, share=80)
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 80, 2))
+    assert max(written.values()) < sum(map(len, texts)), written
