@@ -138,6 +138,14 @@ def test_pagerank_matches_power_iteration(spark, sf001):
     assert [r.rank for r in ordered] == list(range(1, len(rows) + 1))
 
 
+def test_entries_of_many_rows_travel_in_one_record_per_pair_of_blocks(spark):
+    rows = spark.range(900).selectExpr("id AS r", "explode(sequence(id % 3, 15, 3)) AS c", "2D AS v").coalesce(1).sortWithinPartitions("r")
+    packs = rows.mapInArrow(sim._packed(8), sim.PACK_SCHEMA).toPandas()
+    assert sorted(zip(packs.p, packs.q)) == [(0, 0), (0, 1), (1, 1)]
+    carried = sum(len(x) for side in "pq" for x in packs[f"{side}_locs"] if x is not None)
+    assert carried == 2 * rows.count()
+
+
 @pytest.mark.parametrize("dense_from, per_task", [(65536, 20_000_000), (1, 20_000_000), (4, 25)])
 def test_column_pairs_match_brute_force(spark, monkeypatch, dense_from, per_task):
     monkeypatch.setattr(sim, "_DENSE_FROM", dense_from)
