@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from reelstats.plans import analytics, approximate, publish, recommend
+from reelstats.plans import analytics, approximate, features, publish, recommend
 from tests.test_against_sql import CASES
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -50,3 +50,9 @@ def test_ordered_limits_are_top_k(spark, sf001, capsys):
     for job in (basics.order_limit, basics.random_sample, publish.catalogue_preview):
         plan = _plan(job(spark, sf001), capsys)
         assert "TakeOrderedAndProject" in plan, job.__name__
+
+
+def test_features_move_no_row_once_per_genre(spark, sf001, capsys):
+    exchanges = [line for line in _plan(features.point_in_time_features(spark, sf001), capsys).splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges
+    assert not any("genre" in line for line in exchanges)
