@@ -75,7 +75,8 @@ def rating_distribution(spark: SparkSession, base: str) -> DataFrame:
 
 def user_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per user: ratings, distinct movies, average and spread, first and last in-span rating time."""
-    rated = usable(_ratings(spark, base))
+    # Moved to their user first: rows are smaller than the aggregates that distinct counting would move.
+    rated = usable(_ratings(spark, base)).repartition("userId")
     span_ts = F.when(in_span("timestamp"), F.col("timestamp"))
     return rated.groupBy("userId").agg(
         F.count(F.lit(1)).alias("n_ratings"),

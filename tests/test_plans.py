@@ -56,3 +56,8 @@ def test_features_move_no_row_once_per_genre(spark, sf001, capsys):
     exchanges = [line for line in _plan(features.point_in_time_features(spark, sf001), capsys).splitlines() if "Exchange hashpartitioning" in line]
     assert exchanges
     assert not any("genre" in line for line in exchanges)
+
+
+def test_user_stats_move_ratings_once(spark, sf001, capsys):
+    plan = _plan(analytics.user_stats(spark, sf001), capsys)
+    assert plan.count("Exchange hashpartitioning") == 1
