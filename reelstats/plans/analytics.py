@@ -33,6 +33,7 @@ from reelstats.functions.ratings import (
 )
 from reelstats.operators.bursts import busiest_spans
 from reelstats.operators.catalogue import first_title, movie_genres_of, parsed_titles
+from reelstats.operators.joins import join_counted
 from reelstats.operators.sessions import sessionize
 from reelstats.plans.sql_fragments import DAY, MONTH, MOVIE_GENRES_CTE, PARSED_TITLES_CTE, PROFILES_CTE, TIMED, USABLE
 from reelstats.sources.tables import read_table
@@ -381,9 +382,9 @@ def movie_rating_trend(spark: SparkSession, base: str) -> DataFrame:
 def user_rating_bias(spark: SparkSession, base: str) -> DataFrame:
     """Each user's average rating and mean deviation from the movies' overall averages."""
     rated = usable(_ratings(spark, base)).select("userId", "movieId", "rating")
-    movie_mean = rated.groupBy("movieId").agg(F.avg("rating").alias("m"))
+    movie_mean = rated.groupBy("movieId").agg(F.avg("rating").alias("m"), F.count(F.lit(1)).alias("n"))
     return (
-        rated.join(movie_mean, "movieId")
+        join_counted(rated, movie_mean, "movieId", "n")
         .groupBy("userId")
         .agg(
             F.count(F.lit(1)).alias("n_ratings"),
