@@ -333,7 +333,7 @@ def sessionize_ratings(spark: SparkSession, base: str, gap: int = 1800) -> DataF
         utc_timestamp(F.min("timestamp")).alias("session_start"),
         utc_timestamp(F.max("timestamp")).alias("session_end"),
         F.count(F.lit(1)).alias("n_ratings"),
-        F.count_distinct("movieId").alias("n_movies"),
+        F.size(F.collect_set("movieId")).cast("bigint").alias("n_movies"),
         F.avg("rating").alias("avg_rating"),
     )
 

@@ -61,3 +61,8 @@ def test_features_move_no_row_once_per_genre(spark, sf001, capsys):
 def test_user_stats_move_ratings_once(spark, sf001, capsys):
     plan = _plan(analytics.user_stats(spark, sf001), capsys)
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_sessions_move_ratings_once(spark, sf001, capsys):
+    plan = _plan(analytics.sessionize_ratings(spark, sf001), capsys)
+    assert plan.count("Exchange hashpartitioning") == 1
