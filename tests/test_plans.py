@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from reelstats.plans import analytics, approximate, features, publish, recommend
+from reelstats.plans import analytics, approximate, features, models, publish, recommend
+from reelstats.sources.tables import read_table
 from tests.test_against_sql import CASES
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -66,3 +67,8 @@ def test_user_stats_move_ratings_once(spark, sf001, capsys):
 def test_sessions_move_ratings_once(spark, sf001, capsys):
     plan = _plan(analytics.sessionize_ratings(spark, sf001), capsys)
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_current_ratings_are_found_once_for_a_model(spark, sf001, capsys):
+    train, _ = models.train_test_pairs(read_table(spark, sf001, "ratings"))
+    assert "Exchange" not in _plan(train, capsys)
