@@ -211,3 +211,16 @@ def test_results_ignore_row_order_and_partitioning(spark, sf01):
     assert rows(stats) == rows(publish.movies_with_stats_of(single, movies))
     finite = stats.where(~F.isnan("max_rating") & F.col("avg_rating").isNotNull())
     assert finite.where((F.col("min_rating") > F.col("avg_rating") + 1e-9) | (F.col("avg_rating") > F.col("max_rating") + 1e-9)).count() == 0
+
+
+def test_few_files_keep_the_order_of_the_rows(spark, scratch):
+    path = os.path.join(scratch, "few")
+    write_table(spark.range(8000, numPartitions=8), path, max_files=2)
+    files = [f for f in os.listdir(path) if f.endswith(".parquet")]
+    assert 1 <= len(files) <= 2
+    breaks = 0
+    for name in files:
+        ids = [r.id for r in spark.read.parquet(os.path.join(path, name)).collect()]
+        breaks += sum(b != a + 1 for a, b in zip(ids, ids[1:]))
+    assert breaks < 8  # at most one for each task that computed the rows
+    assert spark.read.parquet(path).distinct().count() == 8000
