@@ -61,19 +61,27 @@ def triple_shares(texts: list[bytes]) -> np.ndarray:
     return counts / np.maximum(counts.sum(1, keepdims=True), 1)
 
 
-def train_machine(x: np.ndarray, y: np.ndarray, cost: float = 10.0, seed: int = 5) -> np.ndarray:
-    """A linear support vector machine for labels -1 and 1, by dual coordinate descent."""
+# A text as the triples it has, as numbers from 0 to TRIPLES - 1, and their shares.
+Shares = tuple[np.ndarray, np.ndarray]
+
+
+def train_machine(x: list[Shares], y: np.ndarray, cost: float = 10.0, seed: int = 5) -> np.ndarray:
+    """A linear support vector machine for labels -1 and 1, by dual coordinate descent; the bias comes last."""
     order = np.random.default_rng(seed)
-    weights, alpha = np.zeros(x.shape[1]), np.zeros(len(x))
-    norms = np.maximum((x * x).sum(1), 1e-12)
+    weights, alpha = np.zeros(TRIPLES + 1), np.zeros(len(x))
+    norms = np.array([shares @ shares + 1 for _, shares in x])
     # Both classes weigh the same, however many examples each has.
     most = cost * len(y) / (2 * np.where(y > 0, (y > 0).sum(), (y < 0).sum()))
     for _ in range(30):
         moved = 0.0
         for i in order.permutation(len(x)):
-            new = min(max(alpha[i] - (y[i] * (x[i] @ weights) - 1) / norms[i], 0.0), most[i])
+            at, shares = x[i]
+            margin = y[i] * (shares @ weights[at] + weights[-1])
+            new = min(max(alpha[i] - (margin - 1) / norms[i], 0.0), most[i])
             if new != alpha[i]:
-                weights += (new - alpha[i]) * y[i] * x[i]
+                step = (new - alpha[i]) * y[i]
+                weights[at] += step * shares
+                weights[-1] += step
                 moved = max(moved, abs(new - alpha[i]))
                 alpha[i] = new
         if moved < 1e-3:
@@ -84,8 +92,9 @@ def train_machine(x: np.ndarray, y: np.ndarray, cost: float = 10.0, seed: int =
 class Hierarchy:
     """Family and language machines; every one says which of two classes is likelier."""
 
-    def __init__(self, x: np.ndarray, langs: list[str]):
-        self.scale = 1 / max(np.sqrt((x * x).sum(1)).mean(), 1e-12)
+    def __init__(self, x: list[Shares], langs: list[str]):
+        self.scale = 1 / max(np.mean([np.sqrt(shares @ shares) for _, shares in x]), 1e-12)
+        x = [(at, shares * self.scale) for at, shares in x]
         self.langs = sorted(set(langs))
         families = [family_of(name) for name in langs]
         self.families = sorted(set(families))
@@ -100,10 +109,10 @@ class Hierarchy:
     def _with_bias(self, x: np.ndarray) -> np.ndarray:
         return np.hstack([x * self.scale, np.ones((len(x), 1))])
 
-    def _fit(self, x: np.ndarray, names: np.ndarray, classes: list[str]) -> None:
+    def _fit(self, x: list[Shares], names: np.ndarray, classes: list[str]) -> None:
         for a, b in combinations(classes, 2):
-            own = (names == a) | (names == b)
-            self.machines[a, b] = train_machine(self._with_bias(x[own]), np.where(names[own] == a, 1.0, -1.0))
+            own = np.flatnonzero((names == a) | (names == b))
+            self.machines[a, b] = train_machine([x[i] for i in own], np.where(names[own] == a, 1.0, -1.0))
 
     def _vote(self, x: np.ndarray, classes: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The class with most votes, ties by the sum of margins, and the chance of its closest duel."""
@@ -155,14 +164,20 @@ def train_hierarchy(labelled: DataFrame, sample_documents: int = 2400) -> Hierar
         for batch in batches:
             start = 0
             for run in slices(batch.column(1).to_pylist(), most_rows=500):
-                shares = [x.tobytes() for x in triple_shares(run).astype(np.float32)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(run)), pa.array(shares, pa.binary())], ["lang", "x"])
+                # Few of the triples occur in a text, so only those are sent.
+                shares = triple_shares(run).astype(np.float32)
+                at = [np.flatnonzero(row).astype(np.uint16) for row in shares]
+                found = [row[some].tobytes() for row, some in zip(shares, at, strict=True)]
+                columns = [pa.array([some.tobytes() for some in at], pa.binary()), pa.array(found, pa.binary())]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(run)), *columns], ["lang", "at", "x"])
                 start += len(run)
 
-    rows = sorted(picked.mapInArrow(described, "lang string, x binary").collect(), key=lambda r: (r.lang, bytes(r.x)))
+    rows = picked.mapInArrow(described, "lang string, at binary, x binary").collect()
+    rows.sort(key=lambda r: (r.lang, bytes(r.at), bytes(r.x)))
     if not rows:
         return None
-    return Hierarchy(np.array([np.frombuffer(r.x, np.float32) for r in rows], np.float64), [r.lang for r in rows])
+    x = [(np.frombuffer(r.at, np.uint16), np.frombuffer(r.x, np.float32).astype(np.float64)) for r in rows]
+    return Hierarchy(x, [r.lang for r in rows])
 
 
 def identify(docs: DataFrame, model: Hierarchy | None) -> tuple[DataFrame, str]:

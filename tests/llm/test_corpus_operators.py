@@ -432,6 +432,14 @@ def test_a_text_with_many_copies_is_sampled_once(spark, monkeypatch):
     assert Counter(seen) == {"en": 1, "fr": 5}
 
 
+def test_a_sampled_text_takes_no_more_room_than_its_letters(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(languages, "Hierarchy", lambda x, langs: seen.extend(x))
+    languages.train_hierarchy(spark.createDataFrame([("some words", "en"), ("des mots", "fr")], "text string, lang string"))
+    assert len(seen) == 2
+    assert all(np.size(x) <= 2 * len("  some words  ") for x in seen)
+
+
 def test_near_duplicates_need_less_room_than_their_texts(spark, monkeypatch):
     rng = random.Random(5)
     texts = []
