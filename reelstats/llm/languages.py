@@ -15,7 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
@@ -173,9 +173,16 @@ def train_hierarchy(labelled: DataFrame, sample_documents: int = 2400) -> Hierar
                 start += len(run)
 
     rows = picked.mapInArrow(described, "lang string, at binary, x binary").collect()
-    rows.sort(key=lambda r: (r.lang, bytes(r.at), bytes(r.x)))
     if not rows:
         return None
+
+    def in_full(row: Row) -> bytes:
+        shares = np.zeros(TRIPLES, np.float32)
+        shares[np.frombuffer(row.at, np.uint16)] = np.frombuffer(row.x, np.float32)
+        return shares.tobytes()
+
+    # One language after the other, so that few texts are held with all their triples.
+    rows = [r for lang in sorted({r.lang for r in rows}) for r in sorted((r for r in rows if r.lang == lang), key=in_full)]
     x = [(np.frombuffer(r.at, np.uint16), np.frombuffer(r.x, np.float32).astype(np.float64)) for r in rows]
     return Hierarchy(x, [r.lang for r in rows])
 
