@@ -131,8 +131,9 @@ def merge_current_ratings(history: DataFrame, deliveries: DataFrame) -> DataFram
 
     Latest timestamp wins; on equal timestamps a delivery beats history, then the
     higher rating. Candidates lacking ids, timestamp or a valid rating drop out.
-    Keyed by the pair with partial aggregation, so it is idempotent: merging the
-    same deliveries into its own output changes nothing.
+    It is idempotent: merging the same deliveries into its own output changes nothing.
+    Few pairs occur twice, so rows move as they are, to their user. What is stored then has
+    a user's ratings side by side, which takes less room and moves less in later steps.
     """
     source = F.col("source") if "source" in history.columns else F.lit("history")
     cand_history = current_candidates(history).select(
@@ -142,6 +143,7 @@ def merge_current_ratings(history: DataFrame, deliveries: DataFrame) -> DataFram
     best = F.max(F.struct("timestamp", (F.col("source") == "delivery").alias("_d"), "rating", "source"))
     return (
         cand_history.unionByName(cand_delivery)
+        .repartition("userId")
         .groupBy("userId", "movieId")
         .agg(best.alias("_b"))
         .select("userId", "movieId", "_b.rating", "_b.timestamp", "_b.source")

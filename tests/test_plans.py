@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from reelstats.plans import analytics, approximate, features, models, publish, recommend
+from reelstats.plans import analytics, approximate, deliveries, features, models, publish, recommend
 from reelstats.sources.tables import read_table
 from tests.test_against_sql import CASES
 
@@ -72,3 +72,11 @@ def test_sessions_move_ratings_once(spark, sf001, capsys):
 def test_current_ratings_are_found_once_for_a_model(spark, sf001, capsys):
     train, _ = models.train_test_pairs(read_table(spark, sf001, "ratings"))
     assert "Exchange" not in _plan(train, capsys)
+
+
+def test_merged_ratings_lie_with_their_user(spark, sf001, capsys):
+    ratings = read_table(spark, sf001, "ratings")
+    plan = _plan(deliveries.merge_current_ratings(ratings, ratings.limit(5)), capsys)
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(moved) == 1
+    assert "movieId" not in moved[0]
