@@ -239,11 +239,33 @@ def file_watermarks(found: list[Row], before: int | None) -> tuple[list[tuple[st
 
 
 def window_counts(arrivals: DataFrame, windows: Windows) -> DataFrame:
-    """Count and average rating per window and movie; a line counts in windows still open when it came."""
-    w = F.window(F.timestamp_seconds("timestamp"), *(f"{seconds} seconds" for seconds in windows))
-    counted = arrivals.select("*", w.alias("w")).where(F.unix_seconds(F.col("w.end")) > F.col("batch_watermark"))
-    return counted.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "movieId").agg(
-        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating")
+    """Count and average rating per window and movie; a line counts in windows still open when it came.
+
+    A line can lie in many windows. It is moved once or twice, to the spans of time in which its
+    windows start, and all windows of a movie and span are counted side by side.
+    """
+    length, slide = windows
+    per_span = length // slide
+    last = F.floor(F.col("timestamp") / slide)  # windows are numbered by their start
+    still_open = F.floor((F.col("batch_watermark") - length) / slide) + 1
+    lines = arrivals.select("movieId", "rating", F.greatest(last - per_span + 1, still_open).alias("first"), last.alias("last"))
+    spans = F.sequence(F.floor(F.col("first") / per_span), F.floor(F.col("last") / per_span))
+    lines = lines.where("first <= last").select("*", F.explode(spans).alias("span")).repartition("movieId", "span")
+    numbers = [F.col("span") * per_span + i for i in range(per_span)]
+    rating = [F.when(number.between(F.col("first"), F.col("last")), F.col("rating")) for number in numbers]
+    counts = lines.groupBy("movieId", "span").agg(
+        *[F.count(r).alias(f"n_{i}") for i, r in enumerate(rating)], *[F.sum(r).alias(f"sum_{i}") for i, r in enumerate(rating)]
+    )
+    found = [
+        F.struct((number * slide).alias("start"), F.col(f"n_{i}").alias("n"), F.col(f"sum_{i}").alias("total"))
+        for i, number in enumerate(numbers)
+    ]
+    return counts.select("movieId", F.inline(F.array(*found))).where("n > 0").select(
+        F.timestamp_seconds("start").alias("window_start"),
+        F.timestamp_seconds(F.col("start") + length).alias("window_end"),
+        "movieId",
+        F.col("n").alias("n_ratings"),
+        (F.col("total") / F.col("n")).alias("avg_rating"),
     )
 
 

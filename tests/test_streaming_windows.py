@@ -83,3 +83,17 @@ def test_several_files_in_a_batch_keep_their_own_watermarks(spark, delivered, sc
         assert len(os.listdir(os.path.join(log, "progress"))) == -(-len(FILES) // files)
     assert counted[0] == counted[1]
     assert sum(r.n_ratings for r in S.movie_hourly_counts(spark, log).collect()) == 7  # without the repeats and the late line
+
+
+def test_sliding_windows_are_counted_where_their_ratings_are_moved(spark):
+    # Made-up ratings: one in time for all its windows, one that comes when most of them have ended.
+    arrivals = spark.createDataFrame(
+        [(1, 10, START, 4.0, 0), (2, 10, START + 60, 1.0, START + 20 * HOUR), (3, 11, START, 5.0, START + 24 * HOUR)],
+        "userId long, movieId long, timestamp long, rating float, batch_watermark long",
+    )
+    counts = S.window_counts(arrivals, S.SLIDING_DAY)
+    got = {(r.start - START) // HOUR: (r.movieId, r.n_ratings, r.avg_rating) for r in counts.withColumn("start", F.unix_seconds("window_start")).collect()}
+    assert got == {h: (10, 1, 4.0) if h <= -4 else (10, 2, 2.5) for h in range(-23, 1)}
+    # Ratings are moved, not what was counted for each of their windows.
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.index("Exchange") :]
