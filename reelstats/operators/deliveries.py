@@ -26,9 +26,8 @@ _BLANK = r"\A\s*\z"
 TRIPLE = ("userId", "movieId", "timestamp")
 
 
-def rejection_reason(text: Column, received_at: Column) -> Column:
-    """The first failing check of a line (carriage return already dropped), or NULL."""
-    f = split_fields(text)
+def rejection_reason(text: Column, f: Column, received_at: Column) -> Column:
+    """The first failing check of a line (carriage return already dropped) with fields ``f``, or NULL."""
     ts = field(f, 4)
     ts_value = ts.try_cast("bigint")
     return (
@@ -51,21 +50,23 @@ def rejection_reason(text: Column, received_at: Column) -> Column:
 def classify_rating_lines(lines: DataFrame) -> DataFrame:
     """line_id, file, line_no, received_at, text, status, reason and parsed values of every line.
 
-    Parsed values are set only on accepted lines. A map-only projection.
+    Parsed values are set only on accepted lines. A map-only projection in steps, so that a line
+    is split and checked once for all columns.
     """
     text = drop_trailing_cr("line")
     staged = lines.select("line_id", "file", "line_no", "received_at", text.alias("text"))
-    reason = rejection_reason(F.col("text"), F.col("received_at"))
-    f = split_fields(F.col("text"))
+    f, reason = F.col("fields"), F.col("reason")
+    split = staged.select("*", split_fields(F.col("text")).alias("fields"))
+    checked = split.select("*", rejection_reason(F.col("text"), f, F.col("received_at")).alias("reason"))
     accepted = reason.isNull()
-    return staged.select(
+    return checked.select(
         "line_id",
         "file",
         "line_no",
         "received_at",
         "text",
         F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
-        reason.alias("reason"),
+        reason,
         F.when(accepted, field(f, 1).cast("bigint")).alias("userId"),
         F.when(accepted, field(f, 2).cast("bigint")).alias("movieId"),
         F.when(accepted, field(f, 3).cast("float")).alias("rating"),

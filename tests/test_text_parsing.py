@@ -186,3 +186,9 @@ def test_load_movie_lines_matches_python_parse(spark, data_root):
             )
         got = {r.line_id: (r.movieId, r.title, r.genres) for r in load_movie_lines(spark, base).collect()}
         assert got == expected
+
+
+def test_a_delivered_line_is_split_once_for_all_columns(spark):
+    schema = "line_id long, file string, line_no int, received_at timestamp, line string"
+    plan = classify_rating_lines(spark.createDataFrame([], schema))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
