@@ -11,9 +11,11 @@ from itertools import combinations
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from reelstats.operators import graph
 from reelstats.operators import similarity as sim
 from reelstats.plans import approximate, deliveries, models, recommend
 from reelstats.sources.tables import RATINGS_SCHEMA
@@ -138,6 +140,29 @@ def test_pagerank_matches_power_iteration(spark, sf001):
     assert [r.rank for r in ordered] == list(range(1, len(rows) + 1))
 
 
+def test_pagerank_leaves_links_with_their_users(spark):
+    edges = [(u, m) for u in range(40) for m in range(9) if (u * m + u) % 4 == 0]
+    users, movies = graph.bipartite_pagerank(spark.createDataFrame(edges, "userId long, movieId long"))
+    assert "Exchange" not in users._jdf.queryExecution().executedPlan().toString()
+    p, q = dict(users.collect()), dict(movies.collect())
+    assert math.isclose(sum(p.values()) + sum(q.values()), 1.0, rel_tol=1e-6)
+    degrees = Counter(m for _, m in edges)
+    for user in range(40):
+        expected = 0.15 / (len(p) + len(q)) + 0.85 * sum(q[m] / degrees[m] for u, m in edges if u == user)
+        assert math.isclose(p.get(user, expected), expected, rel_tol=1e-6)
+
+
+def test_links_are_packed_with_all_movies_of_a_user(monkeypatch):
+    monkeypatch.setattr(graph, "_LINKS_PER_PACK", 3)
+    users, movies = np.array([1, 1, 2, 2, 2, 2, 2, 5, 6, 6]), np.arange(10)
+    batches = [pa.record_batch([users[i : i + 2], movies[i : i + 2]], ["u", "m"]) for i in range(0, 10, 2)]
+    packs = [[np.frombuffer(c[0].as_py(), t) for c, t in zip(b.columns, ("i8", "i4", "i4"), strict=True)] for b in graph._packed_links(iter(batches))]
+    assert len(packs) > 1
+    found = [(u, n) for users, degrees, _ in packs for u, n in zip(users.tolist(), degrees.tolist(), strict=True)]
+    assert found == [(1, 2), (2, 5), (5, 1), (6, 2)]
+    assert np.concatenate([m for _, _, m in packs]).tolist() == list(range(10))
+
+
 def test_entries_of_many_rows_travel_in_one_record_per_pair_of_blocks(spark):
     rows = spark.range(900).selectExpr("id AS r", "explode(sequence(id % 3, 15, 3)) AS c", "2D AS v").coalesce(1).sortWithinPartitions("r")
     packs = rows.mapInArrow(sim._packed(8), sim.PACK_SCHEMA).toPandas()
