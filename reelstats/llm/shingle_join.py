@@ -25,6 +25,7 @@ import hashlib
 import math
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -154,15 +155,23 @@ def _prints(docs: DataFrame, words: int, share: int) -> DataFrame:
     return rows.mapInArrow(printed, "doc_id long, row long, n long, text_hash long, keys array<long>, bits array<long>")
 
 
+def row_runs(batch: pa.RecordBatch, most_rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """A batch in runs of rows, so that what is worked out for every key of a text exists for few texts at a time."""
+    for start in range(0, batch.num_rows, most_rows):
+        yield batch.slice(start, most_rows)
+
+
 def _shared_keys(prints: DataFrame, texts: DataFrame) -> DataFrame:
     """``(key, node)`` for the keys that different texts have; each text is represented by one row."""
     first = bit_table(texts.where("first IS NOT NULL").select(F.col("row").alias("key")))
 
-    def representing(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return batch.filter(pa.array(in_table(first, batch.column(0).to_numpy().view(np.uint64))))
+    def representing(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for part in row_runs(batch):
+            yield part.filter(pa.array(in_table(first, part.column(0).to_numpy().view(np.uint64))))
 
     def hashes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        yield representing(batch).column(2).flatten().to_numpy().view(np.uint64)
+        for part in representing(batch):
+            yield part.column(2).flatten().to_numpy().view(np.uint64)
 
     rows = prints.select("row", "text_hash", "keys")
     total = prints.agg(F.sum(F.size("keys"))).first()[0] or 0
@@ -170,7 +179,7 @@ def _shared_keys(prints: DataFrame, texts: DataFrame) -> DataFrame:
     often = bit_table(found)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in map(representing, batches):
+        for batch in chain.from_iterable(map(representing, batches)):
             keys = batch.column(2).flatten().to_numpy()
             nodes = np.repeat(batch.column(1).to_numpy(), batch.column(2).value_lengths().to_numpy())
             shared = in_table(often, keys.view(np.uint64) >> low)

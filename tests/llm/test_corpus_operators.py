@@ -459,3 +459,17 @@ def test_near_duplicates_need_less_room_than_their_texts(spark, monkeypatch):
     kept = shingle_join.one_of_each(docs, words=5, share=80)
     assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 80, 2))
     assert max(written.values()) < sum(map(len, texts)), written
+
+
+def test_block_keys_are_looked_at_for_few_texts_at_a_time(spark, monkeypatch):
+    sizes, original = [], shingle_join.repeated
+
+    def watched(rows, hashes, **options):
+        for batch in rows.toArrow().combine_chunks().to_batches():
+            sizes.extend(map(len, hashes(batch)))
+        return original(rows, hashes, **options)
+
+    monkeypatch.setattr(shingle_join, "repeated", watched)
+    texts = spark.createDataFrame([(i, f"a text of its own {i}") for i in range(4000)], "doc_id long, text string")
+    assert shingle_join.join_similar(texts, words=4, share=85).where("doc_id = component_id").count() == 4000
+    assert 0 < max(sizes) <= sum(sizes) / 4 + 1
